@@ -91,14 +91,14 @@ def dim_users(events: DataFrame) -> DataFrame:
     return conform(rows, USERS)
 
 
-def dim_songs(songs: DataFrame) -> DataFrame:
+def dim_songs(songs: DataFrame, guard: bool = True) -> DataFrame:
     """Every staged song, duration rounded to whole seconds; fails on missing ids or titles."""
-    rows = songs.select("song_id", "title", "artist_id", "year",
-                        float_to_numeric("duration").alias("duration"))
-    return null_guard(conform(rows, SONGS), list(SONGS.required), SONGS.name)
+    rows = conform(songs.select("song_id", "title", "artist_id", "year",
+                                float_to_numeric("duration").alias("duration")), SONGS)
+    return null_guard(rows, list(SONGS.required), SONGS.name) if guard else rows
 
 
-def dim_artists(songs: DataFrame) -> DataFrame:
+def dim_artists(songs: DataFrame, guard: bool = True) -> DataFrame:
     """Distinct artist tuples (as doubles), then coordinates rounded to whole degrees."""
     tuples = (
         songs.where(F.col("artist_id").isNotNull())
@@ -113,13 +113,16 @@ def dim_artists(songs: DataFrame) -> DataFrame:
         float_to_numeric("artist_latitude").alias("latitude"),
         float_to_numeric("artist_longitude").alias("longitude"),
     )
-    return null_guard(conform(rows, ARTISTS), list(ARTISTS.required), ARTISTS.name)
+    rows = conform(rows, ARTISTS)
+    return null_guard(rows, list(ARTISTS.required), ARTISTS.name) if guard else rows
 
 
-def dim_time(events: DataFrame) -> DataFrame:
+def dim_time(events: DataFrame, guard: bool = True) -> DataFrame:
     """One row per distinct event timestamp with its calendar parts; fails on a NULL ts."""
-    stamps = null_guard(events.select(F.col("ts").alias("start_time")), ["start_time"],
-                        TIME.name).distinct()
+    stamps = events.select(F.col("ts").alias("start_time"))
+    if guard:
+        stamps = null_guard(stamps, ["start_time"], TIME.name)
+    stamps = stamps.distinct()
     return conform(stamps.select("start_time", *calendar_parts("start_time")), TIME)
 
 

@@ -111,19 +111,26 @@ def load_staging_with_quarantine(wh: Warehouse, raw: RawInputs) -> list[StepResu
 
 
 def build_star(wh: Warehouse, events: DataFrame, songs: DataFrame, on_error: str = "continue",
-               step: str = "build_star", skip: set[str] | None = None) -> list[StepResult]:
+               step: str = "build_star", skip: set[str] | None = None,
+               stop_after: int | None = None) -> list[StepResult]:
     """Append to songplays, users, songs, artists and time, in that order.
 
     Every insert reads only the staging rows.  An insert whose rows would put
     NULL into a required column fails and appends nothing; the others still
     run.  New songplay ids continue after the largest id already stored.
-    Tables named in ``skip`` are left alone (already committed).
+    Tables named in ``skip`` are left alone (already committed).  With
+    ``stop_after = k`` the build stops after k committed inserts, aborting the
+    next insert part-way through its write (as a stopped cluster would).
     """
     skip = skip or set()
     results = []
-    for spec in STAR_TABLES:
+    for i, spec in enumerate(STAR_TABLES):
         if spec.name in skip:
             continue
+        if stop_after is not None and i >= stop_after:
+            if i < len(STAR_TABLES):
+                _aborted_insert(wh, spec, events, songs)
+            break
 
         def action(spec=spec):
             if spec is SONGPLAYS:
@@ -138,6 +145,18 @@ def build_star(wh: Warehouse, events: DataFrame, songs: DataFrame, on_error: str
     return results
 
 
+def _aborted_insert(wh: Warehouse, spec, events: DataFrame, songs: DataFrame) -> None:
+    """Start an insert and kill its write part-way: some tasks write, one fails, the job aborts."""
+    rows = star.STAR_BUILDERS[spec.name](events, songs)
+    placed = wh.placed(spec, rows)
+    stop = F.when(F.spark_partition_id() == 0, F.raise_error(F.lit("stopped"))).otherwise(True)
+    try:
+        placed.where(stop).write.insertInto(wh.name(spec.name))
+    except Exception:
+        return
+    raise RuntimeError("the interrupted insert unexpectedly committed")
+
+
 def next_identity(table: DataFrame, id_col: str) -> int:
     """The first unused id: largest stored id + 1, or 0 for an empty table (one writer)."""
     top = table.agg(F.max(id_col)).first()[0]
