@@ -68,3 +68,18 @@ def calendar_parts(ts: Column | str, year_name: str = "year") -> list[Column]:
         F.year(t).alias(year_name),
         weekday_sunday_zero(t).cast("string").alias("weekday"),
     ]
+
+
+def wall_clock_instant(ts: Column | str) -> Column:
+    """A zoned TIMESTAMP for the same instant as a UTC wall-clock NTZ value.
+
+    Streaming watermarks and windows need zoned timestamps; interpreting the
+    wall clock as UTC keeps minute and hour windows on wall-clock boundaries
+    whatever the session time zone is.
+    """
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ), _col(ts)))
+
+
+def instant_to_wall_clock(ts: Column | str) -> Column:
+    """Inverse of :func:`wall_clock_instant`: back to a zone-less UTC wall-clock value."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), F.expr(_EPOCH_NTZ))
