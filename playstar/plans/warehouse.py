@@ -50,7 +50,7 @@ class Warehouse:
         return f"{self.database}.`{table}`"
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(table, self.database)
+        return self.spark.catalog.tableExists(f"{self.database}.{table}")
 
     def create(self, spec: TableSpec) -> None:
         """``CREATE TABLE IF NOT EXISTS`` with the spec's layout."""
