@@ -1,7 +1,8 @@
 """JSON record parsing and value conversion.
 
-A raw record is parsed once into a VARIANT (``try_parse_json``); every field is
-then read from that parsed value by a bracket path such as ``$['userId']``.
+A raw record is parsed once (``from_json``) into a struct holding the text of
+every key a manifest path such as ``$['userId']`` names, in its own projection
+so the parse is not repeated per field.
 Values are read as text first and converted to the column type afterwards,
 so a quoted number such as ``"39"`` converts while text such as ``"x"`` is
 reported instead of silently becoming NULL.
@@ -36,14 +37,26 @@ def bracket_path(key: str) -> str:
     return f"$['{key}']"
 
 
-def parse_record(text: Column | str) -> Column:
-    """Parse JSON text into a VARIANT; NULL when the text is not valid JSON."""
-    return F.try_parse_json(_col(text))
+CORRUPT = "__corrupt_record"
+PARSED = "__record"
+
+
+def parse_fields(text: Column | str, keys: list[str]) -> Column:
+    """Parse JSON text once into a struct with one text field per key (matched exactly).
+
+    String values come unescaped, other values as JSON text; a missing key or
+    JSON null gives NULL.  Text that is not valid JSON, or not an object,
+    lands in the ``CORRUPT`` field instead.
+    """
+    fields = ", ".join(f"`{k}` string" for k in dict.fromkeys(keys))
+    schema = f"{fields}, `{CORRUPT}` string" if fields else f"`{CORRUPT}` string"
+    return F.from_json(_col(text), schema, {"mode": "PERMISSIVE",
+                                            "columnNameOfCorruptRecord": CORRUPT})
 
 
 def is_json_object(text: Column | str, parsed: Column) -> Column:
-    """True when the text parsed and is an object (valid JSON starting with '{')."""
-    return parsed.isNotNull() & _col(text).rlike(r"^\s*\{")
+    """True when the text is one valid JSON object."""
+    return parsed.isNotNull() & parsed[CORRUPT].isNull() & _col(text).rlike(r"^\s*\{")
 
 
 def is_blank(text: Column | str) -> Column:
@@ -51,22 +64,22 @@ def is_blank(text: Column | str) -> Column:
 
 
 def field_text(parsed: Column, key: str) -> Column:
-    """Value at ``$['key']`` as text: strings unescaped, other values as JSON text.
-
-    A missing key and a JSON null both give NULL.
-    """
-    return F.try_variant_get(parsed, bracket_path(key), "string")
-
-
-def field_is_number(parsed: Column, key: str) -> Column:
-    kind = F.schema_of_variant(F.try_variant_get(parsed, bracket_path(key), "variant"))
-    return kind.rlike(r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL|DOUBLE|FLOAT)")
+    """Value of ``key`` as text (from a struct made by :func:`parse_fields`)."""
+    return parsed[key]
 
 
 def number_as_written(text: Column | str, key: str) -> Column:
-    """The literal text of a numeric value of a top-level key, as it appears in the record."""
+    """The literal text of an unquoted numeric value of a top-level key, or NULL."""
     pattern = '"' + re.escape(key) + r'"\s*:\s*(-?[0-9][0-9.eE+\-]*)'
-    return F.regexp_extract(_col(text), pattern, 1)
+    return F.nullif(F.regexp_extract(_col(text), pattern, 1), F.lit(""))
+
+
+def _integral(trimmed: Column, data_type: T.DataType) -> Column:
+    """Integer text, or numeric text with no fractional part, as ``data_type``; else NULL."""
+    direct = trimmed.try_cast(data_type)
+    as_decimal = trimmed.try_cast("decimal(38,9)")
+    exact = F.when(as_decimal == F.floor(as_decimal), as_decimal.try_cast(data_type))
+    return F.coalesce(direct, exact)
 
 
 def convert_text(raw: Column, data_type: T.DataType) -> tuple[Column, Column]:
@@ -82,10 +95,13 @@ def convert_text(raw: Column, data_type: T.DataType) -> tuple[Column, Column]:
         return raw, F.lit(True)
     trimmed = F.nullif(F.trim(raw), F.lit(""))
     if isinstance(data_type, T.TimestampNTZType):
-        millis = trimmed.try_cast("bigint")
+        millis = _integral(trimmed, T.LongType())
         value = epoch_millis_to_timestamp(millis)
         return value, trimmed.isNull() | millis.isNotNull()
-    value = trimmed.try_cast(data_type)
+    if isinstance(data_type, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
+        value = _integral(trimmed, data_type)
+    else:
+        value = trimmed.try_cast(data_type)
     return value, trimmed.isNull() | value.isNotNull()
 
 

@@ -19,11 +19,17 @@ from playstar.schemas import STAGING_EVENTS
 REASON = "__reason"
 
 
+def _parsed(lines: DataFrame, keys: list[str]) -> DataFrame:
+    """Non-blank lines with their JSON parsed once into a struct column."""
+    return (lines.where(~J.is_blank("line"))
+            .select("file_path", "line_no", "line", J.parse_fields("line", keys).alias(J.PARSED)))
+
+
 def parse_event_lines(lines: DataFrame, keys: list[str]) -> DataFrame:
     """Typed staging columns plus ``file_path, line_no, line`` and a reason (NULL when good)."""
     schema = STAGING_EVENTS.schema
-    rows = lines.where(~J.is_blank("line"))
-    parsed = J.parse_record("line")
+    rows = _parsed(lines, keys)
+    parsed = F.col(J.PARSED)
     is_object = J.is_json_object("line", parsed)
     values, raws, oks = J.extract_typed(parsed, keys, schema)
     reason = J.conversion_reason(STAGING_EVENTS.columns, raws, oks, is_object)
@@ -58,12 +64,12 @@ def manifest_field_texts(lines: DataFrame, keys: list[str], paths: list[str]) ->
     Strings are unescaped, numbers are kept exactly as written in the line,
     booleans are 'true'/'false', and a missing key or null gives NULL.
     """
-    rows = lines.where(~J.is_blank("line"))
-    parsed = J.parse_record("line")
+    rows = _parsed(lines, keys)
+    parsed = F.col(J.PARSED)
     entries = []
     for i, (key, path) in enumerate(zip(keys, paths), start=1):
         text = J.field_text(parsed, key)
-        raw = F.when(J.field_is_number(parsed, key), J.number_as_written("line", key)).otherwise(text)
+        raw = F.coalesce(J.number_as_written("line", key), text)
         entries.append(F.struct(F.lit(i).alias("position"), F.lit(path).alias("path"),
                                 raw.alias("raw_value")))
     return (rows.where(J.is_json_object("line", parsed))
@@ -76,8 +82,8 @@ def unconvertible_values(lines: DataFrame, keys: list[str]) -> DataFrame:
     A line that is not a JSON object gives one row with NULL column and value.
     """
     schema = STAGING_EVENTS.schema
-    rows = lines.where(~J.is_blank("line"))
-    parsed = J.parse_record("line")
+    rows = _parsed(lines, keys)
+    parsed = F.col(J.PARSED)
     is_object = J.is_json_object("line", parsed)
     _, raws, oks = J.extract_typed(parsed, keys, schema)
     problems = F.filter(
@@ -98,9 +104,12 @@ def event_times(lines: DataFrame, ts_key: str = "ts") -> DataFrame:
     """``file_path, line_no, ts_millis, ts`` for object lines whose ts is an integer."""
     from playstar.functions.time import epoch_millis_to_timestamp
 
-    parsed = J.parse_record("line")
-    millis = F.nullif(F.trim(J.field_text(parsed, ts_key)), F.lit("")).try_cast("bigint")
-    return (lines.where(~J.is_blank("line"))
+    from pyspark.sql import types as T
+
+    rows = _parsed(lines, [ts_key])
+    parsed = F.col(J.PARSED)
+    millis, _ = J.convert_text(J.field_text(parsed, ts_key), T.LongType())
+    return (rows
             .select("file_path", "line_no", J.is_json_object("line", parsed).alias("_obj"),
                     millis.alias("ts_millis"))
             .where(F.col("_obj") & F.col("ts_millis").isNotNull())
