@@ -30,14 +30,12 @@ def approx_listeners_per_artist(events: DataFrame, lg_k: int = HLL_LG_K) -> Data
 def approx_session_seconds_percentiles(events: DataFrame, percentiles=PERCENTILES,
                                        accuracy: int = 100_000) -> DataFrame:
     sessions = session_summary(events).where(F.col("plays") > 0)
-    spark = events.sparkSession
-    row = sessions.agg(
+    summary = sessions.agg(
         F.percentile_approx("seconds", list(percentiles), accuracy).alias("q"),
         F.count(F.lit(1)).alias("n"),
     )
-    labels = spark.createDataFrame([(i, float(p)) for i, p in enumerate(percentiles)],
-                                   "i int, percentile double")
-    return labels.join(F.broadcast(row), how="left").select(
+    probs = F.array(*[F.lit(float(p)) for p in percentiles])
+    return summary.select(F.posexplode(probs).alias("i", "percentile"), "q", "n").select(
         "percentile", F.col("q")[F.col("i")].cast("double").alias("seconds"),
         F.col("n").alias("sessions"))
 

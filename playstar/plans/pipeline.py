@@ -187,10 +187,16 @@ def partition_events_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily_counts(spark.read.parquet(out))
 
 
-def write_events_by_day(events: DataFrame, path: str) -> None:
-    """Write events into ``event_date=YYYY-MM-DD`` folders; rewriting replaces only the dates written."""
+def write_events_by_day(events: DataFrame, path: str, files_per_day: int = 16) -> None:
+    """Write events into ``event_date=YYYY-MM-DD`` folders; rewriting replaces only the dates written.
+
+    Rows of one date are spread over up to ``files_per_day`` writers (by a
+    hash of the row), so a date holding a large share of the rows is still
+    written by many tasks.
+    """
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in events.columns]), F.lit(files_per_day))
     (events.withColumn("event_date", F.to_date("ts"))
-     .repartition("event_date")
+     .repartition("event_date", spread)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("event_date").parquet(path))
 

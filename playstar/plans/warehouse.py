@@ -92,8 +92,9 @@ class Warehouse:
         """Rows conformed, checked and arranged the way ``spec`` stores them."""
         df = null_guard(conform(rows, spec), list(spec.required), spec.name)
         if spec.bucket_by:
-            # one task per bucket: each task writes exactly one file per bucket
-            df = df.repartition(self.buckets, spec.bucket_by)
+            # rows of a bucket meet in one task (one file per bucket), while adaptive
+            # execution splits a bucket whose key holds a large share of the rows
+            df = df.hint("rebalance", self.buckets, spec.bucket_by)
         elif spec.sort_by:
             df = df.sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in spec.sort_by])
         return df
