@@ -19,7 +19,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from playstar.operators.star import conform, null_guard
@@ -105,9 +105,10 @@ class Warehouse:
         Raises if any row breaks a required column, in which case nothing is appended.
         """
         self.create(spec)
-        before = self.count(spec.name)
-        self.placed(spec, rows).write.insertInto(self.name(spec.name))
-        return self.count(spec.name) - before
+        written = Observation(f"append_{spec.name}_{uuid.uuid4().hex[:8]}")
+        placed = self.placed(spec, rows).observe(written, F.count(F.lit(1)).alias("rows"))
+        placed.write.insertInto(self.name(spec.name))
+        return int(written.get["rows"])
 
     def overwrite(self, spec: TableSpec, rows: DataFrame) -> int:
         """Replace a table's rows with ``rows`` (used for derived, re-computable tables)."""

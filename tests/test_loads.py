@@ -151,3 +151,31 @@ def test_split_lines_numbers_from_one(spark):
     files = spark.createDataFrame([("a.json", "x\ny\n"), ("b.json", "z")], "file_path string, body string")
     assert sorted(tuple(r) for r in split_lines(files).collect()) == [
         ("a.json", 1, "x"), ("a.json", 2, "y"), ("b.json", 1, "z")]
+
+
+def test_manifest_fields_keep_numbers_as_written(spark, raw):
+    from playstar.sources.events import manifest_field_texts
+
+    keys = manifest_keys(raw.manifest)
+    rows = manifest_field_texts(raw.event_lines, keys, MANIFEST).where("line_no = 1").collect()
+    by_key = {r.path: r.raw_value for r in rows}
+    assert len(rows) == 18
+    assert by_key["$['registration']"] == "1540000000123.0"
+    assert by_key["$['userId']"] == "1"
+    assert by_key["$['userAgent']"] == '"UA/1"'
+    assert by_key["$['auth']"] is None
+
+
+def test_unconvertible_values_are_reported(spark, raw):
+    from playstar.sources.events import unconvertible_values
+
+    extra = spark.createDataFrame(
+        [("log_data/x.json", 1, '{"ts":1,"userId":"x"}'), ("log_data/x.json", 2, "[1]"),
+         ("log_data/x.json", 3, '{"ts":"1.5","sessionId":3000000000,"userId":""}'),
+         ("log_data/x.json", 4, '{"ts":"12","itemInSession":"3.0","length":"","userId":"7"}')],
+        raw.event_lines.schema)
+    got = sorted((r.line_no, r.column_name, r.raw_value)
+                 for r in unconvertible_values(raw.event_lines.unionByName(extra),
+                                               manifest_keys(raw.manifest)).collect())
+    assert got == [(1, "userId", "x"), (2, None, None), (3, "sessionId", "3000000000"),
+                   (3, "ts", "1.5")]
