@@ -213,7 +213,7 @@ def orphan_songplays(spark: SparkSession, tables_dir: str) -> DataFrame:
                                          star.dim_time(events, guard=False), "start_time")))
 
 
-# -- reference SQL ----------------------------------------------------------------
+# -- the same results stated in SQL ------------------------------------------------
 
 PLAYS = "(SELECT * FROM listen_log WHERE page = 'Play')"
 

@@ -22,6 +22,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from playstar.operators.joins import DEFAULT_BROADCAST_ROWS
 from playstar.operators.star import conform, null_guard
 from playstar.schemas import ALL_TABLES, SPECS, TableSpec
 from playstar.session import scratch_dir
@@ -87,6 +88,20 @@ class Warehouse:
     def count(self, table: str) -> int:
         return self.table(table).count()
 
+    def join_dimension(self, fact: DataFrame, table: str, on: str | list[str], how: str = "inner",
+                       max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+        """Join rows to a dimension table.
+
+        A replicated dimension (users, artists) is sent whole to every task
+        when its row count is within ``max_broadcast_rows``; otherwise, and for
+        the other tables, Spark plans the join (bucketed tables on their
+        bucket key join without moving data).
+        """
+        dim = self.table(table)
+        if SPECS[table].replicated and dim.count() <= max_broadcast_rows:
+            dim = F.broadcast(dim)
+        return fact.join(dim, on, how)
+
     # -- writes ----------------------------------------------------------------
     def placed(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """Rows conformed, checked and arranged the way ``spec`` stores them."""

@@ -46,6 +46,31 @@ def test_replicated_dimensions_are_broadcast(spark, sf0001):
     events, songs = _staging(spark, sf0001)
     df = P.layout_replicated(spark, sf0001)
     assert sorted(map(tuple, df.collect())) == sorted(map(tuple, star.dim_artists(songs).collect()))
+    wh = Warehouse.fresh(spark, buckets=4)
+    for s in (SONGPLAYS, USERS):
+        wh.create(s)
+        wh.append(s, star.STAR_BUILDERS[s.name](events, songs))
+    with_conf = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = wh.join_dimension(wh.table("songplays"), "users", "user_id")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+        assert joined.count() > 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", with_conf)
+
+
+def test_rewriting_one_day_keeps_the_others(spark, sf0001, tmp_path):
+    events = read_table(spark, sf0001, "listen_log")
+    out = str(tmp_path / "by_day")
+    P.write_events_by_day(events, out)
+    before = {r.event_date: r.rows for r in P.daily_counts(spark.read.parquet(out)).collect()}
+    day = sorted(before)[3]
+    P.write_events_by_day(events.where(F.to_date("ts") == F.lit(day)).limit(1), out)
+    after = {r.event_date: r.rows for r in P.daily_counts(spark.read.parquet(out)).collect()}
+    assert after[day] == 1
+    assert {d: n for d, n in after.items() if d != day} == {d: n for d, n in before.items() if d != day}
 
 
 def test_sorted_files(spark, sf0001):
