@@ -16,13 +16,33 @@ from playstar.schemas import STAGING_EVENTS
 from playstar.session import ensure_checkpoint_dir
 
 
-def transitions(events: DataFrame) -> DataFrame:
-    """Weighted edges ``src, dst, weight`` between consecutive plays of a session."""
+CHUNK_ITEMS = 1024
+
+
+def transitions(events: DataFrame, chunk_items: int = CHUNK_ITEMS) -> DataFrame:
+    """Weighted edges ``src, dst, weight`` between consecutive plays of a session.
+
+    Plays are ordered by item number, then time (then artist, to break exact
+    ties).  A session is cut into chunks of ``chunk_items`` item numbers:
+    edges inside a chunk come from a window over that chunk only, and each
+    chunk adds one edge from its last play to the next chunk's first, so a
+    very long session is never ordered in a single task.
+    """
     plays = (events.where((F.col("page") == "Play") & F.col("userId").isNotNull()
                           & F.col("artist").isNotNull())
-             .select(*STAGING_EVENTS.columns).distinct())
-    w = Window.partitionBy("userId", "sessionId").orderBy("itemInSession", "ts")
-    steps = plays.select(F.col("artist").alias("src"), F.lead("artist").over(w).alias("dst"))
+             .select(*STAGING_EVENTS.columns).distinct()
+             .select("userId", "sessionId", "itemInSession", "ts", "artist",
+                     F.floor(F.col("itemInSession") / chunk_items).alias("chunk")))
+    session = ["userId", "sessionId"]
+    order = ["itemInSession", "ts", "artist"]
+    w = Window.partitionBy(*session, "chunk").orderBy(*order)
+    inner = plays.select(F.col("artist").alias("src"), F.lead("artist").over(w).alias("dst"))
+    ends = plays.groupBy(*session, "chunk").agg(F.min(F.struct(*order)).alias("first"),
+                                                F.max(F.struct(*order)).alias("last"))
+    w2 = Window.partitionBy(*session).orderBy("chunk")
+    across = ends.select(F.col("last.artist").alias("src"),
+                         F.lead("first.artist").over(w2).alias("dst"))
+    steps = inner.unionByName(across)
     return steps.where(F.col("dst").isNotNull()).groupBy("src", "dst").agg(
         F.count(F.lit(1)).alias("weight"))
 
