@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -51,6 +52,24 @@ def assign_ordered_ids(df: DataFrame, order_by: Sequence[str], id_col: str,
     return tagged.join(F.broadcast(offsets), _PART).select(new_id, *cols)
 
 
+def with_row_identity(df: DataFrame, prefix: str) -> tuple[DataFrame, list[str]]:
+    """Attach where each row was stored (file hash, row index) when it comes from files.
+
+    Identical copies of a record are otherwise indistinguishable; their
+    storage position is a deterministic tie-breaker that lets a sort spread
+    even a very large group of copies over many tasks.  Rows that do not come
+    straight from files get no extra columns.
+    """
+    names = [f"{prefix}_file", f"{prefix}_row"]
+    try:
+        out = df.select("*", F.xxhash64(F.col("_metadata.file_path")).alias(names[0]),
+                        F.col("_metadata.row_index").alias(names[1]))
+        out.schema
+    except AnalysisException:
+        return df, []
+    return out, names
+
+
 def assign_unique_ids(df: DataFrame, id_col: str, start: int | Column = 0) -> DataFrame:
     """Unique non-negative ids with no order guarantee and no extra pass."""
     start_col = start if isinstance(start, Column) else F.lit(start)

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from playstar.functions.text import normalize_name
 from playstar.functions.time import calendar_parts
-from playstar.operators.identity import assign_ordered_ids
+from playstar.operators.identity import assign_ordered_ids, with_row_identity
 from playstar.operators.joins import size_checked_join
 from playstar.operators.quality import dedup_song_catalog
-from playstar.operators.star import SONGPLAY_ORDER
+from playstar.operators.star import SONGPLAY_ORDER, number_songplays
 
 LENGTH_TOLERANCE = 0.001
 
@@ -26,6 +26,7 @@ MATCH_COLUMNS = ("songplay_id", "start_time", "user_id", "level", "song_id", "ar
 def matched_plays(events: DataFrame, songs: DataFrame, normalized: bool = False) -> DataFrame:
     """Play events joined to the deduplicated catalogue on artist, title and length."""
     catalog = dedup_song_catalog(songs)
+    events, _ = with_row_identity(events, "__ev")
     play = events.where(F.col("page") == "Play")
     if normalized:
         e = play.select("*", normalize_name("artist").alias("__a"), normalize_name("song").alias("__s"))
@@ -46,7 +47,9 @@ def matched_plays(events: DataFrame, songs: DataFrame, normalized: bool = False)
 
 def songplays_matched(events: DataFrame, songs: DataFrame, normalized: bool = False) -> DataFrame:
     """Matched songplays with the level of the play and ids in songplay order."""
-    rows = matched_plays(events, songs, normalized).select(
+    matched = matched_plays(events, songs, normalized)
+    hidden = [c for c in matched.columns if c.startswith("__ev_")]
+    rows = matched.select(
         F.col("ts").alias("start_time"),
         F.col("userId").alias("user_id"),
         "level",
@@ -55,8 +58,9 @@ def songplays_matched(events: DataFrame, songs: DataFrame, normalized: bool = Fa
         F.col("sessionId").alias("session_id"),
         "location",
         F.col("userAgent").alias("user_agent"),
+        *hidden,
     )
-    numbered = assign_ordered_ids(rows, (*SONGPLAY_ORDER, "level"), "songplay_id")
+    numbered = assign_ordered_ids(rows, (*SONGPLAY_ORDER, "level", *hidden), "songplay_id")
     return numbered.select(*MATCH_COLUMNS)
 
 
@@ -66,14 +70,16 @@ def songplay_wide(events: DataFrame, songs: DataFrame) -> DataFrame:
     The pairing is carried through the join, so repeated catalogue rows do
     not multiply rows beyond the fact; ids follow the fact's numbering.
     """
-    e = events.where(F.col("artist").isNotNull()).select(
+    ev, ev_ids = with_row_identity(events, "__ev")
+    so, so_ids = with_row_identity(songs, "__song")
+    e = ev.where(F.col("artist").isNotNull()).select(
         "artist", F.col("ts").alias("start_time"), F.col("userId").alias("user_id"),
-        F.col("sessionId").alias("session_id"), "location", F.col("userAgent").alias("user_agent"))
-    s = songs.where(F.col("artist_name").isNotNull()).select(
-        "artist_name", "song_id", "artist_id", "title", "year")
+        F.col("sessionId").alias("session_id"), "location", F.col("userAgent").alias("user_agent"),
+        *ev_ids)
+    s = so.where(F.col("artist_name").isNotNull()).select(
+        "artist_name", "song_id", "artist_id", "title", "year", *so_ids)
     pairs = size_checked_join(e, s, ["artist"], ["artist_name"]).drop("artist")
-    numbered = assign_ordered_ids(pairs, (*SONGPLAY_ORDER, "title", "year", "artist_name"),
-                                  "songplay_id")
+    numbered = number_songplays(pairs, extra_order=("title", "year", "artist_name"))
     return numbered.select(
         "songplay_id", "start_time", "user_id", "session_id", "song_id", "title", "year",
         "artist_id", "artist_name", "location", "user_agent",

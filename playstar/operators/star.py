@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from playstar.functions.numeric import float_to_numeric
 from playstar.functions.time import calendar_parts
-from playstar.operators.identity import assign_ordered_ids
+from playstar.operators.identity import assign_ordered_ids, with_row_identity
 from playstar.operators.joins import size_checked_join
 from playstar.schemas import ARTISTS, SONGPLAYS, SONGS, TIME, USERS, TableSpec
 
@@ -57,27 +57,46 @@ def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
                        for src, f in zip(df.columns, fields)])
 
 
-def songplay_pairs(events: DataFrame, songs: DataFrame, **join_options) -> DataFrame:
-    """Every (event, song) pair whose artist names are equal, without ids."""
-    e = events.where(F.col("artist").isNotNull()).select(
+def songplay_pairs(events: DataFrame, songs: DataFrame, with_identity: bool = False,
+                   **join_options) -> DataFrame:
+    """Every (event, song) pair whose artist names are equal, without ids.
+
+    With ``with_identity`` the storage position of the event and song rows is
+    kept as trailing ``__ev_*`` / ``__song_*`` columns (see
+    :func:`~playstar.operators.identity.with_row_identity`).
+    """
+    ev, ev_ids = with_row_identity(events, "__ev") if with_identity else (events, [])
+    so, so_ids = with_row_identity(songs, "__song") if with_identity else (songs, [])
+    e = ev.where(F.col("artist").isNotNull()).select(
         "artist",
         F.col("ts").alias("start_time"),
         F.col("userId").alias("user_id"),
         F.col("sessionId").alias("session_id"),
         "location",
         F.col("userAgent").alias("user_agent"),
+        *ev_ids,
     )
-    s = songs.where(F.col("artist_name").isNotNull()).select("artist_name", "song_id", "artist_id")
+    s = so.where(F.col("artist_name").isNotNull()).select("artist_name", "song_id", "artist_id",
+                                                          *so_ids)
     joined = size_checked_join(e, s, ["artist"], ["artist_name"], **join_options)
     return joined.select("start_time", "user_id", "song_id", "artist_id", "session_id",
-                         "location", "user_agent")
+                         "location", "user_agent", *ev_ids, *so_ids)
+
+
+def number_songplays(pairs: DataFrame, start: int | Column = 0,
+                     extra_order: tuple[str, ...] = ()) -> DataFrame:
+    """Dense songplay ids in songplay order; trailing ``__`` columns only break ties."""
+    hidden = tuple(c for c in pairs.columns if c.startswith("__"))
+    numbered = assign_ordered_ids(pairs, (*SONGPLAY_ORDER, *extra_order, *hidden), "songplay_id",
+                                  start=start)
+    return numbered.drop(*hidden)
 
 
 def fact_songplays(events: DataFrame, songs: DataFrame, start: int | Column = 0,
                    **join_options) -> DataFrame:
     """The songplays fact with dense ids in (start_time, user_id, ...) order."""
-    pairs = songplay_pairs(events, songs, **join_options)
-    return conform(assign_ordered_ids(pairs, SONGPLAY_ORDER, "songplay_id", start=start), SONGPLAYS)
+    pairs = songplay_pairs(events, songs, with_identity=True, **join_options)
+    return conform(number_songplays(pairs, start), SONGPLAYS)
 
 
 def dim_users(events: DataFrame) -> DataFrame:

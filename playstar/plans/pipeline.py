@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playstar.operators import star
-from playstar.operators.identity import assign_ordered_ids
-from playstar.operators.star import SONGPLAY_ORDER, songplay_pairs
+from playstar.operators.star import songplay_pairs
 from playstar.plans import etl
 from playstar.plans.warehouse import Warehouse, step_rows
 from playstar.schemas import (
@@ -132,7 +131,7 @@ def rebuild_songplays_for_days(spark: SparkSession, tables_dir: str,
         chosen = events.select(F.to_date("ts").alias("day")).distinct()
     else:
         chosen = spark.createDataFrame([(d,) for d in days], "day date")
-    return replace_days(hist, songplay_pairs(events, songs), chosen)
+    return replace_days(hist, songplay_pairs(events, songs, with_identity=True), chosen)
 
 
 def replace_days(existing: DataFrame, pairs: DataFrame, days: DataFrame) -> DataFrame:
@@ -145,7 +144,7 @@ def replace_days(existing: DataFrame, pairs: DataFrame, days: DataFrame) -> Data
     fresh = pairs.join(F.broadcast(days), F.to_date(pairs.start_time) == days.day, "left_semi")
     top = kept.agg(F.max("songplay_id")).first()[0]
     start = 0 if top is None else int(top) + 1
-    numbered = assign_ordered_ids(fresh, SONGPLAY_ORDER, "songplay_id", start=start)
+    numbered = star.number_songplays(fresh, start=start)
     return star.conform(kept, SONGPLAYS).unionByName(star.conform(numbered, SONGPLAYS))
 
 

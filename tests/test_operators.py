@@ -57,3 +57,28 @@ def test_dense_top_k_keeps_ties(spark):
     days = spark.createDataFrame([(1, "a", 2), (1, "b", 2), (2, "c", 1)], "d int, k string, n int")
     got = {(r.d, r.k, r["rank"]) for r in dense_top_k(days, "n", 1, within=["d"]).collect()}
     assert got == {(1, "a", 1), (1, "b", 1), (2, "c", 1)}
+
+
+def test_identical_copies_get_dense_ids_and_spread(spark, tmp_path):
+    from playstar.operators import star
+    from playstar.schemas import STAGING_EVENTS
+
+    # made-up log: one record repeated 3000 times plus a few distinct ones
+    base = ("Nova", "Logged In", "A", "F", 0, "B", 1.0, "free", "X, Y", "PUT", "Play", 1.0, 1, "s",
+            200, None, "ua", 1)
+    import datetime as dt
+
+    copy = base[:15] + (dt.datetime(2018, 11, 1, 12),) + base[16:]
+    others = [copy[:15] + (dt.datetime(2018, 11, 1, 12, i),) + copy[16:] for i in range(1, 6)]
+    events = spark.createDataFrame([copy] * 3000 + others, STAGING_EVENTS.schema)
+    events.repartition(6).write.parquet(str(tmp_path / "ev"))
+    songs = spark.createDataFrame([("AR1", None, "", None, "Nova", 1.0, 1, "SO1", "t", 1)],
+                                  "artist_id string, artist_latitude double, artist_location string, "
+                                  "artist_longitude double, artist_name string, duration double, "
+                                  "num_songs int, song_id string, title string, year int")
+    fact = star.fact_songplays(spark.read.parquet(str(tmp_path / "ev")), songs)
+    ids = sorted(r.songplay_id for r in fact.select("songplay_id").collect())
+    assert ids == list(range(3005))
+    assert fact.columns[0] == "songplay_id" and not any(c.startswith("__") for c in fact.columns)
+    pairs = star.songplay_pairs(spark.read.parquet(str(tmp_path / "ev")), songs, with_identity=True)
+    assert pairs.select("__ev_file", "__ev_row").distinct().count() == 3005
