@@ -52,9 +52,16 @@ def artist_nodes(events: DataFrame) -> DataFrame:
             .select(F.col("artist").alias("node")).distinct())
 
 
-def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
-             max_iter: int = 200) -> DataFrame:
-    """Weighted PageRank with dangling mass spread evenly; ranks sum to 1."""
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-11,
+             max_iter: int = 300) -> DataFrame:
+    """Weighted PageRank with dangling mass spread evenly; ranks sum to 1.
+
+    Every iteration's ranks are checkpointed to the shared folder: the plan
+    of the next iteration starts from stored ranks (the ranks feed each
+    iteration twice, so without the cut the plan would double each time),
+    and a lost executor costs one iteration.  The convergence test and the
+    next dangling mass come from one aggregate over the stored ranks.
+    """
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)
     n = nodes.count()
@@ -63,13 +70,13 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     out = edges.groupBy("src").agg(F.sum("weight").alias("out_weight"))
     norm = edges.join(out, "src").select("src", "dst", (F.col("weight") / F.col("out_weight")).alias("p"))
     norm = norm.checkpoint(eager=True)
-    base = nodes.join(out, nodes.node == out.src, "left").select(
-        "node", F.coalesce("out_weight", F.lit(0)).cast("bigint").alias("out_weight"))
-    base = base.checkpoint(eager=True)
-    ranks = base.select("node", F.lit(1.0 / n).alias("rank"), "out_weight")
+    ranks = (nodes.join(out, nodes.node == out.src, "left")
+             .select("node", F.lit(1.0 / n).alias("rank"),
+                     F.coalesce("out_weight", F.lit(0)).cast("bigint").alias("out_weight"))
+             .checkpoint(eager=True))
+    dangling = ranks.where(F.col("out_weight") == 0).agg(F.sum("rank")).first()[0] or 0.0
     small = n <= DEFAULT_BROADCAST_ROWS
     for _ in range(max_iter):
-        dangling = ranks.where(F.col("out_weight") == 0).agg(F.sum("rank")).first()[0] or 0.0
         r = F.broadcast(ranks) if small else ranks
         contrib = norm.join(r, norm.src == r.node).groupBy("dst").agg(
             F.sum(F.col("p") * F.col("rank")).alias("c"))
@@ -79,9 +86,12 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
                                                           + F.lit(dangling / n))).alias("rank"),
             "out_weight", F.col("rank").alias("old"))
         new = new.checkpoint(eager=True)
-        delta = new.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
+        stats = new.agg(F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
+                        F.sum(F.when(F.col("out_weight") == 0, F.col("rank"))).alias("dangling")
+                        ).first()
         ranks = new.drop("old")
-        if delta < tol:
+        dangling = stats["dangling"] or 0.0
+        if stats["delta"] < tol:
             break
     return ranks.select(F.col("node"), F.col("rank").alias("pagerank"), "out_weight")
 
