@@ -22,11 +22,12 @@ SOURCE_TABLES = (
 )
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str | None = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "playstar", checkpoint_dir: str | None = None) -> SparkSession:
     """Create (or reuse) a session with adaptive execution and skew handling on."""
+    builder = SparkSession.builder if master is None else SparkSession.builder.master(master)
     builder = (
-        SparkSession.builder.master(master)
+        builder
         .appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
