@@ -8,6 +8,12 @@ whose latest row per key is the final value, so results are complete when
 the input is exhausted and no window waits for a later event to be emitted.
 Distinct counts are exact: state is kept per (window, user) key, spread over
 all partitions, and folded into per-window counts when read.
+
+Every job takes an optional ``trigger``: by default it processes the input
+available now and stops (restartable from its checkpoint); with a
+processing-time trigger the query keeps running after catching up.  Jobs
+return the result as of their last committed batch; the matching
+``*_result(spark, out)`` function reads it again at any later time.
 """
 
 from __future__ import annotations
@@ -57,7 +63,7 @@ def _window_end(col: str = "window") -> F.Column:
 # -- per-window counts -------------------------------------------------------------
 
 def plays_per_minute(stream: DataFrame, out: str, checkpoint: str,
-                     lateness: str = DEFAULT_LATENESS) -> DataFrame:
+                     lateness: str = DEFAULT_LATENESS, trigger: dict | None = None) -> DataFrame:
     """Plays and distinct listeners per one-minute event-time window."""
     sink = VersionedSink(out)
     per_user = (stream.where(F.col("page") == "Play").withWatermark(EVENT_TIME, lateness)
@@ -65,9 +71,13 @@ def plays_per_minute(stream: DataFrame, out: str, checkpoint: str,
                 .agg(F.count(F.lit(1)).alias("plays"))
                 .select(_window_start().alias("window_start"), _window_end().alias("window_end"),
                         "userId", "plays"))
-    run_available(per_user.writeStream.outputMode("update").foreachBatch(sink.write_batch), checkpoint)
-    spark = stream.sparkSession
-    latest = sink.latest(spark, ["window_start", "userId"])
+    run_available(per_user.writeStream.outputMode("update").foreachBatch(sink.write_batch),
+                  checkpoint, trigger)
+    return plays_per_minute_result(stream.sparkSession, out)
+
+
+def plays_per_minute_result(spark: SparkSession, out: str) -> DataFrame:
+    latest = VersionedSink(out).latest(spark, ["window_start", "userId"])
     return latest.groupBy("window_start").agg(
         F.first("window_end").alias("window_end"),
         F.sum("plays").cast("bigint").alias("plays"),
@@ -76,7 +86,7 @@ def plays_per_minute(stream: DataFrame, out: str, checkpoint: str,
 
 
 def active_users_hourly(stream: DataFrame, out: str, checkpoint: str,
-                        lateness: str = DEFAULT_LATENESS) -> DataFrame:
+                        lateness: str = DEFAULT_LATENESS, trigger: dict | None = None) -> DataFrame:
     """Distinct active and paying users, and events, per hour of event time."""
     sink = VersionedSink(out)
     per_user = (stream.where(F.col("userId").isNotNull()).withWatermark(EVENT_TIME, lateness)
@@ -84,8 +94,13 @@ def active_users_hourly(stream: DataFrame, out: str, checkpoint: str,
                 .agg(F.count(F.lit(1)).alias("events"),
                      F.max((F.col("level") == "paid").cast("int")).alias("paid"))
                 .select(_window_start().alias("hour_start"), "userId", "events", "paid"))
-    run_available(per_user.writeStream.outputMode("update").foreachBatch(sink.write_batch), checkpoint)
-    latest = sink.latest(stream.sparkSession, ["hour_start", "userId"])
+    run_available(per_user.writeStream.outputMode("update").foreachBatch(sink.write_batch),
+                  checkpoint, trigger)
+    return active_users_hourly_result(stream.sparkSession, out)
+
+
+def active_users_hourly_result(spark: SparkSession, out: str) -> DataFrame:
+    latest = VersionedSink(out).latest(spark, ["hour_start", "userId"])
     return latest.groupBy("hour_start").agg(
         F.count(F.lit(1)).alias("active_users"),
         F.count(F.when(F.col("paid") == 1, True)).alias("paid_users"),
@@ -94,7 +109,7 @@ def active_users_hourly(stream: DataFrame, out: str, checkpoint: str,
 
 
 def top_artists_hourly(stream: DataFrame, out: str, checkpoint: str, k: int = 3,
-                       lateness: str = DEFAULT_LATENESS) -> DataFrame:
+                       lateness: str = DEFAULT_LATENESS, trigger: dict | None = None) -> DataFrame:
     """Per hour of event time, the artists whose dense rank by plays is at most k."""
     sink = VersionedSink(out)
     counts = (stream.where((F.col("page") == "Play") & F.col("artist").isNotNull())
@@ -102,8 +117,13 @@ def top_artists_hourly(stream: DataFrame, out: str, checkpoint: str, k: int = 3,
               .groupBy(F.window(EVENT_TIME, "1 hour"), "artist")
               .agg(F.count(F.lit(1)).alias("plays"))
               .select(_window_start().alias("hour_start"), "artist", "plays"))
-    run_available(counts.writeStream.outputMode("update").foreachBatch(sink.write_batch), checkpoint)
-    latest = sink.latest(stream.sparkSession, ["hour_start", "artist"])
+    run_available(counts.writeStream.outputMode("update").foreachBatch(sink.write_batch),
+                  checkpoint, trigger)
+    return top_artists_hourly_result(stream.sparkSession, out, k)
+
+
+def top_artists_hourly_result(spark: SparkSession, out: str, k: int = 3) -> DataFrame:
+    latest = VersionedSink(out).latest(spark, ["hour_start", "artist"])
     top = dense_top_k(latest, "plays", k, within=["hour_start"])
     return top.select("hour_start", F.col("rank").cast("int"), "artist", "plays")
 
@@ -111,7 +131,7 @@ def top_artists_hourly(stream: DataFrame, out: str, checkpoint: str, k: int = 3,
 # -- deduplication -----------------------------------------------------------------
 
 def dedup_events(stream: DataFrame, out: str, checkpoint: str,
-                 retention: str = DEFAULT_LATENESS) -> DataFrame:
+                 retention: str = DEFAULT_LATENESS, trigger: dict | None = None) -> DataFrame:
     """Drop redelivered identical records, remembering each for ``retention`` of event time.
 
     The first copy is written as soon as it arrives (append mode, file sink
@@ -121,7 +141,7 @@ def dedup_events(stream: DataFrame, out: str, checkpoint: str,
                .dropDuplicatesWithinWatermark(STAGING_EVENTS.columns)
                .select(*STAGING_EVENTS.columns))
     run_available(deduped.writeStream.outputMode("append").format("parquet").option("path", out),
-                  checkpoint)
+                  checkpoint, trigger)
     return stream.sparkSession.read.parquet(out)
 
 
@@ -173,7 +193,7 @@ def _visit_updater(gap_us: int):
 
 
 def visits(stream: DataFrame, out: str, checkpoint: str, gap_minutes: int = 30,
-           lateness: str = DEFAULT_LATENESS) -> DataFrame:
+           lateness: str = DEFAULT_LATENESS, trigger: dict | None = None) -> DataFrame:
     """Visits per known user closed after ``gap_minutes`` without activity.
 
     Each user's open visits are kept as summaries (start, end, events,
@@ -189,8 +209,14 @@ def visits(stream: DataFrame, out: str, checkpoint: str, gap_minutes: int = 30,
                     (F.col("page") == "Play").cast("int").alias("is_play")))
     updated = rows.groupBy("userId").applyInPandasWithState(
         _visit_updater(gap_us), VISIT_OUT, VISIT_STATE, "update", GroupStateTimeout.EventTimeTimeout)
-    run_available(updated.writeStream.outputMode("update").foreachBatch(sink.write_batch), checkpoint)
-    latest = sink.latest(stream.sparkSession, ["userId", "started_us"], deleted="deleted")
+    run_available(updated.writeStream.outputMode("update").foreachBatch(sink.write_batch),
+                  checkpoint, trigger)
+    return visits_result(stream.sparkSession, out, gap_minutes)
+
+
+def visits_result(spark: SparkSession, out: str, gap_minutes: int = 30) -> DataFrame:
+    gap_us = gap_minutes * 60 * 1_000_000
+    latest = VersionedSink(out).latest(spark, ["userId", "started_us"], deleted="deleted")
     epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
     return latest.select(
         F.col("userId").alias("user_id"),
@@ -201,7 +227,8 @@ def visits(stream: DataFrame, out: str, checkpoint: str, gap_minutes: int = 30,
 
 # -- songplays ---------------------------------------------------------------------
 
-def songplays(stream: DataFrame, songs: DataFrame, out: str, checkpoint: str) -> DataFrame:
+def songplays(stream: DataFrame, songs: DataFrame, out: str, checkpoint: str,
+              trigger: dict | None = None) -> DataFrame:
     """Each arriving event paired with every song of the same artist name, with unique ids.
 
     A micro-batch's rows are numbered in songplay order inside the block
@@ -222,5 +249,9 @@ def songplays(stream: DataFrame, songs: DataFrame, out: str, checkpoint: str) ->
                                       start=batch_id * ID_BLOCK)
         sink.write_batch(numbered, batch_id)
 
-    run_available(stream.writeStream.foreachBatch(write), checkpoint)
-    return sink.read_all(stream.sparkSession).select(*SONGPLAYS.columns)
+    run_available(stream.writeStream.foreachBatch(write), checkpoint, trigger)
+    return songplays_result(stream.sparkSession, out)
+
+
+def songplays_result(spark: SparkSession, out: str) -> DataFrame:
+    return VersionedSink(out).read_all(spark).select(*SONGPLAYS.columns)

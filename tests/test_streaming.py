@@ -85,3 +85,23 @@ def test_late_rows_beyond_lateness_are_dropped(spark):
                                 f"{work}/ck", lateness="4 days")
     assert out.where(F.col("window_start") == dt.datetime(2018, 11, 10, 0, 1)).count() == 0
     assert out.count() == 2
+
+
+def test_continuous_trigger_keeps_running(spark, sf0001):
+    work = tempfile.mkdtemp(prefix="stream-live-")
+    source, landing = f"{work}/all", f"{work}/landing"
+    files = _split_into_files(spark, sf0001, source, 2)
+    os.makedirs(landing)
+    shutil.copy(os.path.join(source, files[0]), landing)
+    first = jobs.plays_per_minute(jobs.read_event_stream(spark, landing), f"{work}/out",
+                                  f"{work}/ck", trigger={"processingTime": "1 second"})
+    try:
+        query = [q for q in spark.streams.active][0]
+        assert query.isActive and first.count() > 0
+        shutil.copy(os.path.join(source, files[1]), landing)
+        query.processAllAvailable()
+        assert_same(jobs.plays_per_minute_result(spark, f"{work}/out"), sf0001,
+                    runs.STREAM_PLAYS_PER_MINUTE_SQL)
+    finally:
+        for q in spark.streams.active:
+            q.stop()
