@@ -179,3 +179,31 @@ def test_unconvertible_values_are_reported(spark, raw):
                                                manifest_keys(raw.manifest)).collect())
     assert got == [(1, "userId", "x"), (2, None, None), (3, "sessionId", "3000000000"),
                    (3, "ts", "1.5")]
+
+
+def test_missing_name_or_ts_fails_only_that_insert(spark, raw):
+    wh = Warehouse.fresh(spark, buckets=4)
+    wh.create_all()
+    events = ev.strict_event_rows(raw.event_lines, manifest_keys(raw.manifest))
+    no_ts = events.withColumn("ts", F.when(F.col("sessionId") == 12, None).otherwise(F.col("ts")))
+    songs = sg.strict_song_rows(raw.song_files)
+    no_name = songs.withColumn("artist_name", F.when(F.col("song_id") == "SO4", None)
+                               .otherwise(F.col("artist_name")))
+    status = {r.table_name: r.status for r in etl.build_star(wh, no_ts, no_name)}
+    assert status == {"songplays": "ok", "users": "ok", "songs": "ok", "artists": "failed",
+                      "time": "failed"}
+    assert wh.count("artists") == 0 and wh.count("time") == 0 and wh.count("songs") == 6
+
+
+def test_reset_then_run_gives_single_counts(spark, raw):
+    wh = Warehouse.fresh(spark, buckets=4)
+    wh.create_all()
+    etl.run_etl(wh, raw)
+    etl.run_etl(wh, raw)
+    wh.reset()
+    etl.run_etl(wh, raw)
+    counts = {n: wh.count(n) for n in ("staging_events", "staging_songs", "songplays", "users",
+                                        "songs", "artists", "time")}
+    assert counts == {"staging_events": 6, "staging_songs": 6, "songplays": 6, "users": 3,
+                      "songs": 6, "artists": 4, "time": 5}
+    assert sorted(r.songplay_id for r in wh.table("songplays").collect()) == list(range(6))
