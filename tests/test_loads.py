@@ -207,3 +207,26 @@ def test_reset_then_run_gives_single_counts(spark, raw):
     assert counts == {"staging_events": 6, "staging_songs": 6, "songplays": 6, "users": 3,
                       "songs": 6, "artists": 4, "time": 5}
     assert sorted(r.songplay_id for r in wh.table("songplays").collect()) == list(range(6))
+
+
+def test_line_scan_numbers_lines_across_splits(spark, tmp_path):
+    from playstar.sources.files import scan_line_files
+
+    # made-up log files: one large enough to be read in several splits
+    big = [f'{{"n":{i},"pad":"{"x" * (i % 50)}"}}' for i in range(4000)]
+    big[7] = ""
+    (tmp_path / "log" / "2018" / "11").mkdir(parents=True)
+    (tmp_path / "log" / "2018" / "11" / "a.json").write_text("\n".join(big) + "\n")
+    (tmp_path / "log" / "2018" / "11" / "b.json").write_text("first\r\nsecond\n\nfourth")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        got = scan_line_files(spark, str(tmp_path / "log"))
+        rows = sorted((r.file_path.rsplit("/", 1)[1], r.line_no, r.line) for r in got.collect())
+        assert got.rdd.getNumPartitions() > 1
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    expected = sorted([("a.json", i + 1, line) for i, line in enumerate(big)]
+                      + [("b.json", 1, "first"), ("b.json", 2, "second"), ("b.json", 3, ""),
+                         ("b.json", 4, "fourth")])
+    assert rows == expected
