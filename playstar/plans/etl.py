@@ -8,10 +8,10 @@ are only appended to; nothing here empties a table except ``reset``.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from playstar.operators import star
@@ -75,36 +75,35 @@ def load_staging(wh: Warehouse, raw: RawInputs, on_error: str = "continue") -> l
 def load_staging_with_quarantine(wh: Warehouse, raw: RawInputs) -> list[StepResult]:
     """Load every good record; bad event lines and song files go to ``quarantine``.
 
-    Each input is parsed once; the parsed rows are kept (memory, spilling to
-    disk, recomputable from the source after executor loss) while the good
-    and the bad rows are written.
+    The good rows are written in one pass that also counts the bad ones
+    (``observe``); only when there are bad records is the input parsed a
+    second time to write them, so clean input is read and parsed once and
+    nothing is held in memory between the two writes.
     """
     for spec in (STAGING_EVENTS, STAGING_SONGS, QUARANTINE):
         wh.create(spec)
     keys = manifest_keys(raw.manifest)
     results = []
 
-    parsed = ev.parse_event_lines(raw.event_lines, keys).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        bad = ev.bad_event_rows(parsed).select(
-            F.lit(STAGING_EVENTS.name).alias("source"), "file_path", "line_no",
-            F.col("line").alias("raw"), "reason")
-        wh.append(QUARANTINE, bad)
-        rows = wh.append(STAGING_EVENTS, ev.good_event_rows(parsed).drop("file_path", "line_no"))
-        results.append(StepResult(STAGING_EVENTS.name, rows))
-    finally:
-        parsed.unpersist()
-
-    parsed = sg.parse_song_files(raw.song_files).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        bad = sg.bad_song_rows(parsed).select(
-            F.lit(STAGING_SONGS.name).alias("source"), "file_path",
-            F.lit(None).cast("int").alias("line_no"), F.col("body").alias("raw"), "reason")
-        wh.append(QUARANTINE, bad)
-        rows = wh.append(STAGING_SONGS, sg.good_song_rows(parsed).drop("file_path"))
-        results.append(StepResult(STAGING_SONGS.name, rows))
-    finally:
-        parsed.unpersist()
+    def split_load(target, parse, good, bad, source):
+        seen = Observation(f"bad_{target.name}_{uuid.uuid4().hex[:8]}")
+        parsed = parse().observe(seen, F.count(F.col(ev.REASON)).alias("bad"))
+        rows = wh.append(target, good(parsed))
+        if seen.get["bad"]:
+            wh.append(QUARANTINE, bad(parse()).select(F.lit(target.name).alias("source"), *source))
+        return rows
+
+    rows = split_load(
+        STAGING_EVENTS, lambda: ev.parse_event_lines(raw.event_lines, keys),
+        lambda p: ev.good_event_rows(p).drop("file_path", "line_no"), ev.bad_event_rows,
+        ["file_path", "line_no", F.col("line").alias("raw"), "reason"])
+    results.append(StepResult(STAGING_EVENTS.name, rows))
+    rows = split_load(
+        STAGING_SONGS, lambda: sg.parse_song_files(raw.song_files),
+        lambda p: sg.good_song_rows(p).drop("file_path"), sg.bad_song_rows,
+        ["file_path", F.lit(None).cast("int").alias("line_no"), F.col("body").alias("raw"),
+         "reason"])
+    results.append(StepResult(STAGING_SONGS.name, rows))
     for r in results:
         wh.record_step("load_staging", r.table_name, r.rows, r.status)
     return results
