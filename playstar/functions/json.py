@@ -48,7 +48,7 @@ def parse_fields(text: Column | str, keys: list[str]) -> Column:
     JSON null gives NULL.  Text that is not valid JSON, or not an object,
     lands in the ``CORRUPT`` field instead.
     """
-    fields = ", ".join(f"`{k}` string" for k in dict.fromkeys(keys))
+    fields = ", ".join("`" + k.replace("`", "``") + "` string" for k in dict.fromkeys(keys))
     schema = f"{fields}, `{CORRUPT}` string" if fields else f"`{CORRUPT}` string"
     return F.from_json(_col(text), schema, {"mode": "PERMISSIVE",
                                             "columnNameOfCorruptRecord": CORRUPT})

@@ -153,3 +153,14 @@ def top_songs(matched: DataFrame, catalog: DataFrame, k: int = 10) -> DataFrame:
     names = catalog.select("song_id", "title", "artist_name")
     return top.join(names, "song_id", "left").select(
         F.col("rank").cast("int"), "song_id", "title", "artist_name", "plays", "listeners")
+
+
+def plays_by_release_decade(matched: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Matched plays and listeners by the decade the song came out (year 0 or missing: unknown)."""
+    years = catalog.select("song_id", "year")
+    decade = F.when(F.col("year") > 0, (F.floor(F.col("year") / 10) * 10).cast("int"))
+    return matched.join(years, "song_id", "left").groupBy(decade.alias("decade")).agg(
+        F.count(F.lit(1)).alias("plays"),
+        F.countDistinct("user_id").alias("listeners"),
+        F.countDistinct("song_id").alias("songs"),
+    )

@@ -86,6 +86,13 @@ def top_songs(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     return analytics.top_songs(matched, quality.dedup_song_catalog(songs), k)
 
 
+def plays_by_release_decade(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which eras people listen to: strictly matched plays by the songs' release decade."""
+    events, songs = _events(spark, tables_dir), _songs(spark, tables_dir)
+    matched = matching.songplays_matched(events, songs)
+    return analytics.plays_by_release_decade(matched, quality.dedup_song_catalog(songs))
+
+
 # -- matching -------------------------------------------------------------------
 
 def dedup_song_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -570,3 +577,11 @@ ORPHAN_SONGPLAYS_SQL = "\nUNION ALL\n".join([
     _orphans("time", "start_time", "SELECT DISTINCT ts AS start_time FROM listen_log", "start_time"),
 ])
 
+
+PLAYS_BY_RELEASE_DECADE_SQL = f"""
+WITH m AS ({FACT_SONGPLAYS_STRICT_MATCH_SQL}),
+c AS ({DEDUP_SONG_CATALOG_SQL})
+SELECT CASE WHEN c.year > 0 THEN CAST(floor(c.year / 10) * 10 AS INT) END AS decade,
+       count(*) AS plays, count(DISTINCT m.user_id) AS listeners, count(DISTINCT m.song_id) AS songs
+FROM m LEFT JOIN c ON m.song_id = c.song_id GROUP BY 1
+"""
