@@ -293,20 +293,16 @@ def backfill_late_days(spark: SparkSession, tables_dir: str,
     By default the batch is every file of the last four file dates, the
     window in which late lines arrive; the rest of the log is loaded first.
     """
-    lines = read_table(spark, tables_dir, "event_lines")
-    keys = manifest_keys(read_table(spark, tables_dir, "json_paths"))
     from playstar.sources.inventory import file_date
 
+    lines = read_table(spark, tables_dir, "event_lines")
+    keys = manifest_keys(read_table(spark, tables_dir, "json_paths"))
     if batch_files is None:
         last = lines.agg(F.max(file_date())).first()[0]
         in_batch = file_date() > F.lit(last - dt.timedelta(days=4)) if last else F.lit(False)
     else:
-        batch = spark.createDataFrame([(p,) for p in batch_files], "file_path string")
-        in_batch = F.col("file_path").isin(batch_files) if len(batch_files) < 1000 else None
-        if in_batch is None:
-            tagged = lines.join(F.broadcast(batch.withColumn("_b", F.lit(True))), "file_path", "left")
-            lines = tagged
-            in_batch = F.coalesce(F.col("_b"), F.lit(False))
+        # an explicit list of paths, held by the caller; Spark turns it into a hash-set lookup
+        in_batch = F.col("file_path").isin(list(batch_files))
     root = scratch_dir(spark, "daily-plays")
     loaded = lines.where(~in_batch).select("file_path", "line_no", "line")
     arriving = lines.where(in_batch).select("file_path", "line_no", "line")

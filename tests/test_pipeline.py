@@ -172,3 +172,11 @@ def test_check_required_columns_all_pass(spark, sf0001):
 def test_users_written_unbucketed(spark):
     assert USERS.bucket_by is None and USERS.replicated
     assert etl.next_identity(spark.createDataFrame([], "songplay_id bigint"), "songplay_id") == 0
+
+
+def test_backfill_any_split_gives_the_full_daily_table(spark, sf0001):
+    lines = read_table(spark, sf0001, "event_lines")
+    files = sorted(r.file_path for r in lines.select("file_path").distinct().collect())
+    first = sorted(map(tuple, P.backfill_late_days(spark, sf0001, batch_files=files[::3]).collect()))
+    second = sorted(map(tuple, P.backfill_late_days(spark, sf0001, batch_files=files[-2:]).collect()))
+    assert first == second
