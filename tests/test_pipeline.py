@@ -180,3 +180,22 @@ def test_backfill_any_split_gives_the_full_daily_table(spark, sf0001):
     first = sorted(map(tuple, P.backfill_late_days(spark, sf0001, batch_files=files[::3]).collect()))
     second = sorted(map(tuple, P.backfill_late_days(spark, sf0001, batch_files=files[-2:]).collect()))
     assert first == second
+
+
+def test_incremental_split_equals_single_run(spark, sf0001):
+    lines = read_table(spark, sf0001, "event_lines")
+    manifest = read_table(spark, sf0001, "json_paths")
+    files = sorted(r.file_path for r in lines.select("file_path").distinct().collect())
+    one = Warehouse.fresh(spark, buckets=4)
+    one.create_all()
+    P.load_new_files(one, lines, manifest, spark.createDataFrame([], "file_path string"))
+    split = Warehouse.fresh(spark, buckets=4)
+    split.create_all()
+    seen = spark.createDataFrame([], "file_path string")
+    for part in (files[::2], files[1::2]):
+        chunk = lines.where(F.col("file_path").isin(part))
+        _, seen = P.load_new_files(split, chunk, manifest, seen)
+        seen = seen.checkpoint(eager=True)
+    a, b = one.table("staging_events"), split.table("staging_events")
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    assert one.count("quarantine") == split.count("quarantine")
