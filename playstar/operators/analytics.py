@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from playstar.functions.text import city_of, platform_of, state_of
 from playstar.functions.time import event_date, iso_week_year, weekday_sunday_zero
+from playstar.session import ensure_checkpoint_dir
 
 def _is_play():
     return F.col("page") == "Play"
@@ -24,13 +25,20 @@ def plays(events: DataFrame) -> DataFrame:
     return events.where(_is_play())
 
 
-def dense_top_k(grouped: DataFrame, value: str, k: int, within: Sequence[str] = ()) -> DataFrame:
+def dense_top_k(grouped: DataFrame, value: str, k: int, within: Sequence[str] = (),
+                stored: bool = False) -> DataFrame:
     """Rows of ``grouped`` whose dense rank by ``value`` (descending) is at most ``k``.
 
     Ranks are computed over the distinct values per ``within`` group (at most
-    one row per distinct count), then joined back; ties share a rank.
+    one row per distinct count), then joined back; ties share a rank.  The
+    grouped rows feed both sides, so they are checkpointed first (one row per
+    group) instead of being aggregated twice from the events; pass
+    ``stored=True`` when they already come from storage.
     """
     within = list(within)
+    if not stored:
+        ensure_checkpoint_dir(grouped.sparkSession)
+        grouped = grouped.checkpoint(eager=True)
     values = grouped.select(*within, value).distinct()
     w = Window.partitionBy(*within).orderBy(F.col(value).desc()) if within else \
         Window.orderBy(F.col(value).desc())
@@ -41,10 +49,12 @@ def dense_top_k(grouped: DataFrame, value: str, k: int, within: Sequence[str] =
 
 def top_artists(events: DataFrame, k: int = 10) -> DataFrame:
     p = plays(events).where(F.col("artist").isNotNull())
-    total = p.count()
     per_artist = p.groupBy("artist").agg(F.count(F.lit(1)).alias("plays"),
                                          F.countDistinct("userId").alias("listeners"))
-    top = dense_top_k(per_artist, "plays", k)
+    ensure_checkpoint_dir(events.sparkSession)
+    per_artist = per_artist.checkpoint(eager=True)
+    total = per_artist.agg(F.sum("plays")).first()[0]
+    top = dense_top_k(per_artist, "plays", k, stored=True)
     return top.select(F.col("rank").cast("int"), "artist", "plays", "listeners",
                       (F.col("plays") / F.lit(float(total) if total else None)).alias("share"))
 
