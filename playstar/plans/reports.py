@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playstar.operators import analytics, matching, quality, sessions, star, users
-from playstar.session import read_table
+from playstar.session import ensure_checkpoint_dir, read_table
 
 
 def _events(spark, tables_dir) -> DataFrame:
@@ -210,7 +210,10 @@ def duplicate_key_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def orphan_songplays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Songplays whose user, song, artist or time has no dimension row."""
     events, songs = _events(spark, tables_dir), _songs(spark, tables_dir)
-    fact = star.songplay_pairs(events, songs)
+    # the four checks read only the fact's keys: build the pairs once and keep those
+    ensure_checkpoint_dir(spark)
+    fact = (star.songplay_pairs(events, songs)
+            .select("user_id", "song_id", "artist_id", "start_time").checkpoint(eager=True))
     return (quality.orphans("users", fact, "user_id", star.dim_users(events), "user_id")
             .unionByName(quality.orphans("songs", fact, "song_id",
                                          star.dim_songs(songs, guard=False), "song_id"))
