@@ -99,18 +99,26 @@ def plays_by_state(events: DataFrame) -> DataFrame:
 
 
 def daily_active_users(events: DataFrame) -> DataFrame:
-    e = events.select(event_date("ts").alias("event_date"), "userId", "page")
-    per_day = e.groupBy("event_date").agg(
-        F.countDistinct("userId").alias("active_users"),
-        F.countDistinct(F.when(_is_play(), F.col("userId"))).alias("playing_users"),
-        F.count(F.when(_is_play(), True)).alias("plays"),
+    """Per day: active users, playing users, plays and users first seen that day.
+
+    One pass over the events builds a (user, day) table (NULL user kept as
+    its own group for the play count); the per-day figures and each user's
+    first day both come from that much smaller table, stored once.
+    """
+    ensure_checkpoint_dir(events.sparkSession)
+    user_day = (events.groupBy("userId", event_date("ts").alias("event_date"))
+                .agg(F.count(F.when(_is_play(), True)).alias("plays"))
+                .checkpoint(eager=True))
+    per_day = user_day.groupBy("event_date").agg(
+        F.count("userId").alias("active_users"),
+        F.count(F.when(F.col("plays") > 0, F.col("userId"))).alias("playing_users"),
+        F.sum("plays").alias("plays"),
     )
-    first_seen = (events.where(F.col("userId").isNotNull()).groupBy("userId")
-                  .agg(F.min("ts").alias("first_ts"))
-                  .groupBy(event_date("first_ts").alias("event_date"))
-                  .agg(F.count(F.lit(1)).alias("first_seen_users")))
+    first_seen = (user_day.where(F.col("userId").isNotNull()).groupBy("userId")
+                  .agg(F.min("event_date").alias("event_date"))
+                  .groupBy("event_date").agg(F.count(F.lit(1)).alias("first_seen_users")))
     return per_day.join(first_seen, "event_date", "left").select(
-        "event_date", "active_users", "playing_users", "plays",
+        "event_date", "active_users", "playing_users", F.col("plays").cast("bigint"),
         F.coalesce("first_seen_users", F.lit(0)).alias("first_seen_users"))
 
 

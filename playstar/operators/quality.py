@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playstar.functions.text import normalize_name
+from playstar.session import ensure_checkpoint_dir
 from playstar.schemas import STAGING_EVENTS, STAGING_SONGS
 
 
@@ -47,7 +48,13 @@ def key_audit(table_name: str, df: DataFrame, key: str) -> DataFrame:
 
 
 def duplicate_keys(table_name: str, df: DataFrame, key: str) -> DataFrame:
-    """Keys occurring in two or more rows, with the row count and distinct full rows."""
+    """Keys occurring in two or more rows, with the row count and distinct full rows.
+
+    The table is read twice (rows per key, distinct rows per key), so it is
+    stored once first.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    df = df.checkpoint(eager=True)
     variants = df.distinct().groupBy(key).agg(F.count(F.lit(1)).alias("variants"))
     rows = df.groupBy(key).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") >= 2)
     return rows.join(variants, rows[key].eqNullSafe(variants[key])).select(
