@@ -134,7 +134,7 @@ def build_star(wh: Warehouse, events: DataFrame, songs: DataFrame, on_error: str
         def action(spec=spec):
             if spec is SONGPLAYS:
                 wh.create(SONGPLAYS)
-                start = next_identity(wh.table(SONGPLAYS.name), SONGPLAYS.identity)
+                start = wh.next_identity(SONGPLAYS)
                 rows = star.fact_songplays(events, songs, start=start)
             else:
                 rows = star.STAR_BUILDERS[spec.name](events, songs)

@@ -117,7 +117,7 @@ def append_songplays(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = Warehouse.fresh(spark)
     wh.create(SONGPLAYS)
     wh.append(SONGPLAYS, read_table(spark, tables_dir, "songplay_hist"))
-    start = etl.next_identity(wh.table(SONGPLAYS.name), "songplay_id")
+    start = wh.next_identity(SONGPLAYS)
     wh.append(SONGPLAYS, star.fact_songplays(events, songs, start=start))
     return wh.table(SONGPLAYS.name)
 
