@@ -42,14 +42,18 @@ def approx_session_seconds_percentiles(events: DataFrame, percentiles=PERCENTILE
 
 def approx_heavy_artists(events: DataFrame, share: float = 0.01, support: float = 0.005
                          ) -> DataFrame:
-    """Artists with at least ``share`` of plays; candidates come from a frequent-items summary."""
+    """Artists with at least ``share`` of plays; candidates come from a frequent-items summary.
+
+    A second pass counts the candidates and, in the same aggregate, all other
+    plays together (grouped under NULL), so the result has at most
+    ``1 / support + 1`` rows before the share filter.
+    """
+    spark = events.sparkSession
     plays = events.where((F.col("page") == "Play") & F.col("artist").isNotNull()).select("artist")
-    total = plays.count()
     candidates = plays.stat.freqItems(["artist"], support).first()[0] or []
-    if not total or not candidates:
-        return events.sparkSession.createDataFrame([], "artist string, est_plays double, share double")
-    cand = events.sparkSession.createDataFrame([(a,) for a in candidates], "artist string")
-    counts = plays.join(F.broadcast(cand), "artist").groupBy("artist").agg(
-        F.count(F.lit(1)).cast("double").alias("est_plays"))
-    return counts.select("artist", "est_plays", (F.col("est_plays") / F.lit(float(total))).alias("share")
-                         ).where(F.col("share") >= share)
+    bucket = F.when(F.col("artist").isin(list(candidates)), F.col("artist"))
+    counts = plays.groupBy(bucket.alias("artist")).agg(F.count(F.lit(1)).alias("n")).collect()
+    total = sum(r.n for r in counts)
+    rows = [(r.artist, float(r.n), r.n / total) for r in counts
+            if r.artist is not None and total and r.n / total >= share]
+    return spark.createDataFrame(rows, "artist string, est_plays double, share double")
