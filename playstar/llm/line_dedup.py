@@ -7,19 +7,21 @@ Candidates are verified by the exact similarity of all their shingles, the
 verified links are joined by distributed union-find, and of every component one
 line stays: the first by document id and place.
 
-The signature is made from the shingles that begin a word, and in scripts that
-don't separate words from all.  A changed character touches as large a part of
+The signature is made from the shingles that begin a word, within it and the next
+one; in scripts that don't separate words every character begins one.  A changed character touches as large a part of
 these as of all shingles, so they find the same pairs at a sixth of the work.
 
-Within a bucket the lines are compared with a few representatives, not with each
-other.  Lines like a representative are settled; the others are compared again,
-with twice as many representatives each round, until none is left.  So a very
-large group of variants costs one comparison each.  All steps are DataFrame
-operations.
+The lines of a small bucket are compared with each other, those of a larger one
+with its first line.  Lines like that one are settled, so a very large group of
+variants costs one comparison each.  The others, such as lines that quote the
+same passage, are dealt to finer buckets by another band, and so on.  All steps
+are DataFrame operations.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,8 +30,9 @@ from playstar.llm.store import stored
 
 SHINGLE, SIMILARITY = 9, 0.8
 BANDS, BAND_VALUES = 8, 4
+#: Lines in a bucket that are compared with each other.
+SMALL_BUCKET = 8
 
-_WORD_SHINGLES = rf"(?:(?<!\S)|(?<=[฀-￿]))(?=(\S.{{0,{SHINGLE - 1}}}))"
 _ALL_SHINGLES = rf"(?=(.{{{SHINGLE}}}))"
 
 
@@ -55,9 +58,14 @@ def _lines(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 def _signatures(lines: DataFrame) -> DataFrame:
     """``line_id, place`` (its first)``, last, bands`` for every different line that is not blank."""
-    shingles = lines.where("line != ''").select(
-        "line_id", "place", F.explode(F.regexp_extract_all("line", F.lit(_WORD_SHINGLES), 1)).alias("shingle"))
-    hashed = shingles.select("line_id", "place", F.hash("shingle").alias("hash"))
+    # characters of scripts without spaces take three bytes each and count as words
+    spaced = F.when(F.octet_length("line") > 2 * F.length("line"),
+                    F.regexp_replace("line", r"([฀-￿])", "$1 ")).otherwise(F.col("line"))
+    words = lines.where("line != ''").select("line_id", "place", F.split(spaced, " ").alias("words"))
+    words = words.select("line_id", "place", F.posexplode(F.arrays_zip(
+        F.col("words").alias("word"), F.slice("words", 2, F.size("words")).alias("next"))).alias("number", "at"))
+    hashed = words.select("line_id", F.when(F.col("number") == 0, F.col("place")).alias("place"), F.hash(F.substring(
+        F.concat("at.word", F.lit(" "), F.coalesce("at.next", F.lit(""))), 1, SHINGLE)).alias("hash"))
     least = hashed.groupBy("line_id").agg(
         F.min("place").alias("place"), F.max("place").alias("last"),
         *(F.min(F.col("hash").bitwiseXOR(_permutation(i))).alias(f"least_{i}")
@@ -73,46 +81,49 @@ def _shingle_set(line: Column) -> Column:
     return F.array_distinct(F.transform(shingles, lambda x: F.hash(x)))
 
 
-def _verified_links(buckets: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """Links ``a, b`` among the lines ``line_id`` that share a ``band``."""
-    links, representatives = None, 1
-    while True:
-        sizes = buckets.groupBy("band").agg(F.count("line_id").alias("size"), F.min("line_id").alias("least"))
-        sizes = sizes.where("size > 1").withColumnRenamed("band", "of")
-        shared = stored(buckets.join(sizes, F.col("band") == F.col("of")).drop("of"), "buckets")
+def _alike(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """The pairs ``a, b`` of line ids whose lines are alike."""
+    pairs = (pairs.select("a", "b").distinct()
+             .join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
+             .select("a", "b", _shingle_set(F.col("line_a")).alias("x"), _shingle_set(F.col("line_b")).alias("y"))
+             .select("a", "b", F.size("x").alias("n"), F.size("y").alias("m"),
+                     F.size(F.array_intersect("x", "y")).alias("common")))
+    return stored(pairs.where(F.col("common") >= similarity * (F.col("n") + F.col("m") - F.col("common")))
+                  .select("a", "b"), "alike")
+
+
+def _shared(buckets: DataFrame) -> DataFrame:
+    """The rows of buckets with several lines, with the bucket's ``size`` and ``first`` line."""
+    sizes = buckets.groupBy("bucket").agg(F.count("line_id").alias("size"), F.min("line_id").alias("first"))
+    return stored(buckets.join(sizes.where("size > 1"), "bucket"), "buckets")
+
+
+def _verified_links(shared: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Links ``a, b`` among lines that share a bucket, given as by :func:`_shared`."""
+    links = []
+    for depth in range(1, BANDS + 1):
+        small = shared.where(F.col("size") <= SMALL_BUCKET)
+        large = shared.where((F.col("size") > SMALL_BUCKET) & (F.col("line_id") != F.col("first")))
+        within = small.select("bucket", F.col("line_id").alias("a")).join(
+            small.select("bucket", F.col("line_id").alias("b")), "bucket").where("a < b")
+        links.append(_alike(within.select("a", "b").union(large.select("first", "line_id")), texts, similarity))
+        settled = links[-1].toDF("first", "line_id")
+        finer = F.xxhash64("bucket", F.get("bands", (F.col("band") + depth) % BANDS))
+        left = large.join(settled, ["first", "line_id"], "left_anti")
+        shared = _shared(left.select(finer.alias("bucket"), "band", "bands", "line_id"))
         if not shared.take(1):
             break
-        draw = F.pmod(F.xxhash64(F.lit(representatives), "line_id"), F.col("size"))
-        chosen = shared.where((F.col("line_id") == F.col("least")) | (draw < representatives - 1)).select(
-            F.col("band").alias("of"), F.col("line_id").alias("a"))
-        met = shared.join(chosen, F.col("band") == F.col("of")).where("line_id != a")
-        pairs = met.select("a", F.col("line_id").alias("b")).distinct()
-        pairs = (pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
-                 .select("a", "b", _shingle_set(F.col("line_a")).alias("x"), _shingle_set(F.col("line_b")).alias("y"))
-                 .select("a", "b", F.size("x").alias("n"), F.size("y").alias("m"),
-                         F.size(F.array_intersect("x", "y")).alias("common")))
-        alike = stored(pairs.where(F.col("common") >= similarity * (F.col("n") + F.col("m") - F.col("common")))
-                       .select("a", "b"), "alike")
-        links = alike if links is None else links.union(alike)
-        done = chosen.select("of", F.col("a").alias("line")).union(
-            met.join(alike.toDF("x", "y"), (F.col("a") == F.col("x")) & (F.col("line_id") == F.col("y")))
-            .select("of", "line_id")).distinct()
-        buckets = shared.select("band", "line_id").join(
-            done, (F.col("band") == F.col("of")) & (F.col("line_id") == F.col("line")), "left_anti")
-        representatives *= 2
-    return links if links is not None else texts.limit(0).select(F.col("line_id").alias("a"), F.col("line_id").alias("b"))
+    return reduce(DataFrame.union, links)
 
 
 def _keepers(lines: DataFrame, similarity: float) -> DataFrame:
     """``line_id, keeper`` for lines with a repeat or a like line: the place of the one that stays."""
     signatures = stored(_signatures(lines), "signatures")
-    bands = signatures.select("line_id", F.explode("bands").alias("band"))
-    shared = bands.groupBy("band").agg(F.count("line_id").alias("size")).where("size > 1")
-    buckets = stored(bands.join(shared.select("band"), "band").select("band", "line_id"), "buckets")
-    wanted = signatures.join(buckets.select("line_id").distinct(), "line_id").select(F.col("place").alias("at"))
+    shared = _shared(signatures.select("line_id", "bands", F.posexplode("bands").alias("band", "bucket")))
+    wanted = signatures.join(shared.select("line_id").distinct(), "line_id").select(F.col("place").alias("at"))
     texts = stored(lines.join(wanted, F.col("place") == F.col("at")).select("line_id", "line")
                    .dropDuplicates(["line_id"]), "candidate-lines")
-    groups = connected_components(_verified_links(buckets, texts, similarity))
+    groups = connected_components(_verified_links(shared, texts, similarity))
     grouped = groups.join(signatures, F.col("node") == F.col("line_id")).select("component", "line_id", "place")
     first = grouped.groupBy("component").agg(F.min("place").alias("keeper"))
     alike = grouped.join(first, "component").select("line_id", "keeper")
