@@ -37,7 +37,6 @@ def bracket_path(key: str) -> str:
     return f"$['{key}']"
 
 
-CORRUPT = "__corrupt_record"
 PARSED = "__record"
 
 
@@ -45,18 +44,19 @@ def parse_fields(text: Column | str, keys: list[str]) -> Column:
     """Parse JSON text once into a struct with one text field per key (matched exactly).
 
     String values come unescaped, other values as JSON text; a missing key or
-    JSON null gives NULL.  Text that is not valid JSON, or not an object,
-    lands in the ``CORRUPT`` field instead.
+    JSON null gives NULL.  The struct is NULL unless the text is exactly one
+    valid JSON object: read as the items of an array, a second object or
+    trailing text can't go unnoticed.
     """
-    fields = ", ".join("`" + k.replace("`", "``") + "` string" for k in dict.fromkeys(keys))
-    schema = f"{fields}, `{CORRUPT}` string" if fields else f"`{CORRUPT}` string"
-    return F.from_json(_col(text), schema, {"mode": "PERMISSIVE",
-                                            "columnNameOfCorruptRecord": CORRUPT})
+    fields = ", ".join("`" + k.replace("`", "``") + "`: string" for k in dict.fromkeys(keys))
+    items = F.from_json(F.concat(F.lit("["), _col(text), F.lit("]")), f"array<struct<{fields}>>",
+                        {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    return F.when(F.size(items) == 1, F.get(items, F.lit(0)))
 
 
 def is_json_object(text: Column | str, parsed: Column) -> Column:
     """True when the text is one valid JSON object."""
-    return parsed.isNotNull() & parsed[CORRUPT].isNull() & _col(text).rlike(r"^\s*\{")
+    return parsed.isNotNull() & _col(text).rlike(r"^\s*\{")
 
 
 def is_blank(text: Column | str) -> Column:
@@ -76,10 +76,11 @@ def number_as_written(text: Column | str, key: str) -> Column:
 
 def _integral(trimmed: Column, data_type: T.DataType) -> Column:
     """Integer text, or numeric text with no fractional part, as ``data_type``; else NULL."""
-    direct = trimmed.try_cast(data_type)
-    as_decimal = trimmed.try_cast("decimal(38,9)")
-    exact = F.when(as_decimal == F.floor(as_decimal), as_decimal.try_cast(data_type))
-    return F.coalesce(direct, exact)
+    plain = F.when(trimmed.rlike(r"^[+-]?\d+(\.0*)?$"),
+                   F.regexp_replace(trimmed, r"\..*", "").try_cast(data_type))
+    # with an exponent of at least 0, 18 decimal places hold all digits of the fraction
+    scaled = F.when(trimmed.rlike(r"^[+-]?\d(\.\d{1,18})?[eE]\+?\d{1,2}$"), trimmed.try_cast("decimal(38,18)"))
+    return F.coalesce(plain, F.when(scaled == F.floor(scaled), scaled.try_cast(data_type)))
 
 
 def convert_text(raw: Column, data_type: T.DataType) -> tuple[Column, Column]:
@@ -97,11 +98,12 @@ def convert_text(raw: Column, data_type: T.DataType) -> tuple[Column, Column]:
     if isinstance(data_type, T.TimestampNTZType):
         millis = _integral(trimmed, T.LongType())
         value = epoch_millis_to_timestamp(millis)
-        return value, trimmed.isNull() | millis.isNotNull()
+        return value, trimmed.isNull() | value.isNotNull()
     if isinstance(data_type, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
         value = _integral(trimmed, data_type)
     else:
-        value = trimmed.try_cast(data_type)
+        number = trimmed.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$")
+        value = F.when(number, trimmed.try_cast(data_type))
     return value, trimmed.isNull() | value.isNotNull()
 
 

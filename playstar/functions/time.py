@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 _EPOCH_NTZ = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
+# Epoch milliseconds of the first and last instants of the years 1 to 9999.
+FIRST_MILLIS, LAST_MILLIS = -62135596800000, 253402300799999
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -21,9 +25,11 @@ def epoch_millis_to_timestamp(millis: Column | str) -> Column:
     """Epoch milliseconds (a bigint) to a zone-less timestamp, keeping milliseconds.
 
     Adding the interval to the NTZ epoch avoids the session-zone shift that
-    ``timestamp_millis(...).cast('timestamp_ntz')`` would apply.
+    ``timestamp_millis(...).cast('timestamp_ntz')`` would apply.  Values outside
+    the years 1 to 9999 give NULL.
     """
-    return F.timestamp_add("MILLISECOND", _col(millis), F.expr(_EPOCH_NTZ))
+    in_range = _col(millis).between(FIRST_MILLIS, LAST_MILLIS)
+    return F.timestamp_add("MILLISECOND", F.when(in_range, _col(millis)), F.expr(_EPOCH_NTZ))
 
 
 def timestamp_to_epoch_millis(ts: Column | str) -> Column:

@@ -34,20 +34,24 @@ ACCENTED = "".join(FOLDS.values())
 PLAIN = "".join(plain * len(marked) for plain, marked in FOLDS.items())
 
 
+# Shorter names must match exactly: one letter makes them another artist's.
+SHORT_NAME = 5
+
+
 def name_key(name: Column | str) -> Column:
     c = F.col(name) if isinstance(name, str) else name
     folded = F.translate(F.lower(c), ACCENTED, PLAIN)
-    words = F.split(F.trim(F.regexp_replace(folded, r"[^a-z0-9]+", " ")), " ")
+    words = F.split(F.trim(F.regexp_replace(folded, r"[^\p{L}\p{N}]+", " ")), " ")
     return F.array_join(F.array_sort(F.filter(words, lambda w: w != "")), " ")
 
 
 def deletion_variants(key: Column) -> Column:
-    """The key itself and every string made by deleting one of its characters."""
+    """The key itself and, if it is long enough for a typo, each string with one character less."""
     n = F.length(key)
     dels = F.transform(F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
                        lambda i: F.concat(F.substring(key, 1, i - 1), F.expr("''"),
                                           F.substring(key, i + 1, 1_000_000)))
-    return F.array_distinct(F.concat(F.array(key), dels))
+    return F.when(n < SHORT_NAME, F.array(key)).otherwise(F.array_distinct(F.concat(F.array(key), dels)))
 
 
 def fuzzy_artist_match(events: DataFrame, songs: DataFrame, max_distance: int = 1) -> DataFrame:
@@ -63,7 +67,7 @@ def fuzzy_artist_match(events: DataFrame, songs: DataFrame, max_distance: int =
     lv = logged.select("artist", "key", F.explode(deletion_variants(F.col("key"))).alias("v"))
     cv = catalog.select("artist_id", "artist_name", "ckey",
                         F.explode(deletion_variants(F.col("ckey"))).alias("cv"))
-    cands = lv.join(cv, lv.v == cv.cv).select("artist", "key", "artist_id", "artist_name", "ckey").distinct()
+    cands = lv.where("key != ''").join(cv.where("ckey != ''"), lv.v == cv.cv).select("artist", "key", "artist_id", "artist_name", "ckey").distinct()
     scored = cands.select("*", F.levenshtein("key", "ckey").alias("distance")).where(
         F.col("distance") <= max_distance)
     w = Window.partitionBy("artist").orderBy("distance", "artist_name", "artist_id")

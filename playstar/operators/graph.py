@@ -28,8 +28,7 @@ def transitions(events: DataFrame, chunk_items: int = CHUNK_ITEMS) -> DataFrame:
     chunk adds one edge from its last play to the next chunk's first, so a
     very long session is never ordered in a single task.
     """
-    plays = (events.where((F.col("page") == "Play") & F.col("userId").isNotNull()
-                          & F.col("artist").isNotNull())
+    plays = (events.where((F.col("page") == "Play") & F.col("userId").isNotNull())
              .select(*STAGING_EVENTS.columns).distinct()
              .select("userId", "sessionId", "itemInSession", "ts", "artist",
                      F.floor(F.col("itemInSession") / chunk_items).alias("chunk")))
@@ -43,7 +42,8 @@ def transitions(events: DataFrame, chunk_items: int = CHUNK_ITEMS) -> DataFrame:
     across = ends.select(F.col("last.artist").alias("src"),
                          F.lead("first.artist").over(w2).alias("dst"))
     steps = inner.unionByName(across)
-    return steps.where(F.col("dst").isNotNull()).groupBy("src", "dst").agg(
+    # a play without an artist still separates the plays around it
+    return steps.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).groupBy("src", "dst").agg(
         F.count(F.lit(1)).alias("weight"))
 
 
@@ -93,10 +93,12 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
         dangling = stats["dangling"] or 0.0
         if stats["delta"] < tol:
             break
+    else:
+        raise RuntimeError(f"PageRank did not converge in {max_iter} iterations")
     return ranks.select(F.col("node"), F.col("rank").alias("pagerank"), "out_weight")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 1000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node name in its component (min-label propagation)."""
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)
@@ -104,7 +106,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100
                                                                F.col("src").alias("dst")))
     both = both.distinct().checkpoint(eager=True)
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint(eager=True)
-    for _ in range(max_iter):
+    while True:
         proposals = both.join(labels, both.src == labels.node).groupBy("dst").agg(
             F.min("label").alias("proposal"))
         new = labels.join(proposals, labels.node == proposals.dst, "left").select(

@@ -27,8 +27,6 @@ from playstar.operators.star import conform, null_guard
 from playstar.schemas import ALL_TABLES, SPECS, TableSpec
 from playstar.session import scratch_dir
 
-# Table property naming the incarnation of a table; a dropped and recreated table gets a new one.
-GENERATION = "playstar.generation"
 STEP_LOG_DDL = "step string, table_name string, rows_appended bigint, status string, message string"
 
 
@@ -64,9 +62,8 @@ class Warehouse:
             if spec.sort_by:
                 layout += f" SORTED BY ({', '.join(spec.sort_by)})"
             layout += f" INTO {self.buckets} BUCKETS"
-        generation = f" TBLPROPERTIES ('{GENERATION}' = '{uuid.uuid4().hex}')"
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(spec.name)} ({cols}) USING parquet"
-                       + layout + generation)
+                       + layout)
 
     def drop(self, spec: TableSpec) -> None:
         """``DROP TABLE IF EXISTS`` for a table of this warehouse."""
@@ -124,15 +121,9 @@ class Warehouse:
         """
         self.create(spec)
         written = Observation(f"append_{spec.name}_{uuid.uuid4().hex[:8]}")
-        metrics = [F.count(F.lit(1)).alias("rows")]
-        if spec.identity:
-            metrics.append(F.max(spec.identity).alias("max_id"))
-        placed = self.placed(spec, rows).observe(written, *metrics)
+        placed = self.placed(spec, rows).observe(written, F.count(F.lit(1)).alias("rows"))
         placed.write.insertInto(self.name(spec.name))
-        seen = written.get
-        if spec.identity and seen.get("max_id") is not None:
-            self._record_high_water(spec, int(seen["max_id"]))
-        return int(seen["rows"])
+        return int(written.get["rows"])
 
     def overwrite(self, spec: TableSpec, rows: DataFrame) -> int:
         """Replace a table's rows with ``rows`` (used for derived, re-computable tables)."""
@@ -141,36 +132,13 @@ class Warehouse:
         return self.count(spec.name)
 
     # -- identity ----------------------------------------------------------------
-    def _generation(self, spec: TableSpec) -> str | None:
-        rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.name(spec.name)} ('{GENERATION}')").collect()
-        value = rows[0]["value"] if rows else None
-        return value if value and " " not in value else None
-
-    def _high_water_path(self, spec: TableSpec) -> str | None:
-        generation = self._generation(spec)
-        return f"{self.root}/_identity/{spec.name}/{generation}" if generation else None
-
-    def _record_high_water(self, spec: TableSpec, max_id: int) -> None:
-        path = self._high_water_path(spec)
-        if path:
-            (self.spark.createDataFrame([(max_id,)], "max_id bigint")
-             .coalesce(1).write.mode("append").json(path))
-
     def next_identity(self, spec: TableSpec) -> int:
         """The first unused id of ``spec``'s identity column (one writer at a time).
 
-        Every committed append records the largest id it wrote, so this reads
-        a few small records instead of scanning the table; a table filled
-        some other way is scanned once.
+        Read from the stored rows, so an append whose writer stopped right after
+        it counts as well; only the id column is scanned.
         """
-        path = self._high_water_path(spec)
-        try:
-            top = (self.spark.read.schema("max_id bigint").json(path).agg(F.max("max_id")).first()[0]
-                   if path else None)
-        except Exception:
-            top = None
-        if top is None:
-            top = self.table(spec.name).agg(F.max(spec.identity)).first()[0]
+        top = self.table(spec.name).agg(F.max(spec.identity)).first()[0]
         return 0 if top is None else int(top) + 1
 
     # -- step log --------------------------------------------------------------

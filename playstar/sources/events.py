@@ -69,7 +69,8 @@ def manifest_field_texts(lines: DataFrame, keys: list[str], paths: list[str]) ->
     entries = []
     for i, (key, path) in enumerate(zip(keys, paths), start=1):
         text = J.field_text(parsed, key)
-        raw = F.coalesce(J.number_as_written("line", key), text)
+        written = J.number_as_written("line", key)  # of this key at any depth
+        raw = F.when(written.try_cast("double") == text.try_cast("double"), written).otherwise(text)
         entries.append(F.struct(F.lit(i).alias("position"), F.lit(path).alias("path"),
                                 raw.alias("raw_value")))
     return (rows.where(J.is_json_object("line", parsed))

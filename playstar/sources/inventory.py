@@ -13,7 +13,7 @@ _MS_PER_DAY = 86_400_000
 
 def file_date(path_col: str = "file_path"):
     """The YYYY-MM-DD date written in a file name."""
-    return F.to_date(F.regexp_extract(F.col(path_col), _FILE_DATE, 1), "yyyy-MM-dd")
+    return F.try_to_date(F.regexp_extract(F.col(path_col), _FILE_DATE, 1), "yyyy-MM-dd")
 
 
 def scan_event_files(lines: DataFrame) -> DataFrame:

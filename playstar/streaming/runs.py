@@ -13,7 +13,11 @@ from playstar.streaming import jobs
 
 
 def listen_log_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return jobs.read_event_stream(spark, tables_dir, file_glob="listen_log.parquet")
+    """The table as a stream, whether it is stored as one file or as a folder of part files."""
+    name = "listen_log.parquet"
+    if read_table(spark, tables_dir, "listen_log").inputFiles()[0].endswith(f"/{name}"):
+        return jobs.read_event_stream(spark, tables_dir, file_glob=name)
+    return jobs.read_event_stream(spark, f"{tables_dir.rstrip('/')}/{name}")
 
 
 def _work(spark: SparkSession, name: str) -> str:
