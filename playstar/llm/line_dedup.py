@@ -43,36 +43,42 @@ def _permutation(number: int) -> Column:
 
 
 def _lines(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Every line: ``doc, line_no, place`` (orders all lines)``, line_id, line``."""
-    ordered = F.coalesce(F.col(id_col).cast("long"), F.lit((1 << 63) - 1)).cast("decimal(19,0)")
-    rows = documents.select(F.xxhash64(id_col, text_col).alias("doc"), ordered.alias("ordered"),
-                            F.posexplode(F.split(text_col, "\n")).alias("line_no", "line"))
-    rows = rows.withColumn("line", F.trim(F.regexp_replace("line", r"\r$", "")))
-    return rows.select(
-        "doc", "line_no",
-        (F.col("ordered") * F.lit(1 << 32).cast("decimal(10,0)") + F.col("line_no")).alias("place"),
-        # a blank line has an id of its own, so it is like no other
-        F.when(F.col("line") == "", F.xxhash64("doc", "line_no")).otherwise(F.xxhash64("line")).alias("line_id"),
-        "line")
+    """Every line: ``doc, line_no, start, line_id, line``; ``start`` orders the documents."""
+    ordered = F.coalesce(F.col(id_col).cast("long"), F.lit((1 << 63) - 1))
+    # what concerns the whole text comes first, so that no line carries or hashes it again
+    texts = documents.select(F.xxhash64(id_col, text_col).alias("doc"), ordered.alias("start"),
+                             F.split(text_col, "\n").alias("lines"))
+    rows = texts.select("doc", "start", F.posexplode("lines").alias("line_no", "line"))
+    whole = F.when(F.endswith("line", F.lit("\r")), F.regexp_replace("line", r"\r$", "")).otherwise(F.col("line"))
+    # a blank line has an id of its own, so it is like no other
+    line_id = F.when(F.col("line") == "", F.xxhash64("doc", "line_no")).otherwise(F.xxhash64("line"))
+    return rows.withColumn("line", F.trim(whole)).select("doc", "line_no", "start", line_id.alias("line_id"), "line")
 
 
 def _signatures(lines: DataFrame) -> DataFrame:
-    """``line_id, place`` (its first)``, last, bands`` for every different line that is not blank."""
+    """``line_id, at, last, bands`` for every different line that is not blank.
+
+    ``at`` and ``last`` are hashes of two of its places, equal if it has only one.
+    """
     # characters of scripts without spaces take three bytes each and count as words
     spaced = F.when(F.octet_length("line") > 2 * F.length("line"),
                     F.regexp_replace("line", r"([฀-￿])", "$1 ")).otherwise(F.col("line"))
-    words = lines.where("line != ''").select("line_id", "place", F.split(spaced, " ").alias("words"))
-    words = words.select("line_id", "place", F.posexplode(F.arrays_zip(
-        F.col("words").alias("word"), F.slice("words", 2, F.size("words")).alias("next"))).alias("number", "at"))
-    hashed = words.select("line_id", F.when(F.col("number") == 0, F.col("place")).alias("place"), F.hash(F.substring(
-        F.concat("at.word", F.lit(" "), F.coalesce("at.next", F.lit(""))), 1, SHINGLE)).alias("hash"))
+    words = lines.where("line != ''").select("line_id", _place().alias("at"), F.split(spaced, " ").alias("words"))
+    words = words.select("line_id", "at", F.explode(F.arrays_zip(
+        F.col("words").alias("word"), F.slice("words", 2, F.size("words")).alias("next"))).alias("pair"))
+    hashed = words.select("line_id", "at", F.hash(F.substring(
+        F.concat("pair.word", F.lit(" "), F.coalesce("pair.next", F.lit(""))), 1, SHINGLE)).alias("hash"))
     least = hashed.groupBy("line_id").agg(
-        F.min("place").alias("place"), F.max("place").alias("last"),
+        F.min("at").alias("at"), F.max("at").alias("last"),
         *(F.min(F.col("hash").bitwiseXOR(_permutation(i))).alias(f"least_{i}")
           for i in range(BANDS * BAND_VALUES)))
     bands = F.array(*(F.xxhash64(F.lit(b), *(f"least_{b + BANDS * v}" for v in range(BAND_VALUES)))
                       for b in range(BANDS)))
-    return least.select("line_id", "place", "last", bands.alias("bands"))
+    return least.select("line_id", "at", "last", bands.alias("bands"))
+
+
+def _place() -> Column:
+    return F.xxhash64("doc", "line_no")
 
 
 def _shingle_set(line: Column) -> Column:
@@ -81,15 +87,15 @@ def _shingle_set(line: Column) -> Column:
     return F.array_distinct(F.transform(shingles, lambda x: F.hash(x)))
 
 
-def _alike(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+def _alike(pairs: DataFrame, candidates: DataFrame, similarity: float) -> DataFrame:
     """The pairs ``a, b`` of line ids whose lines are alike."""
-    pairs = (pairs.select("a", "b").distinct()
-             .join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
-             .select("a", "b", _shingle_set(F.col("line_a")).alias("x"), _shingle_set(F.col("line_b")).alias("y"))
-             .select("a", "b", F.size("x").alias("n"), F.size("y").alias("m"),
-                     F.size(F.array_intersect("x", "y")).alias("common")))
-    return stored(pairs.where(F.col("common") >= similarity * (F.col("n") + F.col("m") - F.col("common")))
-                  .select("a", "b"), "alike")
+    sets = candidates.select("line_id", "shingles")
+    pairs = pairs.toDF("a", "b").distinct().join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
+    n, m = F.size("x"), F.size("y")
+    # sets of too unlike sizes need no comparison; the form below counts the common shingles once
+    alike = F.size(F.array_intersect("x", "y")) * (1 + similarity) >= similarity * (n + m) - 1e-9
+    pairs = pairs.where(F.least(n, m) >= similarity * F.greatest(n, m) - 1e-9).where(alike)
+    return stored(pairs.select("a", "b"), "alike")
 
 
 def _shared(buckets: DataFrame) -> DataFrame:
@@ -98,7 +104,7 @@ def _shared(buckets: DataFrame) -> DataFrame:
     return stored(buckets.join(sizes.where("size > 1"), "bucket"), "buckets")
 
 
-def _verified_links(shared: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+def _verified_links(shared: DataFrame, candidates: DataFrame, similarity: float) -> DataFrame:
     """Links ``a, b`` among lines that share a bucket, given as by :func:`_shared`."""
     links = []
     for depth in range(1, BANDS + 1):
@@ -106,29 +112,37 @@ def _verified_links(shared: DataFrame, texts: DataFrame, similarity: float) -> D
         large = shared.where((F.col("size") > SMALL_BUCKET) & (F.col("line_id") != F.col("first")))
         within = small.select("bucket", F.col("line_id").alias("a")).join(
             small.select("bucket", F.col("line_id").alias("b")), "bucket").where("a < b")
-        links.append(_alike(within.select("a", "b").union(large.select("first", "line_id")), texts, similarity))
+        links.append(_alike(within.select("a", "b").union(large.select("first", "line_id")), candidates, similarity))
         settled = links[-1].toDF("first", "line_id")
         finer = F.xxhash64("bucket", F.get("bands", (F.col("band") + depth) % BANDS))
-        left = large.join(settled, ["first", "line_id"], "left_anti")
-        shared = _shared(left.select(finer.alias("bucket"), "band", "bands", "line_id"))
+        left = large.join(settled, ["first", "line_id"], "left_anti").join(
+            candidates.select("line_id", "bands"), "line_id")
+        shared = _shared(left.select(finer.alias("bucket"), "band", "line_id"))
         if not shared.take(1):
             break
     return reduce(DataFrame.union, links)
 
 
-def _keepers(lines: DataFrame, similarity: float) -> DataFrame:
-    """``line_id, keeper`` for lines with a repeat or a like line: the place of the one that stays."""
+def _groups(lines: DataFrame, similarity: float) -> DataFrame:
+    """``line_id, component`` for lines with a repeat or a like line."""
     signatures = stored(_signatures(lines), "signatures")
-    shared = _shared(signatures.select("line_id", "bands", F.posexplode("bands").alias("band", "bucket")))
-    wanted = signatures.join(shared.select("line_id").distinct(), "line_id").select(F.col("place").alias("at"))
-    texts = stored(lines.join(wanted, F.col("place") == F.col("at")).select("line_id", "line")
-                   .dropDuplicates(["line_id"]), "candidate-lines")
-    groups = connected_components(_verified_links(shared, texts, similarity))
-    grouped = groups.join(signatures, F.col("node") == F.col("line_id")).select("component", "line_id", "place")
-    first = grouped.groupBy("component").agg(F.min("place").alias("keeper"))
-    alike = grouped.join(first, "component").select("line_id", "keeper")
-    repeated = signatures.where("last != place").join(alike, "line_id", "left_anti")
-    return stored(alike.union(repeated.select("line_id", "place")), "keepers")
+    shared = _shared(signatures.select("line_id", F.posexplode("bands").alias("band", "bucket")))
+    wanted = signatures.join(shared.select("line_id").distinct(), "line_id").select("at", "bands")
+    candidates = lines.withColumn("at", _place()).join(wanted, "at").dropDuplicates(["line_id"])
+    candidates = stored(candidates.select("line_id", "bands", _shingle_set(F.col("line")).alias("shingles")), "candidates")
+    alike = connected_components(_verified_links(shared, candidates, similarity)).toDF("line_id", "component")
+    repeated = signatures.where("last != at").join(alike, "line_id", "left_anti")
+    return stored(alike.union(repeated.select("line_id", "line_id")), "groups")
+
+
+def _dropped(lines: DataFrame, groups: DataFrame) -> DataFrame:
+    """``__doc, __dropped``: the numbers of the lines that go, of documents that lose any."""
+    place = F.col("start").cast("decimal(19,0)") * F.lit(1 << 32).cast("decimal(10,0)") + F.col("line_no")
+    places = stored(lines.join(groups, "line_id").select("component", "doc", "line_no", place.alias("place")), "places")
+    # stored, so that adaptive execution can split the join where one component holds many lines
+    first = stored(places.groupBy("component").agg(F.min("place").alias("first")), "first-places")
+    return (places.join(first, "component").where("place != first")
+            .groupBy(F.col("doc").alias("__doc")).agg(F.collect_set("line_no").alias("__dropped")))
 
 
 def drop_repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -142,18 +156,16 @@ def drop_repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col:
     keeps its lines; documents without an id come last in the order.
     """
     lines = _lines(documents, id_col, text_col)
-    keepers = _keepers(lines, similarity).toDF("repeated", "keeper")
-    judged = lines.select("doc", "line_no", "place", "line_id").join(
-        keepers, F.col("line_id") == F.col("repeated"), "left")
-    stays = F.coalesce(F.col("keeper") == F.col("place"), F.lit(True)).alias("stays")
-    flags = (judged.groupBy("doc").agg(F.sort_array(F.collect_set(F.struct("line_no", stays))).alias("flags"))
-             .select(F.col("doc").alias("__doc"), F.col("flags.stays").alias("__stays"))
-             .where(F.exists("__stays", lambda s: ~s)))
+    dropped = _dropped(lines, _groups(lines, similarity))
     joined = documents.drop("lines", "dropped_lines").join(
-        flags, F.xxhash64(id_col, text_col) == F.col("__doc"), "left")
-    left = F.filter(F.split(text_col, "\n"), lambda _, i: F.get("__stays", i))
+        dropped, F.xxhash64(id_col, text_col) == F.col("__doc"), "left")
+    split = F.split(text_col, "\n")
+    left = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), "__dropped")
+    # the array of one struct makes the text split once, not once for every line that stays
+    once = F.array(F.struct(split.alias("lines"), left.alias("left")))
+    rest = F.transform(once, lambda doc: F.array_join(F.transform(doc.left, lambda i: F.get(doc.lines, i)), "\n"))
     return joined.withColumns({
-        "lines": F.when(F.col(text_col).isNotNull(), F.size(F.split(text_col, "\n"))).otherwise(0),
-        "dropped_lines": F.coalesce(F.size(F.filter("__stays", lambda s: ~s)), F.lit(0)),
-        text_col: F.when(F.col("__doc").isNull(), F.col(text_col)).otherwise(F.array_join(left, "\n")),
-    }).drop("__doc", "__stays")
+        "lines": F.when(F.col(text_col).isNotNull(), F.size(split)).otherwise(0),
+        "dropped_lines": F.coalesce(F.size("__dropped"), F.lit(0)),
+        text_col: F.when(F.col("__doc").isNull(), F.col(text_col)).otherwise(rest[0]),
+    }).drop("__doc", "__dropped")
