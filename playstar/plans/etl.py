@@ -9,6 +9,7 @@ are only appended to; nothing here empties a table except ``reset``.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -23,6 +24,7 @@ from playstar.schemas import (
     STAGING_SONGS,
     STAR_TABLES,
     StepResult,
+    TableSpec,
 )
 from playstar.sources import events as ev
 from playstar.sources import songs as sg
@@ -38,15 +40,16 @@ class RawInputs:
     manifest: DataFrame  # position, path
 
 
-def _run_step(wh: Warehouse, step: str, table: str, action, on_error: str) -> StepResult:
+def _run_step(wh: Warehouse, run: str, step: str, table: str, action, on_error: str) -> StepResult:
+    wh.record_step(run, step, table, "started", rows_before=wh.count(table))
     try:
         rows = action()
     except Exception as exc:
+        wh.record_step(run, step, table, "failed", message=str(exc))
         if on_error == "raise":
             raise
-        wh.record_step(step, table, 0, "failed", str(exc)[:500])
         return StepResult(table, 0, "failed", str(exc))
-    wh.record_step(step, table, rows, "ok")
+    wh.record_step(run, step, table, "ok", rows_appended=rows)
     return StepResult(table, rows, "ok")
 
 
@@ -56,8 +59,8 @@ def load_staging(wh: Warehouse, raw: RawInputs, on_error: str = "continue") -> l
     A manifest without one valid bracket path per column is rejected before
     any data is read, and fails the events step.
     """
-    for spec in (STAGING_EVENTS, STAGING_SONGS):
-        wh.create(spec)
+    wh.create_all((STAGING_EVENTS, STAGING_SONGS))
+    run = uuid.uuid4().hex
 
     def events():
         keys = manifest_keys(raw.manifest)
@@ -67,8 +70,8 @@ def load_staging(wh: Warehouse, raw: RawInputs, on_error: str = "continue") -> l
         return wh.append(STAGING_SONGS, sg.strict_song_rows(raw.song_files))
 
     return [
-        _run_step(wh, "load_staging", STAGING_EVENTS.name, events, on_error),
-        _run_step(wh, "load_staging", STAGING_SONGS.name, songs, on_error),
+        _run_step(wh, run, "load_staging", STAGING_EVENTS.name, events, on_error),
+        _run_step(wh, run, "load_staging", STAGING_SONGS.name, songs, on_error),
     ]
 
 
@@ -80,8 +83,8 @@ def load_staging_with_quarantine(wh: Warehouse, raw: RawInputs) -> list[StepResu
     second time to write them, so clean input is read and parsed once and
     nothing is held in memory between the two writes.
     """
-    for spec in (STAGING_EVENTS, STAGING_SONGS, QUARANTINE):
-        wh.create(spec)
+    wh.create_all((STAGING_EVENTS, STAGING_SONGS, QUARANTINE))
+    run = uuid.uuid4().hex
     keys = manifest_keys(raw.manifest)
     results = []
 
@@ -105,60 +108,36 @@ def load_staging_with_quarantine(wh: Warehouse, raw: RawInputs) -> list[StepResu
          "reason"])
     results.append(StepResult(STAGING_SONGS.name, rows))
     for r in results:
-        wh.record_step("load_staging", r.table_name, r.rows, r.status)
+        wh.record_step(run, "load_staging", r.table_name, r.status, rows_appended=r.rows)
     return results
 
 
 def build_star(wh: Warehouse, events: DataFrame, songs: DataFrame, on_error: str = "continue",
-               step: str = "build_star", skip: set[str] | None = None,
-               stop_after: int | None = None) -> list[StepResult]:
-    """Append to songplays, users, songs, artists and time, in that order.
+               step: str = "build_star", tables: Sequence[TableSpec] = STAR_TABLES,
+               run: str | None = None) -> list[StepResult]:
+    """Append to songplays, users, songs, artists and time, in that order, or to some ``tables`` only.
 
     Every insert reads only the staging rows.  An insert whose rows would put
     NULL into a required column fails and appends nothing; the others still
     run.  New songplay ids continue after the largest id already stored.
-    Tables named in ``skip`` are left alone (already committed).  With
-    ``stop_after = k`` the build stops after k committed inserts, aborting the
-    next insert part-way through its write (as a stopped cluster would).
+    The inserts are logged under ``run``, by default a new one.
     """
-    skip = skip or set()
+    run = run or uuid.uuid4().hex
+    wh.create_all(tables)
     results = []
-    for i, spec in enumerate(STAR_TABLES):
-        if spec.name in skip:
-            continue
-        if stop_after is not None and i >= stop_after:
-            if i < len(STAR_TABLES):
-                _aborted_insert(wh, spec, events, songs)
-            break
+    for spec in tables:
 
         def action(spec=spec):
             if spec is SONGPLAYS:
-                wh.create(SONGPLAYS)
-                start = wh.next_identity(SONGPLAYS)
-                rows = star.fact_songplays(events, songs, start=start)
+                rows = star.fact_songplays(events, songs, start=wh.next_identity(SONGPLAYS))
             else:
                 rows = star.STAR_BUILDERS[spec.name](events, songs)
             return wh.append(spec, rows)
 
-        results.append(_run_step(wh, step, spec.name, action, on_error))
+        results.append(_run_step(wh, run, step, spec.name, action, on_error))
     return results
 
 
-def _aborted_insert(wh: Warehouse, spec, events: DataFrame, songs: DataFrame) -> None:
-    """Start an insert and kill its write part-way: some tasks write, one fails, the job aborts.
-
-    Rows are dealt round-robin over four tasks, so the first task holds rows
-    whenever there are any; with no rows there is nothing to write either way.
-    """
-    rows = star.STAR_BUILDERS[spec.name](events, songs)
-    placed = star.conform(rows, spec).repartition(4)
-    stop = F.when(F.spark_partition_id() == 0, F.raise_error(F.lit("stopped"))).otherwise(True)
-    try:
-        placed.where(stop).write.insertInto(wh.name(spec.name))
-    except Exception:
-        return
-
-
 def next_identity(table: DataFrame, id_col: str) -> int:
     """The first unused id: largest stored id + 1, or 0 for an empty table (one writer)."""
     top = table.agg(F.max(id_col)).first()[0]
@@ -167,13 +146,15 @@ def next_identity(table: DataFrame, id_col: str) -> int:
 
 def restart_build_star(wh: Warehouse, events: DataFrame, songs: DataFrame,
                        step: str = "build_star") -> list[StepResult]:
-    """Finish an interrupted star build: committed tables are skipped, the rest re-run.
+    """Finish the latest star build: its committed tables are skipped, the rest re-run.
 
     A stopped insert never became visible (its job did not commit), so
     re-running it cannot double rows.  Running this again changes nothing.
+    After a reset there is no build to finish, and a new one runs.
     """
-    done = wh.committed_tables(step)
-    return build_star(wh, events, songs, step=step, skip=done)
+    run, done = wh.last_run(step)
+    left = [s for s in STAR_TABLES if s.name not in done]
+    return build_star(wh, events, songs, step=step, tables=left, run=run)
 
 
 def run_etl(wh: Warehouse, raw: RawInputs, quarantine: bool = False) -> list[StepResult]:

@@ -10,15 +10,21 @@
 
 Appends are all-or-nothing: rows pass through a required-column guard inside
 the write job, and Spark's job commit makes files visible only when every
-task succeeded.  Each finished step is recorded in a step log next to the
-tables, which is what a restarted job consults.
+task succeeded.
+
+A log next to the tables names each table's folder and records every insert
+before it starts and after it ends.  A later process opens the same warehouse
+from it, and a restarted job learns which inserts are done.  A dropped table's
+folder is never used again; its files stay for the storage's own clean-up.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +33,8 @@ from playstar.operators.star import conform, null_guard
 from playstar.schemas import ALL_TABLES, SPECS, TableSpec
 from playstar.session import scratch_dir
 
-STEP_LOG_DDL = "step string, table_name string, rows_appended bigint, status string, message string"
+LOG_DDL = ("at bigint, table_name string, location string, status string, buckets int, run string, step string, "
+           "rows_before bigint, rows_appended bigint, message string")
 
 
 class Warehouse:
@@ -39,7 +46,9 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
         self.database = database or f"playstar_{uuid.uuid4().hex[:10]}"
+        self.locations: dict[str, str] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root}/tables'")
+        self._open_tables()
 
     @classmethod
     def fresh(cls, spark: SparkSession, buckets: int | None = None) -> Warehouse:
@@ -53,8 +62,17 @@ class Warehouse:
     def exists(self, table: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.database}.{table}")
 
-    def create(self, spec: TableSpec) -> None:
-        """``CREATE TABLE IF NOT EXISTS`` with the spec's layout."""
+    def _open_tables(self) -> None:
+        """Define the tables that an earlier process left, with the bucket count they were written with."""
+        latest = (self.log().where("status IN ('created', 'dropped')").groupBy("table_name")
+                  .agg(F.max_by(F.struct("status", "location", "buckets"), "at").alias("last")))
+        for row in latest.where("last.status = 'created'").collect():  # one row a table
+            self.buckets = row.last.buckets
+            self.locations[row.table_name] = row.last.location
+        for table in self.locations:
+            self._define(SPECS[table])
+
+    def _define(self, spec: TableSpec) -> None:
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spec.schema.fields)
         layout = ""
         if spec.bucket_by:
@@ -63,24 +81,36 @@ class Warehouse:
                 layout += f" SORTED BY ({', '.join(spec.sort_by)})"
             layout += f" INTO {self.buckets} BUCKETS"
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(spec.name)} ({cols}) USING parquet"
-                       + layout)
+                       f"{layout} LOCATION '{self.locations[spec.name]}'")
 
-    def drop(self, spec: TableSpec) -> None:
-        """``DROP TABLE IF EXISTS`` for a table of this warehouse."""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(spec.name)}")
+    def create(self, spec: TableSpec) -> None:
+        """``CREATE TABLE IF NOT EXISTS`` with the spec's layout."""
+        self.create_all([spec])
 
-    def reset(self, specs: Iterable[TableSpec] = ALL_TABLES) -> list[tuple[str, int]]:
-        """Drop, then recreate empty, every table; returns (table, rows) pairs."""
+    def create_all(self, specs: Iterable[TableSpec] = ALL_TABLES) -> None:
         specs = list(specs)
+        new = [s.name for s in specs if s.name not in self.locations]
+        for table in new:
+            self.locations[table] = f"{self.root}/tables/{table}-{uuid.uuid4().hex[:12]}"
+        self._record([{"table_name": t, "status": "created", "buckets": self.buckets} for t in new])
         for s in specs:
-            self.drop(s)
-        for s in specs:
-            self.create(s)
-        return [(s.name, self.count(s.name)) for s in specs]
+            self._define(s)
 
-    def create_all(self, specs: Iterable[TableSpec] = ALL_TABLES) -> None:
+    def drop(self, *specs: TableSpec) -> None:
+        """``DROP TABLE IF EXISTS`` for tables of this warehouse."""
         for s in specs:
-            self.create(s)
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.name(s.name)}")
+        known = [s.name for s in specs if s.name in self.locations]
+        self._record([{"table_name": t, "status": "dropped"} for t in known])
+        for table in known:
+            del self.locations[table]
+
+    def reset(self, specs: Iterable[TableSpec] = ALL_TABLES) -> list[tuple[str, int]]:
+        """Drop, then recreate empty, every table; returns (table, rows) pairs."""
+        specs = list(specs)
+        self.drop(*specs)
+        self.create_all(specs)
+        return [(s.name, self.count(s.name)) for s in specs]
 
     def table(self, table: str) -> DataFrame:
         return self.spark.table(self.name(table))
@@ -141,28 +171,42 @@ class Warehouse:
         top = self.table(spec.name).agg(F.max(spec.identity)).first()[0]
         return 0 if top is None else int(top) + 1
 
-    # -- step log --------------------------------------------------------------
-    @property
-    def step_log_path(self) -> str:
-        return f"{self.root}/_steps"
+    # -- log ---------------------------------------------------------------------
+    def _record(self, entries: list[dict]) -> None:
+        if not entries:
+            return
+        names = [c.split()[0] for c in LOG_DDL.split(", ")]
+        rows = [{"at": time.time_ns(), "location": self.locations[e["table_name"]]} | e for e in entries]
+        (self.spark.createDataFrame([tuple(r.get(n) for n in names) for r in rows], LOG_DDL)
+         .coalesce(1).write.mode("append").json(f"{self.root}/_log"))
 
-    def record_step(self, step: str, table: str, rows: int, status: str,
-                    message: str | None = None) -> None:
-        row = [(step, table, int(rows), status, message)]
-        (self.spark.createDataFrame(row, STEP_LOG_DDL)
-         .coalesce(1).write.mode("append").json(self.step_log_path))
+    def record_step(self, run: str, step: str, table: str, status: str, **details) -> None:
+        """Log that an insert ``started``, ended ``ok`` or ``failed``."""
+        self._record([{"run": run, "step": step, "table_name": table, "status": status} | details])
 
-    def step_log(self) -> DataFrame:
+    def log(self) -> DataFrame:
         try:
-            return self.spark.read.schema(STEP_LOG_DDL).json(self.step_log_path)
-        except Exception:
-            return self.spark.createDataFrame([], STEP_LOG_DDL)
-
-    def committed_tables(self, step: str) -> set[str]:
-        """Tables whose insert for ``step`` finished; a bounded set of table names."""
-        rows = (self.step_log().where((F.col("step") == step) & (F.col("status") == "ok"))
-                .select("table_name").distinct().limit(len(SPECS) + 1).collect())
-        return {r.table_name for r in rows}
+            return self.spark.read.schema(LOG_DDL).json(f"{self.root}/_log")
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], LOG_DDL)
+
+    def last_run(self, step: str) -> tuple[str | None, set[str]]:
+        """The latest run of ``step`` over the present tables, and the tables whose insert it finished.
+
+        An insert that was logged as started only is finished if its table has
+        grown since: the job was stopped between the write and the log entry.
+        """
+        steps = self.log().where((F.col("step") == step) & F.col("location").isin(list(self.locations.values())))
+        last = steps.orderBy(F.desc("at")).first()
+        if last is None:
+            return None, set()
+        entries = steps.where(F.col("run") == last.run).groupBy("table_name").agg(
+            F.max(F.col("status") == "ok").alias("ok"), F.max_by("rows_before", F.when(
+                F.col("status") == "started", F.col("at"))).alias("before"))
+        return last.run, {e.table_name for e in entries.collect()  # one row a table
+                          if e.ok or self.count(e.table_name) > e.before}
 
 
 def step_rows(spark: SparkSession, results, with_status: bool = True) -> DataFrame:

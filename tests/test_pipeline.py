@@ -82,7 +82,7 @@ def test_sorted_files(spark, sf0001):
     for s in STAR_TABLES:
         if not s.sort_by:
             continue
-        table_dir = _local(f"{wh.root}/tables/{s.name}")
+        table_dir = _local(wh.locations[s.name])
         files = glob.glob(os.path.join(table_dir, "*.parquet"))
         assert files
         for f in files:
@@ -98,6 +98,51 @@ def test_restart_equals_one_build(spark, sf0001, k):
     assert got == expected
 
 
+class Stopped(BaseException):
+    """Ends a build as a lost process would: nothing catches it."""
+
+
+@pytest.mark.parametrize("after_write", [False, True])
+def test_stopped_build_is_finished_from_another_process(spark, sf0001, monkeypatch, after_write):
+    events, songs = _staging(spark, sf0001)
+    wh = Warehouse.fresh(spark, buckets=4)
+    expected = {r.table_name: 2 * r.rows for r in etl.build_star(wh, events, songs)}
+    write = wh.append
+
+    def stopping(spec, rows):
+        if spec is not SONGS:
+            return write(spec, rows)
+        if after_write:
+            write(spec, rows)
+        else:  # half-written: one task fails after others wrote
+            stop = F.when(F.spark_partition_id() == 0, F.raise_error(F.lit("stopped"))).otherwise(True)
+            with pytest.raises(Exception, match="stopped"):
+                rows.repartition(4).where(stop).write.insertInto(wh.name(spec.name))
+        raise Stopped
+
+    monkeypatch.setattr(wh, "append", stopping)
+    with pytest.raises(Stopped):
+        etl.build_star(wh, events, songs)
+
+    later = Warehouse(spark, wh.root)
+    assert later.buckets == 4
+    for _ in range(2):
+        etl.restart_build_star(later, events, songs)
+        assert {s.name: later.count(s.name) for s in STAR_TABLES} == expected
+    ids = later.table("songplays").select("songplay_id")
+    assert ids.distinct().count() == expected["songplays"]
+
+
+def test_reset_of_an_older_warehouse_empties_it_and_forgets_its_builds(spark, sf0001):
+    events, songs = _staging(spark, sf0001)
+    built = {r.table_name: r.rows for r in etl.build_star(Warehouse.fresh(spark, buckets=4), events, songs)}
+    old = Warehouse.fresh(spark, buckets=4)
+    etl.build_star(old, events, songs)
+    later = Warehouse(spark, old.root)
+    assert all(rows == 0 for _, rows in later.reset())
+    assert {r.table_name: r.rows for r in etl.restart_build_star(later, events, songs)} == built
+
+
 def test_append_continues_identity(spark, sf0001):
     hist = read_table(spark, sf0001, "songplay_hist")
     out = P.append_songplays(spark, sf0001)
