@@ -45,11 +45,11 @@ def matched_plays(events: DataFrame, songs: DataFrame, normalized: bool = False)
     return joined.where(F.abs(F.col("length") - F.col("__dur")) <= LENGTH_TOLERANCE)
 
 
-def songplays_matched(events: DataFrame, songs: DataFrame, normalized: bool = False) -> DataFrame:
-    """Matched songplays with the level of the play and ids in songplay order."""
+def matched_pairs(events: DataFrame, songs: DataFrame, normalized: bool = False) -> DataFrame:
+    """Matched songplays without ids, for counts; trailing ``__ev_*`` columns say where the play is stored."""
     matched = matched_plays(events, songs, normalized)
     hidden = [c for c in matched.columns if c.startswith("__ev_")]
-    rows = matched.select(
+    return matched.select(
         F.col("ts").alias("start_time"),
         F.col("userId").alias("user_id"),
         "level",
@@ -60,6 +60,12 @@ def songplays_matched(events: DataFrame, songs: DataFrame, normalized: bool = Fa
         F.col("userAgent").alias("user_agent"),
         *hidden,
     )
+
+
+def songplays_matched(events: DataFrame, songs: DataFrame, normalized: bool = False) -> DataFrame:
+    """Matched songplays with the level of the play and ids in songplay order."""
+    rows = matched_pairs(events, songs, normalized)
+    hidden = [c for c in rows.columns if c.startswith("__ev_")]
     numbered = assign_ordered_ids(rows, (*SONGPLAY_ORDER, "level", *hidden), "songplay_id")
     return numbered.select(*MATCH_COLUMNS)
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from playstar.functions.numeric import float_to_numeric
 from playstar.functions.time import calendar_parts
-from playstar.operators.identity import assign_ordered_ids, with_row_identity
+from playstar.operators.identity import assign_ordered_ids, assign_unique_ids, with_row_identity
 from playstar.operators.joins import size_checked_join
 from playstar.schemas import ARTISTS, SONGPLAYS, SONGS, TIME, USERS, TableSpec
 
@@ -99,6 +99,11 @@ def fact_songplays(events: DataFrame, songs: DataFrame, start: int | Column = 0,
     return conform(number_songplays(pairs, start), SONGPLAYS)
 
 
+def unordered_songplays(events: DataFrame, songs: DataFrame) -> DataFrame:
+    """The songplays fact with unique ids in no order, for checks that need no sort."""
+    return conform(assign_unique_ids(songplay_pairs(events, songs), "songplay_id"), SONGPLAYS)
+
+
 def dim_users(events: DataFrame) -> DataFrame:
     """Distinct (userId, firstName, lastName, gender, level) of events with a user."""
     rows = (

@@ -212,7 +212,7 @@ def check_required_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nulls in each required column of each star table's rows, before anything is written."""
     events, songs = _staging(spark, tables_dir)
     outputs = {
-        SONGPLAYS.name: star.fact_songplays(events, songs),
+        SONGPLAYS.name: star.unordered_songplays(events, songs),
         USERS.name: star.dim_users(events),
         SONGS.name: star.dim_songs(songs, guard=False),
         ARTISTS.name: star.dim_artists(songs, guard=False),
@@ -238,7 +238,6 @@ def incremental_load_new_files(spark: SparkSession, tables_dir: str,
                                loaded_files: DataFrame | None = None) -> DataFrame:
     """Load only event files not loaded before, append to staging, extend the star from them."""
     wh = Warehouse.fresh(spark)
-    wh.create_all([STAGING_EVENTS, QUARANTINE, *STAR_TABLES])
     lines = read_table(spark, tables_dir, "event_lines")
     if loaded_files is None:
         loaded_files = spark.createDataFrame([], "file_path string")
@@ -251,14 +250,17 @@ def load_new_files(wh: Warehouse, lines: DataFrame, manifest: DataFrame, loaded_
                    songs: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Load event files absent from ``loaded_files``; returns (per-file report, updated file set).
 
-    Good lines are appended to ``staging_events``, bad ones to ``quarantine``,
-    and, when ``songs`` is given, the star tables are extended from the new
-    rows only.
+    Files that this warehouse loaded before are known as well.  Good lines are
+    appended to ``staging_events``, bad ones to ``quarantine``, and, when
+    ``songs`` is given, the star tables are extended from the new events and
+    from the songs that ``staging_songs`` lacks.  Songs count as staged once
+    their own inserts succeeded, so a failed one is tried again next time.
     """
     from pyspark import StorageLevel
 
-    spark = wh.spark
+    wh.create_all([STAGING_EVENTS, STAGING_SONGS, QUARANTINE, *STAR_TABLES])
     keys = manifest_keys(manifest)
+    loaded_files = loaded_files.select("file_path").unionByName(wh.loaded_files())
     new_lines = lines.join(loaded_files.select("file_path").distinct(), "file_path", "left_anti")
     parsed = ev.parse_event_lines(new_lines, keys).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -278,13 +280,25 @@ def load_new_files(wh: Warehouse, lines: DataFrame, manifest: DataFrame, loaded_
             F.coalesce("rows_quarantined", F.lit(0)).alias("rows_quarantined"))
         if songs is not None:
             new_events = good.drop("file_path", "line_no")
-            etl.build_star(wh, new_events, songs)
+            etl.build_star(wh, new_events, songs, tables=(SONGPLAYS, USERS, TIME))
+            add_new_songs(wh, songs)
+        wh.add_loaded_files(files)
     finally:
         parsed.unpersist()
     updated = loaded_files.select("file_path").unionByName(files).distinct()
     return report, updated
 
 
+def add_new_songs(wh: Warehouse, songs: DataFrame) -> None:
+    """Extend songs and artists from the song rows that ``staging_songs`` lacks, then stage these."""
+    new = star.conform(songs, STAGING_SONGS).exceptAll(wh.table(STAGING_SONGS.name)).checkpoint(eager=True)
+    if new.isEmpty():
+        return
+    results = etl.build_star(wh, wh.table(STAGING_EVENTS.name), new, tables=(SONGS, ARTISTS))
+    if all(r.status == "ok" for r in results):
+        wh.append(STAGING_SONGS, new)
+
+
 def backfill_late_days(spark: SparkSession, tables_dir: str,
                        batch_files: list[str] | None = None) -> DataFrame:
     """Daily plays and listeners, upserted when a batch of (late) files arrives.

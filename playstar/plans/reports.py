@@ -82,14 +82,14 @@ def plays_by_platform(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_songs(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """Most played catalogue songs over strictly matched plays."""
     events, songs = _events(spark, tables_dir), _songs(spark, tables_dir)
-    matched = matching.songplays_matched(events, songs)
+    matched = matching.matched_pairs(events, songs)
     return analytics.top_songs(matched, quality.dedup_song_catalog(songs), k)
 
 
 def plays_by_release_decade(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which eras people listen to: strictly matched plays by the songs' release decade."""
     events, songs = _events(spark, tables_dir), _songs(spark, tables_dir)
-    matched = matching.songplays_matched(events, songs)
+    matched = matching.matched_pairs(events, songs)
     return analytics.plays_by_release_decade(matched, quality.dedup_song_catalog(songs))
 
 
@@ -184,7 +184,7 @@ def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, distinct keys, repeated-key rows and null keys per star and staging table."""
     events, songs = _events(spark, tables_dir), _songs(spark, tables_dir)
     parts = [
-        quality.key_audit("songplays", star.fact_songplays(events, songs), "songplay_id"),
+        quality.key_audit("songplays", star.unordered_songplays(events, songs), "songplay_id"),
         quality.key_audit("users", star.dim_users(events), "user_id"),
         quality.key_audit("songs", star.dim_songs(songs, guard=False), "song_id"),
         quality.key_audit("artists", star.dim_artists(songs, guard=False), "artist_id"),

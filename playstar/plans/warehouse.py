@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from playstar.operators.joins import DEFAULT_BROADCAST_ROWS
 from playstar.operators.star import conform, null_guard
-from playstar.schemas import ALL_TABLES, SPECS, TableSpec
+from playstar.schemas import ALL_TABLES, SPECS, STAGING_EVENTS, TableSpec
 from playstar.session import scratch_dir
 
 LOG_DDL = ("at bigint, table_name string, location string, status string, buckets int, run string, step string, "
@@ -184,13 +184,28 @@ class Warehouse:
         """Log that an insert ``started``, ended ``ok`` or ``failed``."""
         self._record([{"run": run, "step": step, "table_name": table, "status": status} | details])
 
-    def log(self) -> DataFrame:
+    def _read(self, kind: str, folder: str, ddl: str) -> DataFrame:
+        """The files in a folder of the warehouse, or no rows if nothing was written there yet."""
         try:
-            return self.spark.read.schema(LOG_DDL).json(f"{self.root}/_log")
+            return self.spark.read.schema(ddl).format(kind).load(f"{self.root}/{folder}")
         except AnalysisException as exc:
             if exc.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return self.spark.createDataFrame([], LOG_DDL)
+            return self.spark.createDataFrame([], ddl)
+
+    def log(self) -> DataFrame:
+        return self._read("json", "_log", LOG_DDL)
+
+    def _loaded_folder(self) -> str:
+        # named after the staged events' folder, so that a reset forgets the files as well
+        return f"_loaded/{self.locations[STAGING_EVENTS.name].rsplit('/', 1)[1]}"
+
+    def loaded_files(self) -> DataFrame:
+        """``file_path`` of the event files in ``staging_events``."""
+        return self._read("parquet", self._loaded_folder(), "file_path string")
+
+    def add_loaded_files(self, files: DataFrame) -> None:
+        files.select("file_path").write.mode("append").parquet(f"{self.root}/{self._loaded_folder()}")
 
     def last_run(self, step: str) -> tuple[str | None, set[str]]:
         """The latest run of ``step`` over the present tables, and the tables whose insert it finished.

@@ -178,6 +178,22 @@ def test_incremental_load_loads_nothing_twice(spark, sf0001):
     assert report2.count() == 0
 
 
+def test_incremental_load_without_new_files_changes_no_table(spark, sf0001):
+    wh = Warehouse.fresh(spark, buckets=4)
+    lines, manifest = read_table(spark, sf0001, "event_lines"), read_table(spark, sf0001, "json_paths")
+    songs = read_table(spark, sf0001, "song_meta").where("song_id IS NOT NULL AND title IS NOT NULL")
+    none = spark.createDataFrame([], "file_path string")
+    known = songs.where("year % 2 = 0")
+    P.load_new_files(wh, lines, manifest, none, songs=known)
+    before = {s.name: wh.count(s.name) for s in STAR_TABLES}
+    assert before["songs"] == known.count() and before["songplays"]
+    report, _ = P.load_new_files(Warehouse(spark, wh.root), lines, manifest, none, songs=known)
+    assert report.count() == 0 and {s.name: wh.count(s.name) for s in STAR_TABLES} == before
+    P.load_new_files(wh, lines, manifest, none, songs=songs)
+    wh.spark.catalog.refreshTable(wh.name("songs"))
+    assert wh.count("songs") == songs.count() and wh.count("users") == before["users"]
+
+
 def test_backfill_equals_full_daily(spark, sf0001):
     out = P.backfill_late_days(spark, sf0001)
     from playstar.sources import events as ev
