@@ -28,7 +28,8 @@ from playstar.schemas import (
 )
 from playstar.sources import events as ev
 from playstar.sources import songs as sg
-from playstar.sources.manifest import manifest_keys
+from playstar.sources.files import scan_line_files, scan_whole_files
+from playstar.sources.manifest import manifest_keys, read_manifest_file
 
 
 @dataclass
@@ -40,7 +41,7 @@ class RawInputs:
     manifest: DataFrame  # position, path
 
 
-def _run_step(wh: Warehouse, run: str, step: str, table: str, action, on_error: str) -> StepResult:
+def run_step(wh: Warehouse, run: str, step: str, table: str, action, on_error: str) -> StepResult:
     wh.record_step(run, step, table, "started", rows_before=wh.count(table))
     try:
         rows = action()
@@ -70,8 +71,8 @@ def load_staging(wh: Warehouse, raw: RawInputs, on_error: str = "continue") -> l
         return wh.append(STAGING_SONGS, sg.strict_song_rows(raw.song_files))
 
     return [
-        _run_step(wh, run, "load_staging", STAGING_EVENTS.name, events, on_error),
-        _run_step(wh, run, "load_staging", STAGING_SONGS.name, songs, on_error),
+        run_step(wh, run, "load_staging", STAGING_EVENTS.name, events, on_error),
+        run_step(wh, run, "load_staging", STAGING_SONGS.name, songs, on_error),
     ]
 
 
@@ -134,7 +135,7 @@ def build_star(wh: Warehouse, events: DataFrame, songs: DataFrame, on_error: str
                 rows = star.STAR_BUILDERS[spec.name](events, songs)
             return wh.append(spec, rows)
 
-        results.append(_run_step(wh, run, step, spec.name, action, on_error))
+        results.append(run_step(wh, run, step, spec.name, action, on_error))
     return results
 
 
@@ -166,6 +167,19 @@ def run_etl(wh: Warehouse, raw: RawInputs, quarantine: bool = False) -> list[Ste
     return build_star(wh, wh.table(STAGING_EVENTS.name), wh.table(STAGING_SONGS.name))
 
 
+def load_from_storage(wh: Warehouse, log_location: str, song_location: str, manifest_file: str,
+                      ) -> list[StepResult]:
+    """Load all files below two storage locations, by a manifest file, and build the star tables.
+
+    A malformed manifest or a location without files fails before any table
+    changes; bad records go to the quarantine.
+    """
+    raw = RawInputs(manifest=read_manifest_file(wh.spark, manifest_file),
+                    event_lines=scan_line_files(wh.spark, log_location),
+                    song_files=scan_whole_files(wh.spark, song_location))
+    return run_etl(wh, raw, quarantine=True)
+
+
 def table_counts(spark: SparkSession, wh: Warehouse, names: list[str],
                  statuses: dict[str, str] | None = None) -> DataFrame:
     """``table_name, row_count[, status]`` for the given tables."""

@@ -9,9 +9,11 @@ the same rows come from :func:`playstar.sources.files.scan_line_files` and
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from playstar.schemas import STAGING_EVENTS
-from playstar.session import read_table
+from playstar.plans.warehouse import Warehouse
+from playstar.schemas import QUARANTINE, STAGING_EVENTS, STAGING_SONGS, TableSpec
+from playstar.session import read_table, scratch_dir
 from playstar.sources import events as ev
 from playstar.sources import inventory
 from playstar.sources import songs as sg
@@ -28,19 +30,47 @@ def _keys(spark, tables_dir) -> list[str]:
 
 
 def load_staging_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed staging_events rows from every non-blank line; evaluating it fails if any line is bad."""
-    return ev.strict_event_rows(_lines(spark, tables_dir), _keys(spark, tables_dir))
+    """Append every non-blank line to staging_events; one bad line fails the load, which then adds nothing."""
+    wh = Warehouse.fresh(spark)
+    wh.append(STAGING_EVENTS, ev.strict_event_rows(_lines(spark, tables_dir), _keys(spark, tables_dir)))
+    return wh.table(STAGING_EVENTS.name)
 
 
 def load_staging_songs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed staging_songs rows, one per song file; evaluating it fails if any file is bad."""
-    return sg.strict_song_rows(read_table(spark, tables_dir, "song_files"))
+    """Append every song file to staging_songs; one bad file fails the load, which then adds nothing."""
+    wh = Warehouse.fresh(spark)
+    wh.append(STAGING_SONGS, sg.strict_song_rows(read_table(spark, tables_dir, "song_files")))
+    return wh.table(STAGING_SONGS.name)
+
+
+def split_records(spec: TableSpec, parsed: DataFrame, raw: str) -> tuple[DataFrame, DataFrame]:
+    """Good records with their position, and quarantine rows for the others.
+
+    ``parsed`` holds the typed columns, the position of each record and its
+    ``raw`` text.  It is computed once and stored, and both results read that.
+    """
+    path = scratch_dir(parsed.sparkSession, f"parsed-{spec.name}")
+    is_bad = F.col(ev.REASON).isNotNull()
+    parsed.withColumn(raw, F.when(is_bad, F.col(raw))).write.parquet(path)
+    records = parsed.sparkSession.read.schema(parsed.schema).parquet(path)
+    line_no = F.col("line_no") if "line_no" in records.columns else F.lit(None).cast("int").alias("line_no")
+    bad = records.where(is_bad).select(F.lit(spec.name).alias("source"), "file_path", line_no,
+                                       F.col(raw).alias("raw"), F.col(ev.REASON).alias("reason"))
+    return records.where(~is_bad).drop(raw, ev.REASON), bad
+
+
+def load_good_records(wh: Warehouse, spec: TableSpec, parsed: DataFrame, raw: str) -> DataFrame:
+    """Append good records to ``spec``'s table and the others to the quarantine; returns the good ones."""
+    good, bad = split_records(spec, parsed, raw)
+    wh.append(QUARANTINE, bad)
+    wh.append(spec, good.select(*spec.columns))
+    return good
 
 
 def load_events_with_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Good event lines with their source position; bad lines are left for the quarantine."""
+    """Load good event lines, returned with their source position; bad lines go to the quarantine."""
     parsed = ev.parse_event_lines(_lines(spark, tables_dir), _keys(spark, tables_dir))
-    return ev.good_event_rows(parsed)
+    return load_good_records(Warehouse.fresh(spark), STAGING_EVENTS, parsed, "line")
 
 
 def quarantined_event_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,12 +80,9 @@ def quarantined_event_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_songs_with_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Good song files with their path; bad files are left for the quarantine."""
-    return sg.good_song_rows(sg.parse_song_files(read_table(spark, tables_dir, "song_files")))
-
-
-def quarantined_song_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sg.bad_song_rows(sg.parse_song_files(read_table(spark, tables_dir, "song_files")))
+    """Load good song files, returned with their path; bad files go to the quarantine."""
+    parsed = sg.parse_song_files(read_table(spark, tables_dir, "song_files"))
+    return load_good_records(Warehouse.fresh(spark), STAGING_SONGS, parsed, "body")
 
 
 def validate_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:

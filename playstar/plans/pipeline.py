@@ -8,15 +8,19 @@ reports (step outcomes, table counts, or a table read back).
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from playstar.operators import star
 from playstar.operators.star import songplay_pairs
 from playstar.plans import etl
+from playstar.plans.loads import split_records
 from playstar.plans.warehouse import Warehouse, step_rows
 from playstar.schemas import (
+    ALL_TABLES,
     ARTISTS,
     QUARANTINE,
     SONGPLAYS,
@@ -25,6 +29,7 @@ from playstar.schemas import (
     STAGING_SONGS,
     STAR_TABLES,
     TIME,
+    USER_PROFILES,
     USERS,
 )
 from playstar.session import read_table, scratch_dir
@@ -110,6 +115,19 @@ def restart_etl_after_stop(spark: SparkSession, tables_dir: str, k: int = 3) ->
                                  "table_name string, row_count bigint")
 
 
+def reload_existing_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load a warehouse, reset it and load it again, each time opened anew from its storage."""
+    first = Warehouse.fresh(spark)
+    first.create_all()
+    etl.run_etl(first, _raw(spark, tables_dir), quarantine=True)
+    loaded = {s.name: first.count(s.name) for s in ALL_TABLES}
+    emptied = dict(Warehouse(spark, first.root).reset())
+    last = Warehouse(spark, first.root)
+    etl.run_etl(last, _raw(spark, tables_dir), quarantine=True)
+    return spark.createDataFrame([(t, loaded[t], emptied[t], last.count(t)) for t in loaded],
+                                 "table_name string, loaded_rows bigint, reset_rows bigint, reloaded_rows bigint")
+
+
 def append_songplays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append a new songplays build to the stored fact, continuing its identity."""
     events, songs = _staging(spark, tables_dir)
@@ -125,12 +143,15 @@ def rebuild_songplays_for_days(spark: SparkSession, tables_dir: str,
                                days: list[dt.date] | None = None) -> DataFrame:
     """Replace the stored songplays of the chosen dates (default: every date of the log)."""
     events, songs = _staging(spark, tables_dir)
-    hist = read_table(spark, tables_dir, "songplay_hist")
+    wh = Warehouse.fresh(spark)
+    wh.append(SONGPLAYS, read_table(spark, tables_dir, "songplay_hist"))
     if days is None:
         chosen = events.select(F.to_date("ts").alias("day")).distinct()
     else:
         chosen = spark.createDataFrame([(d,) for d in days], "day date")
-    return replace_days(hist, songplay_pairs(events, songs, with_identity=True), chosen)
+    pairs = songplay_pairs(events, songs, with_identity=True)
+    wh.replace(SONGPLAYS, replace_days(wh.table(SONGPLAYS.name), pairs, chosen))
+    return wh.table(SONGPLAYS.name)
 
 
 def replace_days(existing: DataFrame, pairs: DataFrame, days: DataFrame) -> DataFrame:
@@ -185,16 +206,13 @@ def partition_events_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily_counts(spark.read.parquet(out))
 
 
-def write_events_by_day(events: DataFrame, path: str, files_per_day: int = 16) -> None:
+def write_events_by_day(events: DataFrame, path: str) -> None:
     """Write events into ``event_date=YYYY-MM-DD`` folders; rewriting replaces only the dates written.
 
-    Rows of one date are spread over up to ``files_per_day`` writers (by a
-    hash of the row), so a date holding a large share of the rows is still
-    written by many tasks.
+    Adaptive execution gives a date as many writers as its size needs.
     """
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in events.columns]), F.lit(files_per_day))
     (events.withColumn("event_date", F.to_date("ts"))
-     .repartition("event_date", spread)
+     .hint("rebalance", "event_date")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("event_date").parquet(path))
 
@@ -209,8 +227,23 @@ def daily_counts(events_by_day: DataFrame) -> DataFrame:
 # -- checks ---------------------------------------------------------------------
 
 def check_required_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Nulls in each required column of each star table's rows, before anything is written."""
+    """Nulls in each required column of each star table's rows; only tables that pass are then written."""
     events, songs = _staging(spark, tables_dir)
+    checks = write_checked(Warehouse.fresh(spark), events, songs)
+    return spark.createDataFrame(
+        checks, "table_name string, column_name string, null_rows bigint, passes boolean")
+
+
+def write_checked(wh: Warehouse, events: DataFrame, songs: DataFrame) -> list[Row]:
+    """Build the star tables without nulls in required columns; returns the check of every column."""
+    checks = required_column_nulls(events, songs).collect()  # one row a column
+    failing = {c.table_name for c in checks if not c.passes}
+    etl.build_star(wh, events, songs, on_error="raise", tables=[s for s in STAR_TABLES if s.name not in failing])
+    return checks
+
+
+def required_column_nulls(events: DataFrame, songs: DataFrame) -> DataFrame:
+    """``table_name, column_name, null_rows, passes`` for the rows that the star tables would get."""
     outputs = {
         SONGPLAYS.name: star.unordered_songplays(events, songs),
         USERS.name: star.dim_users(events),
@@ -253,50 +286,59 @@ def load_new_files(wh: Warehouse, lines: DataFrame, manifest: DataFrame, loaded_
     Files that this warehouse loaded before are known as well.  Good lines are
     appended to ``staging_events``, bad ones to ``quarantine``, and, when
     ``songs`` is given, the star tables are extended from the new events and
-    from the songs that ``staging_songs`` lacks.  Songs count as staged once
-    their own inserts succeeded, so a failed one is tried again next time.
-    """
-    from pyspark import StorageLevel
+    from the songs that ``staging_songs`` lacks.
 
+    Files count as loaded once all of these inserts succeeded.  After a stop
+    or a failed insert, which the warehouse's log reports, the next call takes
+    the same files first and runs only the inserts that are missing.
+    """
     wh.create_all([STAGING_EVENTS, STAGING_SONGS, QUARANTINE, *STAR_TABLES])
     keys = manifest_keys(manifest)
-    loaded_files = loaded_files.select("file_path").unionByName(wh.loaded_files())
-    new_lines = lines.join(loaded_files.select("file_path").distinct(), "file_path", "left_anti")
-    parsed = ev.parse_event_lines(new_lines, keys).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        good = ev.good_event_rows(parsed)
-        bad = ev.bad_event_rows(parsed)
-        wh.append(QUARANTINE, bad.select(F.lit(STAGING_EVENTS.name).alias("source"), "file_path",
-                                         "line_no", F.col("line").alias("raw"), "reason"))
-        wh.append(STAGING_EVENTS, good.drop("file_path", "line_no"))
-        report = parsed.groupBy("file_path").agg(
-            F.count(F.when(F.col(ev.REASON).isNull(), True)).alias("rows_loaded"),
-            F.count(F.when(F.col(ev.REASON).isNotNull(), True)).alias("rows_quarantined"))
-        report = report.checkpoint(eager=True)
-        # files with only blank lines still count as loaded
-        files = new_lines.select("file_path").distinct()
-        report = files.join(report, "file_path", "left").select(
-            "file_path", F.coalesce("rows_loaded", F.lit(0)).alias("rows_loaded"),
-            F.coalesce("rows_quarantined", F.lit(0)).alias("rows_quarantined"))
-        if songs is not None:
-            new_events = good.drop("file_path", "line_no")
-            etl.build_star(wh, new_events, songs, tables=(SONGPLAYS, USERS, TIME))
-            add_new_songs(wh, songs)
-        wh.add_loaded_files(files)
-    finally:
-        parsed.unpersist()
-    updated = loaded_files.select("file_path").unionByName(files).distinct()
-    return report, updated
+    known = loaded_files.select("file_path").unionByName(wh.loaded_files())
+    run, done = wh.last_run("load_files")
+    files = wh.run_input(run, "file_path string").join(wh.loaded_files(), "file_path", "left_anti")
+    if files.isEmpty():
+        run, done = uuid.uuid4().hex, set()
+        wh.store_run_input(run, lines.select("file_path").distinct().join(known, "file_path", "left_anti"))
+        files = wh.run_input(run, "file_path string")
+    new_lines = lines.join(files, "file_path", "left_semi")
+    good, bad = split_records(STAGING_EVENTS, ev.parse_event_lines(new_lines, keys), "line")
+    if not files.isEmpty():
+        events = good.select(*STAGING_EVENTS.columns)
+        for spec, rows in ((QUARANTINE, bad), (STAGING_EVENTS, events)):
+            if spec.name not in done:
+                etl.run_step(wh, run, "load_files", spec.name, lambda s=spec, r=rows: wh.append(s, r), "raise")
+        star_tables = [s for s in (SONGPLAYS, USERS, TIME) if songs is not None and s.name not in done]
+        results = etl.build_star(wh, events, songs, step="load_files", tables=star_tables, run=run)
+        if all(r.status == "ok" for r in results):
+            wh.add_loaded_files(files)
+            known = known.unionByName(files)
+    if songs is not None:
+        add_new_songs(wh, songs)
+    # files with only blank lines still count as loaded
+    counts = good.select("file_path", F.lit(1).alias("good"), F.lit(0).alias("bad")).unionByName(
+        bad.select("file_path", F.lit(0).alias("good"), F.lit(1).alias("bad"))).unionByName(
+        files.select("file_path", F.lit(0).alias("good"), F.lit(0).alias("bad")))
+    report = counts.groupBy("file_path").agg(F.sum("good").alias("rows_loaded"), F.sum("bad").alias("rows_quarantined"))
+    return report, known.distinct()
 
 
 def add_new_songs(wh: Warehouse, songs: DataFrame) -> None:
-    """Extend songs and artists from the song rows that ``staging_songs`` lacks, then stage these."""
-    new = star.conform(songs, STAGING_SONGS).exceptAll(wh.table(STAGING_SONGS.name)).checkpoint(eager=True)
+    """Extend songs and artists from the song rows that ``staging_songs`` lacks, then stage these.
+
+    Like event files, songs whose inserts did not all succeed are taken first the next time.
+    """
+    run, done = wh.last_run("load_songs")
+    if run is None or STAGING_SONGS.name in done:
+        run, done = uuid.uuid4().hex, set()
+        wh.store_run_input(run, star.conform(songs, STAGING_SONGS).exceptAll(wh.table(STAGING_SONGS.name)))
+    new = wh.run_input(run, STAGING_SONGS.ddl)
     if new.isEmpty():
         return
-    results = etl.build_star(wh, wh.table(STAGING_EVENTS.name), new, tables=(SONGS, ARTISTS))
+    left = [s for s in (SONGS, ARTISTS) if s.name not in done]
+    results = etl.build_star(wh, wh.table(STAGING_EVENTS.name), new, step="load_songs", tables=left, run=run)
     if all(r.status == "ok" for r in results):
-        wh.append(STAGING_SONGS, new)
+        etl.run_step(wh, run, "load_songs", STAGING_SONGS.name, lambda: wh.append(STAGING_SONGS, new), "raise")
 
 
 def backfill_late_days(spark: SparkSession, tables_dir: str,
@@ -322,25 +364,32 @@ def backfill_late_days(spark: SparkSession, tables_dir: str,
     loaded_rows = f"{root}/staging"
     daily = f"{root}/daily"
     first = ev.good_event_rows(ev.parse_event_lines(loaded, keys))
-    first.write.mode("append").parquet(loaded_rows)
-    write_daily(spark.read.parquet(loaded_rows), daily, None)
+    stage_by_date(first, loaded_rows)
+    write_daily(spark.read.schema(staged_by_date(first)).parquet(loaded_rows), daily)
     upsert_daily(spark, arriving, keys, loaded_rows, daily)
     return spark.read.parquet(daily).select(F.col("event_date").cast("date"), "plays", "listeners")
 
 
+def staged_by_date(rows: DataFrame) -> T.StructType:
+    return T.StructType([*rows.schema.fields, T.StructField("event_date", T.DateType())])
+
+
+def stage_by_date(rows: DataFrame, path: str) -> None:
+    """Append loaded rows to the folders of their dates."""
+    (rows.withColumn("event_date", F.to_date("ts")).hint("rebalance", "event_date")
+     .write.mode("append").partitionBy("event_date").parquet(path))
+
+
 def daily_plays(events: DataFrame) -> DataFrame:
-    return events.groupBy(F.to_date("ts").alias("event_date")).agg(
+    return events.where("ts IS NOT NULL").groupBy(F.to_date("ts").alias("event_date")).agg(
         F.count(F.when(F.col("page") == "Play", True)).alias("plays"),
         F.countDistinct("userId").alias("listeners"),
     )
 
 
-def write_daily(events: DataFrame, path: str, dates: DataFrame | None) -> None:
+def write_daily(events: DataFrame, path: str) -> None:
     """Write the daily table, replacing only the dates present in the output."""
-    rows = daily_plays(events)
-    if dates is not None:
-        rows = rows.join(F.broadcast(dates), "event_date", "left_semi")
-    (rows.repartition("event_date").write.mode("overwrite")
+    (daily_plays(events).repartition("event_date").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(path))
 
 
@@ -349,13 +398,11 @@ def upsert_daily(spark: SparkSession, batch_lines: DataFrame, keys: list[str], s
     """Append a batch to the loaded rows and recompute only the dates it touches."""
     new_rows = ev.good_event_rows(ev.parse_event_lines(batch_lines, keys))
     new_rows = new_rows.checkpoint(eager=True)
-    touched = new_rows.select(F.to_date("ts").alias("event_date")).distinct().where(
-        F.col("event_date").isNotNull())
-    new_rows.write.mode("append").parquet(staging_path)
-    everything = spark.read.parquet(staging_path)
-    affected = everything.join(F.broadcast(touched), F.to_date("ts") == touched.event_date,
-                               "left_semi")
-    write_daily(affected, daily_path, touched)
+    touched = new_rows.select(F.to_date("ts").alias("day")).where("day IS NOT NULL").distinct()
+    dates = [r.day for r in touched.collect()]  # bounded by the calendar
+    stage_by_date(new_rows, staging_path)
+    staged = spark.read.schema(staged_by_date(new_rows)).parquet(staging_path)
+    write_daily(staged.where(F.col("event_date").isin(dates)), daily_path)
 
 
 def merge_users_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -369,8 +416,11 @@ def merge_users_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
         *[F.lit(None).cast("string").alias(c) for c in
           ("first_name", "last_name", "gender", "level", "location")],
         "last_seen")
+    wh = Warehouse.fresh(spark)
+    wh.append(USER_PROFILES, target)
     batch = latest_user_profile(read_table(spark, tables_dir, "listen_log"))
-    return merge_latest(target, batch)
+    wh.replace(USER_PROFILES, merge_latest(wh.table(USER_PROFILES.name), batch))
+    return wh.table(USER_PROFILES.name)
 
 
 def dedup_staged_events(spark: SparkSession, tables_dir: str) -> DataFrame:

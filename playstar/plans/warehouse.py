@@ -20,6 +20,7 @@ folder is never used again; its files stay for the storage's own clean-up.
 
 from __future__ import annotations
 
+import dataclasses
 import time
 import uuid
 from collections.abc import Iterable
@@ -70,9 +71,12 @@ class Warehouse:
             self.buckets = row.last.buckets
             self.locations[row.table_name] = row.last.location
         for table in self.locations:
-            self._define(SPECS[table])
+            self._define(SPECS[table], self.locations[table])
 
-    def _define(self, spec: TableSpec) -> None:
+    def _new_folder(self, table: str) -> str:
+        return f"{self.root}/tables/{table}-{uuid.uuid4().hex[:12]}"
+
+    def _define(self, spec: TableSpec, location: str) -> None:
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spec.schema.fields)
         layout = ""
         if spec.bucket_by:
@@ -81,7 +85,7 @@ class Warehouse:
                 layout += f" SORTED BY ({', '.join(spec.sort_by)})"
             layout += f" INTO {self.buckets} BUCKETS"
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(spec.name)} ({cols}) USING parquet"
-                       f"{layout} LOCATION '{self.locations[spec.name]}'")
+                       f"{layout} LOCATION '{location}'")
 
     def create(self, spec: TableSpec) -> None:
         """``CREATE TABLE IF NOT EXISTS`` with the spec's layout."""
@@ -91,10 +95,10 @@ class Warehouse:
         specs = list(specs)
         new = [s.name for s in specs if s.name not in self.locations]
         for table in new:
-            self.locations[table] = f"{self.root}/tables/{table}-{uuid.uuid4().hex[:12]}"
+            self.locations[table] = self._new_folder(table)
         self._record([{"table_name": t, "status": "created", "buckets": self.buckets} for t in new])
         for s in specs:
-            self._define(s)
+            self._define(s, self.locations[s.name])
 
     def drop(self, *specs: TableSpec) -> None:
         """``DROP TABLE IF EXISTS`` for tables of this warehouse."""
@@ -155,11 +159,27 @@ class Warehouse:
         placed.write.insertInto(self.name(spec.name))
         return int(written.get["rows"])
 
-    def overwrite(self, spec: TableSpec, rows: DataFrame) -> int:
-        """Replace a table's rows with ``rows`` (used for derived, re-computable tables)."""
+    def replace(self, spec: TableSpec, rows: DataFrame) -> None:
+        """Replace a table's rows with ``rows``, which may be read from the table itself.
+
+        The new rows go to a folder of their own, and a log entry then makes it
+        the table's folder, so a stop at any point leaves the old rows or the new.
+        The inserts and event files logged for the old folder count for the new one.
+        """
         self.create(spec)
-        self.placed(spec, rows).write.insertInto(self.name(spec.name), overwrite=True)
-        return self.count(spec.name)
+        old, new = self.locations[spec.name], self._new_folder(spec.name)
+        staged = dataclasses.replace(spec, name=f"{spec.name}_next")
+        self._define(staged, new)
+        self.placed(spec, rows).write.insertInto(self.name(staged.name))
+        self.spark.sql(f"DROP TABLE {self.name(staged.name)}")
+        if spec is STAGING_EVENTS:
+            self.loaded_files().write.mode("append").parquet(self._loaded_folder(new))
+        inserts = self.log().where((F.col("location") == old) & F.col("step").isNotNull())
+        inserts.withColumn("location", F.lit(new)).coalesce(1).write.mode("append").json(f"{self.root}/_log")
+        self.locations[spec.name] = new
+        self._record([{"table_name": spec.name, "status": "created", "buckets": self.buckets}])
+        self.spark.sql(f"DROP TABLE {self.name(spec.name)}")
+        self._define(spec, new)
 
     # -- identity ----------------------------------------------------------------
     def next_identity(self, spec: TableSpec) -> int:
@@ -185,27 +205,35 @@ class Warehouse:
         self._record([{"run": run, "step": step, "table_name": table, "status": status} | details])
 
     def _read(self, kind: str, folder: str, ddl: str) -> DataFrame:
-        """The files in a folder of the warehouse, or no rows if nothing was written there yet."""
+        """The files in a folder, or no rows if nothing was written there yet."""
         try:
-            return self.spark.read.schema(ddl).format(kind).load(f"{self.root}/{folder}")
+            return self.spark.read.schema(ddl).format(kind).load(folder)
         except AnalysisException as exc:
             if exc.getCondition() != "PATH_NOT_FOUND":
                 raise
             return self.spark.createDataFrame([], ddl)
 
     def log(self) -> DataFrame:
-        return self._read("json", "_log", LOG_DDL)
+        return self._read("json", f"{self.root}/_log", LOG_DDL)
 
-    def _loaded_folder(self) -> str:
+    def _loaded_folder(self, events_folder: str | None = None) -> str:
         # named after the staged events' folder, so that a reset forgets the files as well
-        return f"_loaded/{self.locations[STAGING_EVENTS.name].rsplit('/', 1)[1]}"
+        name = (events_folder or self.locations[STAGING_EVENTS.name]).rsplit("/", 1)[1]
+        return f"{self.root}/_loaded/{name}"
 
     def loaded_files(self) -> DataFrame:
         """``file_path`` of the event files in ``staging_events``."""
         return self._read("parquet", self._loaded_folder(), "file_path string")
 
     def add_loaded_files(self, files: DataFrame) -> None:
-        files.select("file_path").write.mode("append").parquet(f"{self.root}/{self._loaded_folder()}")
+        files.select("file_path").write.mode("append").parquet(self._loaded_folder())
+
+    def store_run_input(self, run: str, rows: DataFrame) -> None:
+        """Keep what a run works on, so that it can be finished after a stop."""
+        rows.write.parquet(f"{self.root}/_runs/{run}")
+
+    def run_input(self, run: str | None, ddl: str) -> DataFrame:
+        return self._read("parquet", f"{self.root}/_runs/{run}", ddl)
 
     def last_run(self, step: str) -> tuple[str | None, set[str]]:
         """The latest run of ``step`` over the present tables, and the tables whose insert it finished.

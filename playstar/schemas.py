@@ -144,10 +144,27 @@ QUARANTINE = TableSpec(
     description="Records that could not be loaded, with where they came from and why.",
 )
 
+EVENT_LINES = TableSpec(
+    name="event_lines",
+    ddl="file_path string, line_no int, line string",
+    description="A line of a raw event log file.",
+)
+
+USER_PROFILES = TableSpec(
+    name="user_profiles",
+    ddl=(
+        "user_id int, first_name string, last_name string, gender string, level string, "
+        "location string, last_seen timestamp_ntz"
+    ),
+    required=("user_id",),
+    key=("user_id",),
+    description="A user's newest attributes.",
+)
+
 STAGING_TABLES = (STAGING_EVENTS, STAGING_SONGS)
 STAR_TABLES = (SONGPLAYS, USERS, SONGS, ARTISTS, TIME)
 ALL_TABLES = STAGING_TABLES + STAR_TABLES
-SPECS = {spec.name: spec for spec in ALL_TABLES + (QUARANTINE,)}
+SPECS = {spec.name: spec for spec in ALL_TABLES + (QUARANTINE, EVENT_LINES, USER_PROFILES)}
 
 # Manifest length: one path per staging_events column.
 MANIFEST_LENGTH = len(STAGING_EVENTS.columns)

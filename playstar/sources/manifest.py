@@ -7,7 +7,7 @@ is configuration of fixed size, so it is checked and read before any data is.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playstar.functions.json import BRACKET_PATH_SQL
@@ -56,6 +56,17 @@ def manifest_keys(manifest: DataFrame) -> list[str]:
     return [r.key_name for r in rows]
 
 
+def read_manifest_file(spark: SparkSession, uri: str) -> DataFrame:
+    """``position, path`` from a ``{"jsonpaths": [...]}`` file; rejects any other content."""
+    parsed = spark.read.option("wholetext", "true").text(uri).select(
+        F.from_json("value", "jsonpaths array<string>").jsonpaths.alias("paths")).limit(2).collect()
+    if len(parsed) != 1 or parsed[0].paths is None:
+        raise ManifestError(f"{uri} is not one JSON object with a list of jsonpaths")
+    paths = parsed[0].paths
+    keys_from_paths(paths)
+    return spark.createDataFrame(list(enumerate(paths, start=1)), "position int, path string")
+
+
 def keys_from_paths(paths: list[str]) -> list[str]:
     """Keys of an in-memory manifest (the ``{"jsonpaths": [...]}`` form)."""
     from playstar.functions.json import key_of_path

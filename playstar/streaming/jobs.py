@@ -35,8 +35,6 @@ from playstar.streaming.sinks import VersionedSink, run_available
 
 EVENT_TIME = "_event_time"
 DEFAULT_LATENESS = "4 days"
-# Ids of one micro-batch occupy one block: batch_id * BLOCK + position.
-ID_BLOCK = 10 ** 12
 
 
 def with_event_time(stream: DataFrame) -> DataFrame:
@@ -231,9 +229,9 @@ def songplays(stream: DataFrame, songs: DataFrame, out: str, checkpoint: str,
               trigger: dict | None = None) -> DataFrame:
     """Each arriving event paired with every song of the same artist name, with unique ids.
 
-    A micro-batch's rows are numbered in songplay order inside the block
-    ``batch_id * 10**12``; a replayed batch rewrites its own folder, so ids
-    are stable across restarts and every pair lands once.
+    A micro-batch's rows are numbered in songplay order after those of the
+    batch before; a replayed batch starts from the same number and rewrites its
+    own folder, so ids are stable across restarts and every pair lands once.
     """
     sink = VersionedSink(out)
     catalog = songs.where(F.col("artist_name").isNotNull()).select(
@@ -246,8 +244,9 @@ def songplays(stream: DataFrame, songs: DataFrame, out: str, checkpoint: str,
         pairs = size_checked_join(e, catalog, ["artist"], ["artist_name"]).select(
             "start_time", "user_id", "song_id", "artist_id", "session_id", "location", "user_agent")
         numbered = assign_ordered_ids(pairs, SONGPLAY_ORDER, "songplay_id",
-                                      start=batch_id * ID_BLOCK)
+                                      start=sink.rows_before(batch.sparkSession, batch_id))
         sink.write_batch(numbered, batch_id)
+        sink.record_rows(batch.sparkSession, batch_id)
 
     run_available(stream.writeStream.foreachBatch(write), checkpoint, trigger)
     return songplays_result(stream.sparkSession, out)

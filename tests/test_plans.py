@@ -4,7 +4,6 @@ import pytest
 
 from playstar.operators import star
 from playstar.plans import reports
-from playstar.plans import star as star_jobs
 from playstar.session import read_table
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
@@ -24,8 +23,7 @@ def test_fact_join_reads_only_needed_columns(spark, sf0001):
     assert "BroadcastHashJoin" in plan
 
 
-@pytest.mark.parametrize("job", [star_jobs.dim_users, star_jobs.dim_time, star_jobs.dim_artists,
-                                 reports.top_artists, reports.plays_by_state,
+@pytest.mark.parametrize("job", [reports.top_artists, reports.plays_by_state,
                                  reports.latest_user_profile, reports.session_summary,
                                  reports.fact_songplays_strict_match],
                          ids=lambda j: j.__name__)
@@ -34,8 +32,15 @@ def test_no_python_in_plan(spark, sf0001, job):
     assert not any(node in plan for node in PYTHON_NODES)
 
 
+def test_no_python_in_star_plans(spark, sf0001):
+    events, songs = read_table(spark, sf0001, "listen_log"), read_table(spark, sf0001, "song_meta")
+    for name in ("users", "time", "artists", "songs"):
+        plan = _plan(star.STAR_BUILDERS[name](events, songs))
+        assert not any(node in plan for node in PYTHON_NODES), name
+
+
 def test_user_filter_is_pushed(spark, sf0001):
-    plan = _plan(star_jobs.dim_users(spark, sf0001))
+    plan = _plan(star.dim_users(read_table(spark, sf0001, "listen_log")))
     assert "PushedFilters: [IsNotNull(userId)]" in plan
     assert "ReadSchema: struct<firstName:string,gender:string,lastName:string,level:string,userId:int>" in plan
 
