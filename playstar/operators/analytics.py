@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playstar.functions.text import city_of, platform_of, state_of
-from playstar.functions.time import event_date, iso_week_year, weekday_sunday_zero
+from playstar.functions.time import event_date, iso_week_year, week_monday, weekday_sunday_zero
 from playstar.session import ensure_checkpoint_dir
 
 def _is_play():
@@ -182,3 +182,57 @@ def plays_by_release_decade(matched: DataFrame, catalog: DataFrame) -> DataFrame
         F.countDistinct("user_id").alias("listeners"),
         F.countDistinct("song_id").alias("songs"),
     )
+
+
+def song_chart_movement(events: DataFrame) -> DataFrame:
+    """Each song's plays and dense rank per Monday week, beside those of the week before.
+
+    A song that drops out has one more row, with no plays.
+    """
+    songs = plays(events).where("artist IS NOT NULL AND song IS NOT NULL AND ts IS NOT NULL")
+    weekly = songs.groupBy(week_monday("ts").alias("week_start"), "artist", "song").agg(
+        F.count(F.lit(1)).alias("plays")).checkpoint(eager=True)
+    # few different counts occur in a week, however many songs it has
+    ranks = weekly.select("week_start", "plays").distinct().withColumn("rank", F.dense_rank().over(
+        Window.partitionBy("week_start").orderBy(F.desc("plays"))))
+    ranked = weekly.join(ranks, ["week_start", "plays"])
+    none, no_rank = F.lit(0).cast("bigint"), F.lit(None).cast("int")
+    now = ranked.select("week_start", "artist", "song", "plays", "rank",
+                        none.alias("previous_plays"), no_rank.alias("previous_rank"))
+    later = ranked.select(F.date_add("week_start", 7).alias("week_start"), "artist", "song", none.alias("plays"),
+                          no_rank.alias("rank"), F.col("plays").alias("previous_plays"), F.col("rank").alias("previous_rank"))
+    last = weekly.agg(F.max("week_start")).first()[0]
+    return now.unionByName(later).where(F.col("week_start") <= F.lit(last).cast("date")).groupBy(
+        "week_start", "artist", "song").agg(
+        *(F.max(c).alias(c) for c in ("plays", "rank", "previous_plays", "previous_rank")))
+
+
+def peak_concurrent_plays(events: DataFrame) -> DataFrame:
+    """Per day on which a play starts: its plays, the most that run at one instant, and the first such instant.
+
+    A play runs for its length in whole seconds; repeated records count once.
+    Starts and ends are summed per instant, then within each hour; the number
+    running when an hour begins comes from the totals of the hours before, one
+    row an hour.
+    """
+    seconds = F.round("length")
+    counted = plays(events).where("ts IS NOT NULL").distinct().where((seconds >= 1) & (seconds < float("inf")))
+    # no play outlasts the calendar
+    seconds = F.least(seconds, F.lit(2.5e11)).cast("bigint")
+    instants = ((F.col("ts"), 1, 1), (F.timestamp_add("SECOND", seconds, F.col("ts")), -1, 0),
+                (F.to_date("ts").cast("timestamp_ntz"), 0, 0))
+    changes = counted.select(F.inline(F.array(*(
+        F.struct(at.alias("at"), F.lit(change).alias("change"), F.lit(starts).alias("starts"))
+        for at, change, starts in instants)))).groupBy("at").agg(
+        F.sum("change").alias("change"), F.sum("starts").alias("starts"))
+    changes = changes.select("*", F.to_date("at").alias("event_date"), F.hour("at").alias("hour")).checkpoint(eager=True)
+    before = Window.orderBy("event_date", "hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = changes.groupBy("event_date", "hour").agg(F.sum("change").alias("total")).select(
+        "event_date", "hour", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("running"))
+    within = Window.partitionBy("event_date", "hour").orderBy("at")
+    running = changes.withColumn("so_far", F.sum("change").over(within)).join(hours, ["event_date", "hour"]).withColumn(
+        "running", F.col("running") + F.col("so_far"))
+    days = running.groupBy("event_date").agg(
+        F.sum("starts").alias("plays"), F.max("running").alias("peak_plays"),
+        F.min_by("at", F.struct(-F.col("running"), F.col("at"))).alias("peak_at"))
+    return days.where("plays > 0")

@@ -12,10 +12,11 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playstar.operators import star
+from playstar.plans.loads import split_records
 from playstar.plans.warehouse import Warehouse
 from playstar.schemas import (
     QUARANTINE,
@@ -77,39 +78,17 @@ def load_staging(wh: Warehouse, raw: RawInputs, on_error: str = "continue") -> l
 
 
 def load_staging_with_quarantine(wh: Warehouse, raw: RawInputs) -> list[StepResult]:
-    """Load every good record; bad event lines and song files go to ``quarantine``.
-
-    The good rows are written in one pass that also counts the bad ones
-    (``observe``); only when there are bad records is the input parsed a
-    second time to write them, so clean input is read and parsed once and
-    nothing is held in memory between the two writes.
-    """
+    """Load every good record; bad event lines and song files go to ``quarantine``."""
     wh.create_all((STAGING_EVENTS, STAGING_SONGS, QUARANTINE))
     run = uuid.uuid4().hex
     keys = manifest_keys(raw.manifest)
     results = []
-
-    def split_load(target, parse, good, bad, source):
-        seen = Observation(f"bad_{target.name}_{uuid.uuid4().hex[:8]}")
-        parsed = parse().observe(seen, F.count(F.col(ev.REASON)).alias("bad"))
-        rows = wh.append(target, good(parsed))
-        if seen.get["bad"]:
-            wh.append(QUARANTINE, bad(parse()).select(F.lit(target.name).alias("source"), *source))
-        return rows
-
-    rows = split_load(
-        STAGING_EVENTS, lambda: ev.parse_event_lines(raw.event_lines, keys),
-        lambda p: ev.good_event_rows(p).drop("file_path", "line_no"), ev.bad_event_rows,
-        ["file_path", "line_no", F.col("line").alias("raw"), "reason"])
-    results.append(StepResult(STAGING_EVENTS.name, rows))
-    rows = split_load(
-        STAGING_SONGS, lambda: sg.parse_song_files(raw.song_files),
-        lambda p: sg.good_song_rows(p).drop("file_path"), sg.bad_song_rows,
-        ["file_path", F.lit(None).cast("int").alias("line_no"), F.col("body").alias("raw"),
-         "reason"])
-    results.append(StepResult(STAGING_SONGS.name, rows))
-    for r in results:
-        wh.record_step(run, "load_staging", r.table_name, r.status, rows_appended=r.rows)
+    for spec, parsed, text in ((STAGING_EVENTS, ev.parse_event_lines(raw.event_lines, keys), "line"),
+                               (STAGING_SONGS, sg.parse_song_files(raw.song_files), "body")):
+        good, bad = split_records(spec, parsed, text)
+        wh.append(QUARANTINE, bad)
+        results.append(StepResult(spec.name, wh.append(spec, good.select(*spec.columns))))
+        wh.record_step(run, "load_staging", spec.name, "ok", rows_appended=results[-1].rows)
     return results
 
 

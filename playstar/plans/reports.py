@@ -69,6 +69,18 @@ def top_songs_per_day(spark: SparkSession, tables_dir: str, k: int = 5) -> DataF
     return analytics.top_songs_per_day(_events(spark, tables_dir), k)
 
 
+def song_chart_movement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per week, each song's plays and chart place beside those of the week before."""
+    ensure_checkpoint_dir(spark)
+    return analytics.song_chart_movement(_events(spark, tables_dir))
+
+
+def peak_concurrent_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, the most songs playing at the same moment, and when."""
+    ensure_checkpoint_dir(spark)
+    return analytics.peak_concurrent_plays(_events(spark, tables_dir))
+
+
 def error_rate_by_page(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily share of error responses per page."""
     return analytics.error_rate_by_page(_events(spark, tables_dir))
@@ -588,3 +600,27 @@ SELECT CASE WHEN c.year > 0 THEN CAST(floor(c.year / 10) * 10 AS INT) END AS dec
        count(*) AS plays, count(DISTINCT m.user_id) AS listeners, count(DISTINCT m.song_id) AS songs
 FROM m LEFT JOIN c ON m.song_id = c.song_id GROUP BY 1
 """
+
+SONG_CHART_MOVEMENT_SQL = """
+WITH w AS (SELECT CAST(date_trunc('week', ts) AS DATE) AS week_start, artist, song, count(*) AS plays
+           FROM listen_log WHERE page = 'Play' AND artist IS NOT NULL AND song IS NOT NULL AND ts IS NOT NULL
+           GROUP BY ALL),
+r AS (SELECT *, CAST(dense_rank() OVER (PARTITION BY week_start ORDER BY plays DESC) AS INT) AS rank,
+             CAST(week_start + INTERVAL 7 DAY AS DATE) AS following FROM w)
+SELECT coalesce(n.week_start, p.following) AS week_start, coalesce(n.artist, p.artist) AS artist,
+       coalesce(n.song, p.song) AS song, coalesce(n.plays, 0) AS plays, n.rank AS rank,
+       coalesce(p.plays, 0) AS previous_plays, p.rank AS previous_rank
+FROM r n FULL JOIN r p ON n.week_start = p.following AND n.artist = p.artist AND n.song = p.song
+WHERE coalesce(n.week_start, p.following) <= (SELECT max(week_start) FROM w)
+"""
+
+PEAK_CONCURRENT_PLAYS_SQL = """
+WITH p AS (SELECT DISTINCT * FROM listen_log WHERE page = 'Play' AND ts IS NOT NULL),
+s AS (SELECT ts AS started, ts + to_seconds(CAST(round(length) AS BIGINT)) AS ended
+      FROM p WHERE isfinite(length) AND round(length) >= 1),
+d AS (SELECT CAST(started AS DATE) AS event_date, count(*) AS plays FROM s GROUP BY 1),
+c AS (SELECT started AS moment FROM s UNION SELECT CAST(event_date AS TIMESTAMP) FROM d),
+n AS (SELECT moment, count(*) AS running FROM c JOIN s ON started <= moment AND ended > moment GROUP BY moment)
+SELECT event_date, any_value(plays) AS plays, max(running) AS peak_plays, arg_min(moment, (-running, moment)) AS peak_at
+FROM n JOIN d ON CAST(moment AS DATE) = event_date GROUP BY event_date
+"""

@@ -35,6 +35,8 @@ CASES = [
     (r.load_audit, r.LOAD_AUDIT_SQL),
     (r.duplicate_key_report, r.DUPLICATE_KEY_REPORT_SQL),
     (r.orphan_songplays, r.ORPHAN_SONGPLAYS_SQL),
+    (r.song_chart_movement, r.SONG_CHART_MOVEMENT_SQL),
+    (r.peak_concurrent_plays, r.PEAK_CONCURRENT_PLAYS_SQL),
     (r.plays_by_release_decade, r.PLAYS_BY_RELEASE_DECADE_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
