@@ -58,7 +58,7 @@ def manifest_keys(manifest: DataFrame) -> list[str]:
 
 def read_manifest_file(spark: SparkSession, uri: str) -> DataFrame:
     """``position, path`` from a ``{"jsonpaths": [...]}`` file; rejects any other content."""
-    parsed = spark.read.option("wholetext", "true").text(uri).select(
+    parsed = spark.read.text(uri, wholetext=True).select(
         F.from_json("value", "jsonpaths array<string>").jsonpaths.alias("paths")).limit(2).collect()
     if len(parsed) != 1 or parsed[0].paths is None:
         raise ManifestError(f"{uri} is not one JSON object with a list of jsonpaths")
