@@ -7,9 +7,8 @@ Candidates are verified by the exact similarity of all their shingles, the
 verified links are joined by distributed union-find, and of every component one
 line stays: the first by document id and place.
 
-The signature is made from the shingles that begin a word, within it and the next
-one; in scripts that don't separate words every character begins one.  A changed character touches as large a part of
-these as of all shingles, so they find the same pairs at a sixth of the work.
+The signature is made from all shingles of the line, so lines without blanks, such
+as addresses, rows of a table or encoded data, are found like any others.
 
 The lines of a small bucket are compared with each other, those of a larger one
 with its first line.  Lines like that one are settled, so a very large group of
@@ -33,7 +32,7 @@ BANDS, BAND_VALUES = 8, 4
 #: Lines in a bucket that are compared with each other.
 SMALL_BUCKET = 8
 
-_ALL_SHINGLES = rf"(?=(.{{{SHINGLE}}}))"
+_ALL_SHINGLES = rf"(?s)(?=(.{{{SHINGLE}}}))"
 
 
 def _permutation(number: int) -> Column:
@@ -60,14 +59,8 @@ def _signatures(lines: DataFrame) -> DataFrame:
 
     ``at`` and ``last`` are hashes of two of its places, equal if it has only one.
     """
-    # characters of scripts without spaces take three bytes each and count as words
-    spaced = F.when(F.octet_length("line") > 2 * F.length("line"),
-                    F.regexp_replace("line", r"([฀-￿])", "$1 ")).otherwise(F.col("line"))
-    words = lines.where("line != ''").select("line_id", _place().alias("at"), F.split(spaced, " ").alias("words"))
-    words = words.select("line_id", "at", F.explode(F.arrays_zip(
-        F.col("words").alias("word"), F.slice("words", 2, F.size("words")).alias("next"))).alias("pair"))
-    hashed = words.select("line_id", "at", F.hash(F.substring(
-        F.concat("pair.word", F.lit(" "), F.coalesce("pair.next", F.lit(""))), 1, SHINGLE)).alias("hash"))
+    shingles = lines.where("line != ''").select("line_id", _place().alias("at"), F.explode(_shingles(F.col("line"))).alias("shingle"))
+    hashed = shingles.select("line_id", "at", F.hash("shingle").alias("hash"))
     least = hashed.groupBy("line_id").agg(
         F.min("at").alias("at"), F.max("at").alias("last"),
         *(F.min(F.col("hash").bitwiseXOR(_permutation(i))).alias(f"least_{i}")
@@ -81,10 +74,13 @@ def _place() -> Column:
     return F.xxhash64("doc", "line_no")
 
 
-def _shingle_set(line: Column) -> Column:
-    shingles = F.when(F.length(line) < SHINGLE, F.array(line)).otherwise(
+def _shingles(line: Column) -> Column:
+    return F.when(F.length(line) < SHINGLE, F.array(line)).otherwise(
         F.regexp_extract_all(line, F.lit(_ALL_SHINGLES), 1))
-    return F.array_distinct(F.transform(shingles, lambda x: F.hash(x)))
+
+
+def _shingle_set(line: Column) -> Column:
+    return F.array_distinct(F.transform(_shingles(line), lambda x: F.hash(x)))
 
 
 def _alike(pairs: DataFrame, candidates: DataFrame, similarity: float) -> DataFrame:

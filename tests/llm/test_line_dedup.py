@@ -74,6 +74,19 @@ def test_many_variants_of_a_line_and_unlike_lines_in_a_bucket(spark):
     assert got == plain_dedup(dict(enumerate(texts)))
 
 
+def test_lines_without_blanks(spark):
+    rng, texts = random.Random(3), []
+    for i in range(60):
+        path = "".join(rng.choices("abcdefghij/-", k=90))
+        texts += [f"https://example.org/{path}?page=1", f"https://example.org/{path}?page=2"]
+        row = "\t".join(str(rng.randrange(10 ** 6)) for _ in range(20))
+        texts += [f"{i + 100}\t{row}", f"{i + 500}\t{row}"]
+    texts += ["abcd\refgh\rijkl"] * 2
+    frame = spark.createDataFrame([(i, t, "", 0) for i, t in enumerate(texts)], SCHEMA)
+    got = {r.doc_id: r.text for r in drop_repeated_lines(frame).collect()}
+    assert got == {i: "" if i % 2 else t for i, t in enumerate(texts)}
+
+
 def test_empty_table_repeated_rows_and_missing_ids(spark):
     frame = spark.createDataFrame([], SCHEMA)
     assert drop_repeated_lines(frame).collect() == []
