@@ -7,6 +7,7 @@ stage before kept.  All but the last return the columns of ``docs``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playstar.llm.language_id import fit_language_model, identify_languages
 from playstar.llm.line_dedup import drop_repeated_lines
@@ -30,9 +31,18 @@ def drop_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The first document of every group of nearly equal ones."""
-    first = simhash_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    """The first document by id of every group of nearly equal ones.
+
+    Rows count one by one, also if they repeat an id or have none; those without
+    an id come last.
+    """
+    # written once, so that every later step sees the same keys
+    rows = stored(docs.withColumn("__row", F.monotonically_increasing_id()), "keyed-documents")
+    groups = simhash_groups(rows, "__row").select(F.col("doc_id").alias("__row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "__row")
+    first = rows.select("__row", "doc_id").join(groups, "__row").groupBy("component_id").agg(
+        F.min_by("__row", order).alias("__row"))
+    return rows.join(first, "__row", "left_semi").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -14,6 +14,13 @@ def test_stages_keep_columns_and_end_in_sequences(spark, sf0001):
     assert counts[0] * 0.97 <= counts[1] == counts[2] > counts[3] > 0
 
 
+def test_one_row_of_each_group_stays_without_or_with_repeated_ids(spark):
+    a, b, c = ("alpha beta gamma delta", "one two three four five", "red green blue black white")
+    docs = spark.createDataFrame([(2, a), (2, a), (1, a), (None, a), (None, b), (7, c), (7, c)], "doc_id long, text string")
+    got = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert sorted(map(tuple, got.collect()), key=str) == [(1, a), (7, c), (None, b)]
+
+
 def test_run_packs_what_the_stages_keep(spark, sf0001):
     pieces = corpus_pipeline.run(spark, sf0001).toPandas()
     lengths = pieces.groupby("sequence_id")["length"].sum()
