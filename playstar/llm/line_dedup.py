@@ -10,11 +10,13 @@ line stays: the first by document id and place.
 The signature is made from all shingles of the line, so lines without blanks, such
 as addresses, rows of a table or encoded data, are found like any others.
 
-The lines of a small bucket are compared with each other, those of a larger one
-with its first line.  Lines like that one are settled, so a very large group of
-variants costs one comparison each.  The others, such as lines that quote the
-same passage, are dealt to finer buckets by another band, and so on.  All steps
-are DataFrame operations.
+The lines of a small bucket are compared with each other.  In a larger one the
+first line is compared with the others, those found alike with the rest, and so on,
+so a very large group of variants costs few comparisons each and stays whole even
+if most of its lines are alike only through others.  The lines not reached, such as
+those that quote the same passage, are dealt to new buckets by their rarest
+shingles, which loses no pair.  There the same is done again, and what is still not
+reached is compared with each other.  All steps are DataFrame operations.
 """
 
 from __future__ import annotations
@@ -31,6 +33,8 @@ SHINGLE, SIMILARITY = 9, 0.8
 BANDS, BAND_VALUES = 8, 4
 #: Lines in a bucket that are compared with each other.
 SMALL_BUCKET = 8
+#: Lines of a larger bucket that are compared with the rest in the first turn, about.
+LEADERS = 32
 
 _ALL_SHINGLES = rf"(?s)(?=(.{{{SHINGLE}}}))"
 
@@ -83,15 +87,14 @@ def _shingle_set(line: Column) -> Column:
     return F.array_distinct(F.transform(_shingles(line), lambda x: F.hash(x)))
 
 
-def _alike(pairs: DataFrame, candidates: DataFrame, similarity: float) -> DataFrame:
-    """The pairs ``a, b`` of line ids whose lines are alike."""
+def _compared(pairs: DataFrame, candidates: DataFrame) -> DataFrame:
+    """``a, b, near`` for pairs of line ids, with the similarity of their lines."""
     sets = candidates.select("line_id", "shingles")
     pairs = pairs.toDF("a", "b").distinct().join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
-    n, m = F.size("x"), F.size("y")
-    # sets of too unlike sizes need no comparison; the form below counts the common shingles once
-    alike = F.size(F.array_intersect("x", "y")) * (1 + similarity) >= similarity * (n + m) - 1e-9
-    pairs = pairs.where(F.least(n, m) >= similarity * F.greatest(n, m) - 1e-9).where(alike)
-    return stored(pairs.select("a", "b"), "alike")
+    # the array of one number makes the common shingles counted once
+    common = F.array(F.size(F.array_intersect("x", "y")))
+    near = F.transform(common, lambda n: n / (F.size("x") + F.size("y") - n))
+    return pairs.select("a", "b", near[0].alias("near"))
 
 
 def _shared(buckets: DataFrame) -> DataFrame:
@@ -100,32 +103,85 @@ def _shared(buckets: DataFrame) -> DataFrame:
     return stored(buckets.join(sizes.where("size > 1"), "bucket"), "buckets")
 
 
+def _spread(large: DataFrame, candidates: DataFrame, similarity: float) -> tuple[list[DataFrame], DataFrame]:
+    """Links from the first line of each bucket on to all that it reaches, and the rows not reached.
+
+    Every line reached is compared with those not reached yet, few at first and
+    many more each turn, as most lines of a dense group are reached by
+    a few.  Distances to the first line rule out pairs: by the triangle
+    inequality, those of two like lines differ by at most ``1 - similarity``.
+    """
+    others = large.where("line_id != first")
+    compared = stored(_compared(others.select("first", "line_id"), candidates).toDF("first", "line_id", "near"), "compared")
+    rows = stored(others.join(compared, ["first", "line_id"]).select("bucket", "size", "line_id", "near"), "compared-rows")
+    alike = F.col("near") >= similarity - 1e-9
+    links = [compared.where(alike).select("first", "line_id")]
+    waiting, left, share = rows.where(alike), rows.where(~alike), LEADERS
+    while True:
+        meet = waiting.join(left.select("bucket").distinct(), "bucket", "left_semi")
+        turn = F.pmod(F.xxhash64("line_id"), F.ceil(F.col("size") / share)) == 0
+        meet = stored(meet.withColumn("turn", turn), "waiting")
+        if not meet.take(1):
+            return links, left.select("bucket", "line_id", "near")
+        leaders = meet.where("turn").select("bucket", F.col("line_id").alias("leader"), F.col("near").alias("leader_near"))
+        pairs = stored(leaders.join(left, "bucket").where(
+            F.abs(F.col("near") - F.col("leader_near")) <= 1 - similarity + 1e-9), "pairs")
+        links.append(stored(_compared(pairs.select("leader", "line_id"), candidates).where(alike).select(
+            F.col("a").alias("leader"), F.col("b").alias("line_id")), "alike"))
+        reached = stored(pairs.join(links[-1], ["leader", "line_id"]).select("bucket", "size", "line_id", "near").distinct(), "reached")
+        waiting = meet.where("not turn").drop("turn").unionByName(reached)
+        left = stored(left.join(reached, ["bucket", "line_id"], "left_anti"), "left")
+        share *= LEADERS
+
+
+def _by_rare_shingles(lines: DataFrame, candidates: DataFrame, similarity: float) -> DataFrame:
+    """Deal lines to buckets in which all like ones meet.
+
+    Two like lines have so many shingles in common that, with the shingles in one
+    order, the first few of each hold a common one.  The rarest come first, so
+    what many lines quote doesn't bring them together.
+    """
+    shingles = stored(lines.join(candidates.select("line_id", "shingles"), "line_id").select(
+        "line_id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle")), "shingles")
+    counts = shingles.groupBy("shingle").agg(F.count("line_id").alias("lines")).where("lines > 1")
+    ranked = shingles.join(counts, "shingle").groupBy("line_id", "n").agg(
+        F.array_sort(F.collect_list(F.struct("lines", "shingle"))).alias("common"))
+    # shingles that no other line has come before the common ones
+    first = F.size("common") - F.ceil(F.col("n") * similarity - 1e-9) + 1
+    return ranked.select("line_id", F.explode(F.slice(
+        "common", F.lit(1), F.greatest(first, F.lit(0)).cast("int"))).alias("rare")).select(
+        F.col("rare.shingle").cast("long").alias("bucket"), "line_id")
+
+
+def _within(rows: DataFrame, candidates: DataFrame, similarity: float) -> DataFrame:
+    """Links among ``bucket, line_id, near``, whose ``near`` is the similarity to one line of the bucket."""
+    a, b = (rows.select("bucket", F.col("line_id").alias(x), F.col("near").alias(f"near_{x}")) for x in "ab")
+    pairs = a.join(b, "bucket").where((F.col("a") < F.col("b")) & (
+        F.abs(F.col("near_a") - F.col("near_b")) <= 1 - similarity + 1e-9))
+    return stored(_compared(pairs.select("a", "b"), candidates).where(
+        F.col("near") >= similarity - 1e-9).select("a", "b"), "alike")
+
+
 def _verified_links(shared: DataFrame, candidates: DataFrame, similarity: float) -> DataFrame:
-    """Links ``a, b`` among lines that share a bucket, given as by :func:`_shared`."""
-    links = []
-    for depth in range(1, BANDS + 1):
-        small = shared.where(F.col("size") <= SMALL_BUCKET)
-        large = shared.where((F.col("size") > SMALL_BUCKET) & (F.col("line_id") != F.col("first")))
-        within = small.select("bucket", F.col("line_id").alias("a")).join(
-            small.select("bucket", F.col("line_id").alias("b")), "bucket").where("a < b")
-        links.append(_alike(within.select("a", "b").union(large.select("first", "line_id")), candidates, similarity))
-        settled = links[-1].toDF("first", "line_id")
-        finer = F.xxhash64("bucket", F.get("bands", (F.col("band") + depth) % BANDS))
-        left = large.join(settled, ["first", "line_id"], "left_anti").join(
-            candidates.select("line_id", "bands"), "line_id")
-        shared = _shared(left.select(finer.alias("bucket"), "band", "line_id"))
-        if not shared.take(1):
-            break
+    """Links ``a, b`` that connect all like lines that share a bucket, given as by :func:`_shared`."""
+    large = F.col("size") > SMALL_BUCKET
+    links, left = _spread(shared.where(large), candidates, similarity)
+    links.append(_within(shared.where(~large).withColumn("near", F.lit(1.0)), candidates, similarity))
+    if left.take(1):
+        finer = _shared(_by_rare_shingles(left.select("line_id").distinct(), candidates, similarity))
+        more, left = _spread(finer.where(large), candidates, similarity)
+        small = finer.where(~large).select("bucket", "line_id", F.lit(1.0).alias("near"))
+        links += [*more, _within(small.unionByName(left), candidates, similarity)]
     return reduce(DataFrame.union, links)
 
 
 def _groups(lines: DataFrame, similarity: float) -> DataFrame:
     """``line_id, component`` for lines with a repeat or a like line."""
     signatures = stored(_signatures(lines), "signatures")
-    shared = _shared(signatures.select("line_id", F.posexplode("bands").alias("band", "bucket")))
-    wanted = signatures.join(shared.select("line_id").distinct(), "line_id").select("at", "bands")
+    shared = _shared(signatures.select("line_id", F.explode("bands").alias("bucket")))
+    wanted = signatures.join(shared.select("line_id").distinct(), "line_id").select("at")
     candidates = lines.withColumn("at", _place()).join(wanted, "at").dropDuplicates(["line_id"])
-    candidates = stored(candidates.select("line_id", "bands", _shingle_set(F.col("line")).alias("shingles")), "candidates")
+    candidates = stored(candidates.select("line_id", _shingle_set(F.col("line")).alias("shingles")), "candidates")
     alike = connected_components(_verified_links(shared, candidates, similarity)).toDF("line_id", "component")
     repeated = signatures.where("last != at").join(alike, "line_id", "left_anti")
     return stored(alike.union(repeated.select("line_id", "line_id")), "groups")

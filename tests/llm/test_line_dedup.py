@@ -74,6 +74,23 @@ def test_many_variants_of_a_line_and_unlike_lines_in_a_bucket(spark):
     assert got == plain_dedup(dict(enumerate(texts)))
 
 
+def test_a_large_group_alike_only_through_its_original(spark):
+    rng = random.Random(4)
+    base = " ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(16))
+    # made-up typing errors, one in each line
+    texts = [base] + [base[:i] + c + base[i + 1:] for i in range(8, 100, 3) for c in "QXYZ"]
+    # lines that share a passage and are alike only in pairs
+    passage = " ".join("".join(rng.choices("klmnopqrst", k=6)) for _ in range(12))
+    for _ in range(40):
+        own = "".join(rng.choices("uvwxyz", k=45))
+        texts += [f"{passage} {own}", f"{passage} {own}!"]
+    frame = spark.createDataFrame([(i, t, "", 0) for i, t in enumerate(texts)], SCHEMA)
+    got = {r.doc_id: r.text for r in drop_repeated_lines(frame).collect()}
+    kept, needed = {i for i, t in got.items() if t}, {i for i, t in plain_dedup(dict(enumerate(texts))).items() if t}
+    # signatures may miss a pair that is barely alike
+    assert needed <= kept and len(kept - needed) <= 0.02 * len(texts)
+
+
 def test_lines_without_blanks(spark):
     rng, texts = random.Random(3), []
     for i in range(60):
