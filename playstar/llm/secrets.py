@@ -1,7 +1,7 @@
 """Find secrets in texts, with a random forest that removes false positives.
 
-Every long run of letters, digits and key characters that holds a digit is a
-candidate.  A random forest, trained on labelled findings, judges it by its
+Every value that follows an assignment, and elsewhere every long run of letters,
+digits and key characters that holds a digit, is a candidate.  A random forest, trained on labelled findings, judges it by its
 length, the changes between kinds of characters, how much of it dictionary words
 cover, the document's path, and the words around it.
 """
@@ -18,7 +18,11 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-CANDIDATE = re.compile(r"(?<![\w+/=-])(?=[A-Za-z+/=_-]*[0-9])[\w+/=-]{12,}", re.ASCII)
+#: Equals signs that pad a value, not those of an assignment.
+_PADDING = r"""(?:==(?![\w+/=-])|=(?![ \t]*["'`]?[\w+/=-]))?"""
+CANDIDATE = re.compile(
+    rf"""[=:]>?[ \t]*["'`]?(?!//)(?P<assigned>[\w+/@#$%^*!~-]+{_PADDING})"""
+    rf"""|(?<![\w+/-])(?P<run>(?=[A-Za-z+/_-]*[0-9])[\w+/-]{{12,}}{_PADDING})""", re.ASCII)
 CONTEXT = 60
 _WORD = re.compile(r"[^\W\d_]+|[=:]")
 _PATH_SLOTS, _WORD_SLOTS = 8, 16
@@ -89,9 +93,10 @@ def find_secrets(documents: DataFrame, model: SecretModel, path: Column | None =
             rows = []
             for doc_id, text, where in zip(*(c.to_pylist() for c in batch.columns)):
                 for m in CANDIDATE.finditer(text or ""):
-                    before, after = text[max(0, m.start() - CONTEXT):m.start()], text[m.end():m.end() + CONTEXT]
-                    rows.append((doc_id, m.start(), m.end() - m.start(),
-                                 features(m.group(), before, after, where or "", dictionary)))
+                    start, end = m.span(m.lastgroup)
+                    before, after = text[max(0, start - CONTEXT):start], text[end:end + CONTEXT]
+                    rows.append((doc_id, start, end - start,
+                                 features(text[start:end], before, after, where or "", dictionary)))
             columns = list(zip(*rows)) or [()] * 4
             kinds = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.float64())]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],

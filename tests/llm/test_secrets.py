@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from playstar.llm.secrets import find_secrets, fit_secret_model
+from playstar.llm.secrets import CANDIDATE, find_secrets, fit_secret_model
 
 WORDS = "the build server reads its settings from this file before each release".split()
 
@@ -34,3 +34,15 @@ def test_held_out_findings_and_odd_rows(spark, model):
     got = {(r.doc_id, r.start, r.length) for r in find_secrets(frame, model).collect() if r.doc_id >= 0}
     assert len(got & expected) > 0.97 * len(expected) and len(got - expected) < 0.03 * len(expected)
     assert find_secrets(frame.limit(0), model).collect() == []
+
+
+@pytest.mark.parametrize("text,values", [
+    # made-up keys and passwords
+    ("api_key=AbC123dEf456GhI789", ["AbC123dEf456GhI789"]),
+    ("AWS_SECRET=AbC123dEf456==\nDB_PASSWORD = 'correcthorse'", ["AbC123dEf456==", "correcthorse"]),
+    ("/login?user=ann&token=a1b2c3d4e5f6g7", ["ann", "a1b2c3d4e5f6g7"]),
+    ('{"password": "p@ss!w"}', ["p@ss!w"]),
+    ("commit 0123456789abcdef and https://a1b2c3d4e5f6g7", ["0123456789abcdef", "//a1b2c3d4e5f6g7"]),
+])
+def test_candidates_are_the_values_alone(text, values):
+    assert [m[m.lastgroup] for m in CANDIDATE.finditer(text)] == values
