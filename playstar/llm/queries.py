@@ -15,6 +15,7 @@ from playstar.llm.language_id import fit_language_model, identify_languages
 from playstar.llm.line_dedup import drop_repeated_lines
 from playstar.llm.mixing import repetitions
 from playstar.llm.nearest import top_inner_products
+from playstar.llm.ngram_model import score_texts
 from playstar.llm.packing import pack_documents
 from playstar.llm.quality import fit_quality_model, score_quality
 from playstar.llm.simhash import simhash_groups
@@ -27,9 +28,9 @@ def ranks_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
-def _held_out() -> Column:
+def _held_out(fold: int = 0) -> Column:
     """A fifth of the documents, by a checksum of their id, is never learned from."""
-    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == fold, F.lit(False))
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,3 +84,10 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = fit_quality_model(documents, read_table(spark, tables_dir, "labels").where(~_held_out()))
     return score_quality(documents, model).select(
         "doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_log_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is to a trigram model of the others."""
+    scores = score_texts(read_table(spark, tables_dir, "documents"), ~_held_out(1))
+    return scores.select("doc_id", _held_out(1).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
