@@ -11,10 +11,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playstar.llm.importance import draw_like_target
 from playstar.llm.language_id import fit_language_model, identify_languages
 from playstar.llm.line_dedup import drop_repeated_lines
 from playstar.llm.mixing import repetitions
 from playstar.llm.nearest import top_inner_products
+from playstar.llm.negatives import hard_negatives
 from playstar.llm.ngram_model import score_texts
 from playstar.llm.packing import pack_documents
 from playstar.llm.quality import fit_quality_model, score_quality
@@ -91,3 +93,16 @@ def document_log_probabilities(spark: SparkSession, tables_dir: str) -> DataFram
     scores = score_texts(read_table(spark, tables_dir, "documents"), ~_held_out(1))
     return scores.select("doc_id", _held_out(1).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")
+
+
+def documents_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by their likeness to the texts of ``benchmark``."""
+    drawn = draw_like_target(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def vector_hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth vector, with every seventh label moved on by one."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = read_table(spark, tables_dir, "embeddings").withColumn("label", label)
+    return hard_negatives(vectors, F.col("vec_id") % 100 == 0)
