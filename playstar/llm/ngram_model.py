@@ -2,12 +2,18 @@
 
 Every text is cut into words that end with an end mark.  The words are hashed to
 64 bits, so two different ones count as one with a chance of about one in 10**19.
-The texts become blocks of about a million words.  Each block asks every shard
-once for the different trigrams that the shard holds, and says how often it has
-them in texts to learn from.  A shard adds these counts up to an Elias-Fano trie
-(:mod:`playstar.llm.ngram_trie`), searches it for what was asked, and answers each
-block.  So the model may be as large as the corpus: no task holds more than
-one shard of it, and a trigram that all texts share is asked for once a block.
+The texts become blocks of about a million words, and all that is asked of the
+corpus is asked once a block, in two exchanges:
+
+* Each block sends its different words, with how often it has them in texts to
+  learn from.  The shards add up the counts and number the words.
+* Each block sends its different trigrams in the same way.  A shard makes an
+  Elias-Fano trie of them (:mod:`playstar.llm.ngram_trie`) and searches it for what
+  each block asked.
+
+So the model may be as large as the corpus: no task holds more than one shard of
+it, and a trigram that all texts share is asked for once a block.  The blocks
+lie in a bucketed table, so the answers come to them and they don't move.
 
 A word's probability after two others blends three estimates: its share after
 both words, after the last one, and in the corpus.  The shorter contexts get the
@@ -16,6 +22,7 @@ weight of ``PAIR_PRIOR`` and ``TRIPLE_PRIOR`` words that were seen after the lon
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from functools import cache
 
@@ -27,6 +34,7 @@ from pyspark.sql import functions as F
 
 from playstar.llm.ngram_trie import NgramTrie, restored
 from playstar.llm.store import stored
+from playstar.session import scratch_dir
 
 PAIR_PRIOR, TRIPLE_PRIOR = 1000.0, 3.0
 #: Words in a block, trigrams asked of a shard and different words in a shard, at most or about.
@@ -37,8 +45,8 @@ _START, _END = np.uint64(0), np.uint64(1)
 _BLANKS = (32, *range(9, 14))
 
 _BLOCK = "block long, words binary, tokens binary, rows array<long>, ids array<long>, learns array<boolean>, learned long"
-_MESSAGE = "kind string, shard int, block long, words binary, triples binary, counts binary"
-_ANSWER = "kind string, shard int, block long, answer binary, different long"
+_MESSAGE = "shard int, block long, asked binary, counts binary"
+_ANSWER = "of_words boolean, shard int, block long, first binary, second binary, different long"
 _SCORE = ("row long, doc_id long, n_tokens long, n_known long, base_score double, score double")
 
 
@@ -148,122 +156,142 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 @cache
 def _arrow(ddl: str) -> pa.Schema:
-    kinds = {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary(), "string": pa.string(), "double": pa.float64(),
+    kinds = {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary(), "boolean": pa.bool_(), "double": pa.float64(),
              "array<long>": pa.list_(pa.int64()), "array<boolean>": pa.list_(pa.bool_())}
     return pa.schema([(name, kinds[kind]) for name, kind in (c.split() for c in ddl.split(", "))])
 
 
 class _Block:
-    """A block's words in order, with its different trigrams and the shards that hold them."""
+    """A block's words in order, with its different words and how often they are learned from."""
 
-    def __init__(self, row: dict, word_shards: int, shards: int):
+    def __init__(self, row: dict):
         self.words, self.tokens = _unpack(row["words"]), _unpack(row["tokens"]).astype(np.int64)
-        start = int(np.flatnonzero(self.words == _START)[0]) if _START in self.words else -1
-        marks = self.tokens == start
+        self.start = int(np.flatnonzero(self.words == _START)[0]) if _START in self.words else -1
+        marks = self.tokens == self.start
         text = np.cumsum(marks)
         #: The scored words, and the text of each.
         self.scored = np.flatnonzero(~marks[2:-1]) + 2
         self.text = text[self.scored] - text[2]
-        learns = np.zeros(len(self.tokens))
-        learns[self.scored] = np.array(row["learns"], float)[self.text] if len(self.scored) else 0
-        self.often = np.bincount(self.tokens, learns, len(self.words)).astype(np.int64)
-        self.starts = start
-        if start >= 0:  # a text's start is seen as often as its first word
-            self.often[start] = learns[2:][marks[1:-1]].sum()
-        # trigrams by where they start; those with a start mark in the middle join two texts
+        self.learns = np.zeros(len(self.tokens))
+        if len(self.scored):
+            self.learns[self.scored] = np.array(row["learns"], float)[self.text]
+        self.often = np.bincount(self.tokens, self.learns, len(self.words)).astype(np.int64)
+        if self.start >= 0:  # a text's start is seen as often as its first word
+            self.often[self.start] = self.learns[2:][marks[1:-1]].sum()
+
+    def triples(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The different trigrams by word id, how often they are learned from, and the one at each place.
+
+        Those with a start mark in the middle join two texts and get place -1.
+        """
         x, y, z = self.tokens[:-2], self.tokens[1:-1], self.tokens[2:]
-        self.place = np.full(len(x), -1)
-        inside = np.flatnonzero(y != start)
-        triples, self.place[inside] = np.unique((x << 42 | y << 21 | z)[inside], return_inverse=True)
-        self.counts = np.bincount(self.place[inside], learns[1:-1][inside], len(triples)).astype(np.int32)
-        self.triples = np.stack([triples >> 42, triples >> 21 & (1 << 21) - 1, triples & (1 << 21) - 1])
-        mixed = (self.words[self.triples[0]] * np.uint64(3) + self.words[self.triples[1]]) * np.uint64(0x9E3779B97F4A7C15)
-        self.shard, self.by_shard = _dealt(mixed, shards)
-        self.word_shard, self.by_word_shard = _dealt(self.words * np.uint64(0xC2B2AE3D27D4EB4F), word_shards)
-
-
-def _dealt(hashes: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """The shard of each hash, in rising order, and the order that brings them there."""
-    shard = ((hashes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
+        inside, place = np.flatnonzero(y != self.start), np.full(len(x), -1)
+        found, place[inside] = np.unique((x << 42 | y << 21 | z)[inside], return_inverse=True)
+        counts = np.bincount(place[inside], self.learns[1:-1][inside], len(found)).astype(np.int32)
+        low = (1 << 21) - 1
+        return ids[np.stack([found >> 42, found >> 21 & low, found & low])], counts, place
+
+
+def _dealt(hashes: np.ndarray, shards: int) -> list[tuple[int, np.ndarray]]:
+    """The places that each shard gets, by shard."""
+    mixed = hashes.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    shard = ((mixed >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
     order = np.argsort(shard, kind="stable")
-    return shard[order], order
+    found, begins = np.unique(shard[order], return_index=True)
+    return list(zip(found.tolist(), np.split(order, begins[1:]))) if len(found) else []
 
 
-def _questions(word_shards: int, shards: int):
+def _deal_triples(triples: np.ndarray, shards: int) -> list[tuple[int, np.ndarray]]:
+    return _dealt(triples[0] * 0x5851F42D + triples[1], shards)
+
+
+def _ask_words(shards: int):
     def ask(batches):
-        for batch in batches:
-            for row in batch.to_pylist():
-                block = _Block(row, word_shards, shards)
-                for shard, of in _groups(block.word_shard, block.by_word_shard):
-                    yield _message("words", shard, row["block"], block.words[of], None, block.often[of])
-                for shard, of in _groups(block.shard, block.by_shard):
-                    used, triples = np.unique(block.triples[:, of], return_inverse=True)
-                    yield _message("triples", shard, row["block"], block.words[used],
-                                   triples.reshape(3, -1).astype(np.int32).ravel(), block.counts[of])
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            block = _Block(row)
+            for shard, of in _dealt(block.words, shards):
+                yield _message(shard, row["block"], block.words[of], block.often[of])
     return ask
 
 
-def _groups(shard: np.ndarray, order: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    shards, begins = np.unique(shard, return_index=True)
-    return zip(shards.tolist(), np.split(order, begins[1:])) if len(shards) else iter(())
+def _ask_triples(word_shards: int, shards: int):
+    def ask(blocks: pa.Table, answers: pa.Table) -> pa.Table:
+        row = blocks.to_pylist()[0]
+        block = _Block(row)
+        triples, counts, _ = block.triples(_told(answers, True, _dealt(block.words, word_shards))[0])
+        return pa.Table.from_batches(
+            [_message(shard, row["block"], triples[:, of].ravel(), counts[of]) for shard, of in _deal_triples(triples, shards)],
+            _arrow(_MESSAGE))
+    return ask
 
 
-def _message(kind, shard, block, words, triples, counts) -> pa.RecordBatch:
-    packed = None if triples is None else _pack(triples)
-    return pa.RecordBatch.from_pydict({
-        "kind": [kind], "shard": [shard], "block": [block], "words": [_pack(words)], "triples": [packed],
-        "counts": [_pack(counts)]}, _arrow(_MESSAGE))
+def _message(shard: int, block: int, asked: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict(
+        {"shard": [shard], "block": [block], "asked": [_pack(asked)], "counts": [_pack(counts)]}, _arrow(_MESSAGE))
 
 
-def _answers(learned: int):
-    """What a shard tells each block: the counts of its words, or the codes of its trigrams."""
-    def answer(messages: pa.Table) -> pa.Table:
-        kind, shard = messages["kind"][0].as_py(), messages["shard"][0].as_py()
-        asked = [_unpack(w.as_py()) for w in messages["words"]]
+def _told(answers: pa.Table, of_words: bool, dealt: list[tuple[int, np.ndarray]], more: int = 0) -> list[np.ndarray]:
+    """The two numbers that the shards tell about each item, in the order of the items, and ``more`` zeros."""
+    told = {r["shard"]: r for r in answers.to_pylist() if r["of_words"] == of_words}
+    out = [np.zeros(sum(len(of) for _, of in dealt) + more, np.int64) for _ in range(2)]
+    for shard, of in dealt:
+        out[0][of], out[1][of] = _unpack(told[shard]["first"]), _unpack(told[shard]["second"])
+    return out
+
+
+def _answer_table(messages: pa.Table, of_words: bool, first: np.ndarray, second: np.ndarray, sizes: list[int],
+                  different: int) -> pa.Table:
+    """Each block's part of the answers, given in the order in which the blocks asked."""
+    ends, rows = np.cumsum(sizes)[:-1], len(sizes)
+    return pa.Table.from_pydict({
+        "of_words": [of_words] * rows, "shard": messages["shard"], "block": messages["block"],
+        "first": map(_pack, np.split(first, ends)), "second": map(_pack, np.split(second, ends)),
+        "different": [different] + [0] * (rows - 1)}, _arrow(_ANSWER))
+
+
+def _count_words(shards: int):
+    """Number the words of a shard, frequent ones first, and add up their counts."""
+    def count(messages: pa.Table) -> pa.Table:
+        asked = [_unpack(w.as_py()) for w in messages["asked"]]
         counts = np.concatenate([_unpack(c.as_py()) for c in messages["counts"]])
-        different, place = np.unique(np.concatenate(asked), return_inverse=True)
-        ends = np.cumsum([len(w) for w in asked])
-        if kind == "words":
-            total = np.bincount(place, counts, len(different)).astype(np.int64)
-            replies = np.split(total[place], ends[:-1])
-            known = int(((total > 0) & (different != _START)).sum())
-        else:
-            parts = [own[_unpack(t.as_py())].reshape(3, -1)
-                     for own, t in zip(np.split(place, ends[:-1]), messages["triples"])]
-            x, y, z = np.concatenate(parts, axis=1)
-            seen = counts > 0
-            trie = NgramTrie(x[seen], y[seen], z[seen], counts[seen], len(different), learned, TRIPLE_PRIOR)
-            codes = np.stack(trie.look_up(x, y, z))
-            replies = [c.ravel() for c in np.split(codes, np.cumsum([p.shape[1] for p in parts])[:-1], axis=1)]
-            known = 0
-        return pa.Table.from_pydict({
-            "kind": [kind] * len(replies), "shard": [shard] * len(replies), "block": messages["block"],
-            "answer": [_pack(r) for r in replies], "different": [known] + [0] * (len(replies) - 1)}, _arrow(_ANSWER))
-    return answer
+        words, place = np.unique(np.concatenate(asked), return_inverse=True)
+        total = np.bincount(place, counts, len(words)).astype(np.int64)
+        rank = np.empty(len(words), np.int64)
+        rank[np.argsort(-total, kind="stable")] = np.arange(len(words))
+        ids = rank * shards + messages["shard"][0].as_py()
+        known = int(((total > 0) & (words != _START)).sum())
+        return _answer_table(messages, True, ids[place], total[place], list(map(len, asked)), known)
+    return count
+
+
+def _search_triples(learned: int):
+    """Make the trie of a shard and look up what each block asked for."""
+    def search(messages: pa.Table) -> pa.Table:
+        asked = [_unpack(t.as_py()).reshape(3, -1) for t in messages["asked"]]
+        counts = np.concatenate([_unpack(c.as_py()) for c in messages["counts"]])
+        words, place = np.unique(np.concatenate(asked, axis=1), return_inverse=True)
+        x, y, z = place.reshape(3, -1)
+        seen = counts > 0
+        trie = NgramTrie(x[seen], y[seen], z[seen], counts[seen], len(words), learned, TRIPLE_PRIOR)
+        return _answer_table(messages, False, *trie.look_up(x, y, z), [t.shape[1] for t in asked], 0)
+    return search
 
 
 def _scores(word_shards: int, shards: int, learned: int, different: int):
     def score(blocks: pa.Table, answers: pa.Table) -> pa.Table:
         row = blocks.to_pylist()[0]
-        block = _Block(row, word_shards, shards)
-        replies = {"words": [], "triples": []}
-        for kind, _, reply in sorted(zip(*(answers[c].to_pylist() for c in ("kind", "shard", "answer"))),
-                                     key=lambda r: r[:2]):
-            replies[kind].append(_unpack(reply))
-        seen = np.empty(len(block.words), np.int64)
-        seen[block.by_word_shard] = np.concatenate(replies["words"])
-        codes = np.zeros((2, len(block.shard) + 1), np.uint16)  # the last place is for trigrams across texts
-        if len(block.shard):
-            codes[:, block.by_shard] = np.concatenate([r.reshape(2, -1) for r in replies["triples"]], axis=1)
-        # a word ends the pair of the trigram one word before it, and the trigram two words before it
+        block = _Block(row)
+        ids, seen = _told(answers, True, _dealt(block.words, word_shards))
+        triples, _, place = block.triples(ids)
+        # one more item than there are trigrams: place -1 finds zeros there
+        pairs, chances = map(restored, _told(answers, False, _deal_triples(triples, shards), 1))
+        pairs = pairs * max(learned, 1)
+        # a word ends the pair of the trigram one place before it, and the trigram two places before it
         at, word = block.scored, block.tokens[block.scored]
         single = (seen + 0.5) / (learned + 0.5 * (different + 1))
-        pairs = restored(codes[0]) * max(learned, 1)
-        previous = seen[block.tokens[at - 1]]
-        double = (pairs[block.place[at - 1]] + PAIR_PRIOR * single[word]) / (previous + PAIR_PRIOR)
-        left = TRIPLE_PRIOR / (pairs[block.place[at - 2]] + TRIPLE_PRIOR)
-        chance = restored(codes[1])[block.place[at - 2]] + left * double
-        chance = np.where(block.place[at - 2] < 0, double, chance)  # only the start mark comes before
+        double = (pairs[place[at - 1]] + PAIR_PRIOR * single[word]) / (seen[block.tokens[at - 1]] + PAIR_PRIOR)
+        left = TRIPLE_PRIOR / (pairs[place[at - 2]] + TRIPLE_PRIOR)
+        chance = chances[place[at - 2]] + left * double
         size = len(row["rows"])
         sums = [np.bincount(block.text, weights, size) for weights in (
             np.ones(len(at)), seen[word] > 0, np.log10(single[word]), np.log10(chance))]
@@ -273,6 +301,15 @@ def _scores(word_shards: int, shards: int, learned: int, different: int):
     return score
 
 
+def _in_buckets(blocks: DataFrame) -> str:
+    """Name of a table that holds the blocks so that what is grouped by block comes to them."""
+    spark = blocks.sparkSession
+    name, path = f"text_blocks_{uuid.uuid4().hex}", scratch_dir(spark, "text-blocks")
+    (blocks.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "block")
+     .option("path", path).saveAsTable(name))
+    return name
+
+
 def score_texts(documents: DataFrame, learns: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score every text by a model of the texts for which ``learns`` holds.
 
@@ -286,15 +323,21 @@ def score_texts(documents: DataFrame, learns: Column, id_col: str = "doc_id", te
     """
     rows = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"),
                             F.coalesce(learns, F.lit(False)).alias("learns"))
-    blocks = stored(rows.mapInArrow(_blocks, _BLOCK), "text-blocks")
+    table = _in_buckets(rows.mapInArrow(_blocks, _BLOCK))
+    blocks = documents.sparkSession.table(table)
     count, learned = blocks.agg(F.count("block"), F.coalesce(F.sum("learned"), F.lit(0))).first()
     shards = 1 + count * BLOCK_WORDS // SHARD_TRIPLES
     word_shards = 1 + count * BLOCK_WORDS // 4 // SHARD_WORDS
-    messages = blocks.mapInArrow(_questions(word_shards, shards), _MESSAGE)
-    answers = stored(messages.groupBy("kind", "shard").applyInArrow(_answers(learned), _ANSWER), "answers")
-    different = answers.agg(F.coalesce(F.sum("different"), F.lit(0))).first()[0]
-    scored = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+    words = stored(blocks.mapInArrow(_ask_words(word_shards), _MESSAGE).groupBy("shard").applyInArrow(
+        _count_words(word_shards), _ANSWER), "word-counts")
+    different = words.agg(F.coalesce(F.sum("different"), F.lit(0))).first()[0]
+    by_block = blocks.groupBy("block")
+    asked = by_block.cogroup(words.groupBy("block")).applyInArrow(_ask_triples(word_shards, shards), _MESSAGE)
+    found = asked.groupBy("shard").applyInArrow(_search_triples(learned), _ANSWER)
+    scored = by_block.cogroup(words.union(found).groupBy("block")).applyInArrow(
         _scores(word_shards, shards, learned, different), _SCORE)
     names = ("n_tokens", "n_known", "base_score", "score")
-    return scored.groupBy("row", "doc_id").agg(*(F.sum(n).alias(n) for n in names)).select(
-        "doc_id", "n_tokens", "n_known", F.lit(learned).cast("long").alias("train_tokens"), "base_score", "score")
+    result = stored(scored.groupBy("row", "doc_id").agg(*(F.sum(n).alias(n) for n in names)), "text-scores")
+    documents.sparkSession.sql(f"DROP TABLE {table}")
+    return result.select("doc_id", "n_tokens", "n_known", F.lit(learned).cast("long").alias("train_tokens"),
+                         "base_score", "score")
