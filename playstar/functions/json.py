@@ -38,6 +38,8 @@ def bracket_path(key: str) -> str:
 
 
 PARSED = "__record"
+#: Key of the item that closes a parsed record.
+END_KEY = "__end"
 
 
 def parse_fields(text: Column | str, keys: list[str]) -> Column:
@@ -45,13 +47,16 @@ def parse_fields(text: Column | str, keys: list[str]) -> Column:
 
     String values come unescaped, other values as JSON text; a missing key or
     JSON null gives NULL.  The struct is NULL unless the text is exactly one
-    valid JSON object: read as the items of an array, a second object or
-    trailing text can't go unnoticed.
+    valid JSON object.  Spark stops reading where a value ends, so the text is
+    read as the first item of an array that an item with the text's hash closes:
+    that one is only reached if nothing but the object comes before it.
     """
-    fields = ", ".join("`" + k.replace("`", "``") + "`: string" for k in dict.fromkeys(keys))
-    items = F.from_json(F.concat(F.lit("["), _col(text), F.lit("]")), f"array<struct<{fields}>>",
-                        {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
-    return F.when(F.size(items) == 1, F.get(items, F.lit(0)))
+    fields = ", ".join("`" + k.replace("`", "``") + "`: string" for k in dict.fromkeys([*keys, END_KEY]))
+    mark = F.xxhash64(_col(text)).cast("string")
+    closed = F.concat(F.lit("["), _col(text), F.lit(f',{{"{END_KEY}":"'), mark, F.lit('"}]'))
+    items = F.from_json(closed, f"array<struct<{fields}>>", {
+        "mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return F.when((F.size(items) == 2) & (F.get(items, F.lit(1))[END_KEY] == mark), F.get(items, F.lit(0)))
 
 
 def is_json_object(text: Column | str, parsed: Column) -> Column:

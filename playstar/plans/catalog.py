@@ -18,9 +18,10 @@ TABLE_COUNTS = "table_name string, row_count bigint"
 
 
 def create_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Create the seven tables empty (twice, to show it is repeatable); names and row counts."""
+    """Create the seven tables, fill users and create all again, which keeps the rows; row counts."""
     wh = Warehouse.fresh(spark)
     wh.create_all()
+    wh.append(USERS, star.dim_users(read_table(spark, tables_dir, "listen_log")))
     wh.create_all()
     return spark.createDataFrame([(s.name, wh.count(s.name)) for s in ALL_TABLES], TABLE_COUNTS)
 
@@ -69,6 +70,12 @@ def project_rename(spark: SparkSession, tables_dir: str) -> DataFrame:
                          F.col("userAgent").alias("user_agent"))
 
 
+CREATE_TABLES_SQL = """
+SELECT unnest(['staging_events', 'staging_songs', 'songplays', 'users', 'songs', 'artists', 'time']) AS table_name,
+       unnest([0, 0, 0, (SELECT count(*) FROM (SELECT DISTINCT userId, firstName, lastName, gender, level
+                                               FROM listen_log WHERE userId IS NOT NULL)), 0, 0, 0]) AS row_count
+"""
+
 FILTER_NOT_NULL_SQL = "SELECT * FROM listen_log WHERE userId IS NOT NULL"
 
 PROJECT_RENAME_SQL = """

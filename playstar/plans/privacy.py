@@ -18,9 +18,8 @@ def erase(wh: Warehouse, users: DataFrame, keys: list[str]) -> list[tuple[str, i
     """Remove the ``user_id`` values of ``users`` from raw lines, staged events, users and songplays.
 
     Returns ``(table, rows before, rows erased, rows left)``.  Each table
-    switches to its remaining rows at once.  Running it again finishes a stopped
-    erasure and otherwise changes nothing.  The files that the tables used
-    before hold the erased rows until the storage's clean-up removes them.
+    switches to its remaining rows at once, and the files that it used before are
+    emptied.  Running it again finishes a stopped erasure and otherwise changes nothing.
     """
     line_user = J.convert_text(J.field_text(F.col(J.PARSED), keys[STAGING_EVENTS.columns.index("userId")]), T.IntegerType())[0]
     lines = wh.table(EVENT_LINES.name).withColumn(J.PARSED, J.parse_fields("line", keys))

@@ -5,8 +5,9 @@
   bucketed on ``start_time``.
 * ``users`` and ``artists`` are left unbucketed and are broadcast to every
   node by the joins that use them (after a size check).
-* Rows are stored sorted by each table's sort keys within every file, so
-  parquet min/max statistics let range filters skip data.
+* Rows are stored sorted by each table's sort keys within every file, and
+  files of ``users`` and ``artists`` hold separate ranges of them, so parquet min/max
+  statistics let range filters skip data.
 
 Appends are all-or-nothing: rows pass through a required-column guard inside
 the write job, and Spark's job commit makes files visible only when every
@@ -14,8 +15,10 @@ task succeeded.
 
 A log next to the tables names each table's folder and records every insert
 before it starts and after it ends.  A later process opens the same warehouse
-from it, and a restarted job learns which inserts are done.  A dropped table's
-folder is never used again; its files stay for the storage's own clean-up.
+from it, and a restarted job learns which inserts are done.  Each table has a
+folder of its own.  Once a table is dropped or its rows are replaced, the old
+folder is overwritten with no rows, so none of them is left on storage; after a stop
+the next process to open the warehouse does that.
 """
 
 from __future__ import annotations
@@ -67,11 +70,15 @@ class Warehouse:
         """Define the tables that an earlier process left, with the bucket count they were written with."""
         latest = (self.log().where("status IN ('created', 'dropped')").groupBy("table_name")
                   .agg(F.max_by(F.struct("status", "location", "buckets"), "at").alias("last")))
-        for row in latest.where("last.status = 'created'").collect():  # one row a table
-            self.buckets = row.last.buckets
-            self.locations[row.table_name] = row.last.location
+        tables = latest.collect()  # one row a table
+        for row in tables:
+            if row.last.status == "created":
+                self.buckets = row.last.buckets
+                self.locations[row.table_name] = row.last.location
         for table in self.locations:
             self._define(SPECS[table], self.locations[table])
+        if tables:
+            self._empty_old_folders()
 
     def _new_folder(self, table: str) -> str:
         return f"{self.root}/tables/{table}-{uuid.uuid4().hex[:12]}"
@@ -108,6 +115,21 @@ class Warehouse:
         self._record([{"table_name": t, "status": "dropped"} for t in known])
         for table in known:
             del self.locations[table]
+        if known:
+            self._empty_old_folders()
+
+    def _empty_old_folders(self) -> None:
+        """Remove the rows of tables that were dropped or replaced."""
+        entries = self.log().where(F.col("location").startswith(f"{self.root}/tables/")).groupBy("location").agg(
+            F.any_value("table_name").alias("table_name"), F.bool_or(F.col("status") == "emptied").alias("emptied"))
+        for old in entries.where("not emptied").collect():  # one row a table and rewrite that a stop left
+            if old.location in self.locations.values():
+                continue
+            spec = dataclasses.replace(SPECS[old.table_name], name=f"{old.table_name}_old", bucket_by=None, sort_by=())
+            self._define(spec, old.location)
+            self.spark.createDataFrame([], spec.schema).write.insertInto(self.name(spec.name), overwrite=True)
+            self.spark.sql(f"DROP TABLE {self.name(spec.name)}")
+            self._record([{"table_name": old.table_name, "location": old.location, "status": "emptied"}])
 
     def reset(self, specs: Iterable[TableSpec] = ALL_TABLES) -> list[tuple[str, int]]:
         """Drop, then recreate empty, every table; returns (table, rows) pairs."""
@@ -145,7 +167,10 @@ class Warehouse:
             # execution splits a bucket whose key holds a large share of the rows
             df = df.hint("rebalance", self.buckets, spec.bucket_by)
         elif spec.sort_by:
-            df = df.sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in spec.sort_by])
+            # each file gets a range of keys, so a filter on them skips the others; the hash of
+            # the whole row spreads equal keys
+            keys = [F.col(c).asc_nulls_first() for c in spec.sort_by]
+            df = df.repartitionByRange(*keys, F.xxhash64(*df.columns)).sortWithinPartitions(*keys)
         return df
 
     def append(self, spec: TableSpec, rows: DataFrame) -> int:
@@ -180,6 +205,7 @@ class Warehouse:
         self._record([{"table_name": spec.name, "status": "created", "buckets": self.buckets}])
         self.spark.sql(f"DROP TABLE {self.name(spec.name)}")
         self._define(spec, new)
+        self._empty_old_folders()
 
     # -- identity ----------------------------------------------------------------
     def next_identity(self, spec: TableSpec) -> int:
@@ -196,7 +222,7 @@ class Warehouse:
         if not entries:
             return
         names = [c.split()[0] for c in LOG_DDL.split(", ")]
-        rows = [{"at": time.time_ns(), "location": self.locations[e["table_name"]]} | e for e in entries]
+        rows = [{"at": time.time_ns(), "location": self.locations.get(e["table_name"])} | e for e in entries]
         (self.spark.createDataFrame([tuple(r.get(n) for n in names) for r in rows], LOG_DDL)
          .coalesce(1).write.mode("append").json(f"{self.root}/_log"))
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playstar.functions.json import BRACKET_PATH_SQL
+from playstar.functions.json import BRACKET_PATH_SQL, is_json_object, parse_fields
 from playstar.schemas import MANIFEST_LENGTH, STAGING_EVENTS
 
 
@@ -58,8 +58,9 @@ def manifest_keys(manifest: DataFrame) -> list[str]:
 
 def read_manifest_file(spark: SparkSession, uri: str) -> DataFrame:
     """``position, path`` from a ``{"jsonpaths": [...]}`` file; rejects any other content."""
+    whole = parse_fields("value", ["jsonpaths"])  # null unless it is exactly one object
     parsed = spark.read.text(uri, wholetext=True).select(
-        F.from_json("value", "jsonpaths array<string>").jsonpaths.alias("paths")).limit(2).collect()
+        F.when(is_json_object("value", whole), F.from_json(whole.jsonpaths, "array<string>")).alias("paths")).limit(2).collect()
     if len(parsed) != 1 or parsed[0].paths is None:
         raise ManifestError(f"{uri} is not one JSON object with a list of jsonpaths")
     paths = parsed[0].paths

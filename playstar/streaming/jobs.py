@@ -31,7 +31,7 @@ from playstar.operators.identity import assign_ordered_ids
 from playstar.operators.joins import size_checked_join
 from playstar.operators.star import SONGPLAY_ORDER
 from playstar.schemas import SONGPLAYS, STAGING_EVENTS
-from playstar.streaming.sinks import VersionedSink, run_available
+from playstar.streaming.sinks import ANY_AGE, VersionedSink, run_available
 
 EVENT_TIME = "_event_time"
 DEFAULT_LATENESS = "4 days"
@@ -44,7 +44,7 @@ def with_event_time(stream: DataFrame) -> DataFrame:
 def read_event_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Staged event rows arriving as parquet files in ``folder``."""
-    reader = spark.readStream.schema(STAGING_EVENTS.schema).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(STAGING_EVENTS.schema).options(pathGlobFilter=file_glob, maxFileAge=ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return with_event_time(reader.parquet(folder))

@@ -80,7 +80,10 @@ def test_short_manifest_rejected(spark):
         manifest_keys(bad)
 
 
-@pytest.mark.parametrize("bad_line", ["{bad", '{"ts":1,"userId":"x"}', '{"ts":1,"sessionId":3000000000}', "[1]"])
+# lines made up for this test: broken values, and JSON that is not exactly one object
+@pytest.mark.parametrize("bad_line", [
+    "{bad", '{"ts":1,"userId":"x"}', '{"ts":1,"sessionId":3000000000}', "[1]", '{"ts":1}] trailing', '{"ts":1} x',
+    '{"ts":1},{"ts":2}', '{"ts":1,"x":NaN}', '{"ts":1,"x":Infinity}', '{"ts":1', '{"ts":1,}', "{'ts':1}"])
 def test_bad_event_line_fails_whole_load(spark, raw, bad_line):
     lines = raw.event_lines.unionByName(spark.createDataFrame(
         [("log_data/2018/11/2018-11-02-events.json", 1, bad_line)], raw.event_lines.schema))

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from playstar.operators import star
 from playstar.session import read_table
+from playstar.sources.manifest import manifest_keys
 from playstar.streaming import jobs, runs
+from playstar.streaming.files import load_event_files
 from tests.oracle import assert_same
 
 CASES = [
@@ -105,3 +107,17 @@ def test_continuous_trigger_keeps_running(spark, sf0001):
     finally:
         for q in spark.streams.active:
             q.stop()
+
+
+def test_file_stream_loads_new_files_with_old_times(spark, sf0001, tmp_path):
+    lines = read_table(spark, sf0001, "event_lines").where("line != ''").select("line").limit(6).collect()
+    keys = manifest_keys(read_table(spark, sf0001, "json_paths"))
+    landing, loaded = tmp_path / "landing", []
+    landing.mkdir()
+    for number, line in enumerate(lines):
+        file = landing / f"{number}.json"
+        file.write_text(line.line + "\n")
+        os.utime(file, (1e9 - number * 1e7,) * 2)
+        staged, bad = load_event_files(spark, str(landing), "*.json", keys, f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+        loaded.append(staged.count() + bad.count())
+    assert loaded == [1, 2, 3, 4, 5, 6]

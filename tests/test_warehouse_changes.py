@@ -1,7 +1,9 @@
 """Replaced tables, erased users, stopped incremental loads and loads from storage."""
 
 import json
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -69,6 +71,50 @@ def test_erased_users_are_gone_and_others_unchanged(spark, sf0001):
     assert all(erased == 0 for _, _, erased, _ in erase(wh, chosen, keys))
 
 
+def _rows_on_storage(wh):
+    return sum(pq.read_metadata(f).num_rows for f in Path(wh.root, "tables").rglob("*.parquet"))
+
+
+def test_no_file_keeps_rows_that_were_replaced_or_dropped(spark, sf0001):
+    events = read_table(spark, sf0001, "listen_log")
+    wh = Warehouse.fresh(spark, buckets=4)
+    wh.append(STAGING_EVENTS, events)
+    wh.append(USERS, star.dim_users(events))
+    users = wh.count(USERS.name)
+    wh.replace(STAGING_EVENTS, wh.table(STAGING_EVENTS.name).where("userId IS NULL"))
+    assert _rows_on_storage(wh) == users + events.where("userId IS NULL").count()
+    wh.drop(STAGING_EVENTS)
+    assert _rows_on_storage(wh) == users and not wh.exists(STAGING_EVENTS.name)
+    wh.reset()
+    assert _rows_on_storage(wh) == 0
+
+
+def test_next_process_empties_what_a_stopped_drop_left(spark, sf0001, monkeypatch):
+    wh = Warehouse.fresh(spark, buckets=4)
+    wh.append(USERS, star.dim_users(read_table(spark, sf0001, "listen_log")))
+    with monkeypatch.context() as stopped:
+        stopped.setattr(Warehouse, "_empty_old_folders", lambda self: None)
+        wh.drop(USERS)
+    assert _rows_on_storage(wh) > 0
+    assert not Warehouse(spark, wh.root).locations and _rows_on_storage(wh) == 0
+
+
+def test_files_of_sorted_tables_hold_separate_key_ranges(spark, sf001):
+    wh = Warehouse.fresh(spark, buckets=4)
+    users = star.dim_users(read_table(spark, sf001, "listen_log"))
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # else so few rows make one file
+    try:
+        wh.append(USERS, users)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", adaptive)
+    files = [pq.read_table(f, columns=["first_name"])["first_name"].drop_null().to_pylist()
+             for f in Path(wh.locations[USERS.name]).glob("*.parquet")]
+    ranges = sorted((min(names), max(names)) for names in files if names)
+    assert len(ranges) > 3 and all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
+    assert all(names == sorted(names) for names in files)
+
+
 def test_load_command_reads_nested_files_by_a_manifest_file(spark, sf0001, tmp_path, capsys):
     lines = read_table(spark, sf0001, "event_lines").orderBy("file_path", "line_no").collect()
     for r in lines:
@@ -89,7 +135,8 @@ def test_load_command_reads_nested_files_by_a_manifest_file(spark, sf0001, tmp_p
     wh = Warehouse(spark, str(tmp_path / "warehouse"))
     assert wh.count(STAGING_EVENTS.name) == _good(spark, sf0001).count()
     assert all(wh.count(spec.name) for spec in STAR_TABLES)
-    for content in ('{"jsonpaths": ["$[\'ts\']"]}', "[]", "{"):
+    whole = json.dumps({"jsonpaths": paths})
+    for content in ('{"jsonpaths": ["$[\'ts\']"]}', "[]", "{", whole + " trailing {", whole + "]", whole + whole):
         manifest.write_text(content)
         with pytest.raises(ManifestError):
             read_manifest_file(spark, str(manifest))
