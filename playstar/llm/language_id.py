@@ -16,7 +16,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
@@ -26,6 +26,7 @@ STRETCHES, STRETCH_CHARS = 3, 300
 
 _TABLE_BITS, _DIMENSIONS = 14, 16
 _BLOCK = 1 << 20
+_ANSWER = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "accepted": pa.bool_()}.items())
 
 
 @cache
@@ -155,11 +156,12 @@ def fit_language_model(labelled: DataFrame, text_col: str = "text", lang_col: st
     share = F.lit(0.0)
     for lang, count in counts.items():
         share = F.when(F.col("lang") == lang, min(1.0, texts_per_language / count)).otherwise(share)
+    # copies of a text count once, however many there are
     chosen = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20))
     stretches = F.array(*(F.substring("text", (F.length("text") * k / STRETCHES).cast("int") + 1,
                                       F.lit(STRETCH_CHARS)) for k in range(STRETCHES)))
     sample = chosen.select("lang", F.explode(F.array_distinct(stretches)).alias("text")).where(
-        F.col("text").rlike(r"\p{L}")).toPandas().sort_values(["text", "lang"], kind="stable")
+        F.col("text").rlike(r"\p{L}")).distinct().toPandas().sort_values(["text", "lang"], kind="stable")
     sample = sample.sample(frac=1, random_state=5)
     return train(list(sample["text"]), list(sample["lang"]))
 
@@ -174,27 +176,22 @@ def identify_languages(documents: DataFrame, model: LanguageModel, text_col: str
     score reaches ``reject_below`` and its n-grams are familiar.  Columns of
     these names are replaced.
     """
-    def predict(batches):
-        for batch in batches:
-            answers = []
-            for text in batch.column(0):
-                text = text.as_py()
-                if text is None or not model.languages:
-                    answers.append((UNKNOWN, 0.0, False))
-                    continue
-                counts = subword_counts(text)
-                scores = model.scores(counts)
-                best = int(scores.argmax())
-                answers.append((model.languages[best], float(scores[best]),
-                                bool(scores[best] >= reject_below and model.is_familiar(counts))))
-            found = list(zip(*answers)) or [()] * 3
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[1:], pa.array(found[0], pa.string()),
-                 pa.array(found[1], pa.float64()), pa.array(found[2], pa.bool_())],
-                [*batch.schema.names[1:], "lang_pred", "score", "accepted"])
+    def answer(text: str | None) -> dict:
+        if text is None or not model.languages:
+            return {"lang_pred": UNKNOWN, "score": 0.0, "accepted": False}
+        counts = subword_counts(text)
+        scores = model.scores(counts)
+        best = int(scores.argmax())
+        return {"lang_pred": model.languages[best], "score": float(scores[best]),
+                "accepted": bool(scores[best] >= reject_below and model.is_familiar(counts))}
+
+    # only the text goes to Python, and only the answers come back
+    @F.arrow_udf("lang_pred string, score double, accepted boolean")
+    def predict(texts: pa.Array) -> pa.Array:
+        return pa.array([answer(text.as_py()) for text in texts], _ANSWER)
 
     rows = documents.drop("lang_pred", "score", "accepted")
-    readable: Column = F.when(F.col(text_col).rlike(r"\p{L}"), F.col(text_col))
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields),
-                        "lang_pred string, score double, accepted boolean"])
-    return rows.select(readable.alias("__readable"), "*").mapInArrow(predict, schema)
+    readable = F.when(F.col(text_col).rlike(r"\p{L}"), F.col(text_col))
+    # a filter on the answers must not make Spark ask twice
+    return rows.select("*", predict.asNondeterministic()(readable).alias("__answer")).select(
+        *(F.col(f"`{c}`") for c in rows.columns), "__answer.*")
