@@ -10,20 +10,24 @@ from __future__ import annotations
 
 import re
 import zlib
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playstar.session import scratch_dir
+
 #: Equals signs that pad a value, not those of an assignment.
 _PADDING = r"""(?:==(?![\w+/=-])|=(?![ \t]*["'`]?[\w+/=-]))?"""
 CANDIDATE = re.compile(
     rf"""[=:]>?[ \t]*["'`]?(?!//)(?P<assigned>[\w+/@#$%^*!~-]+{_PADDING})"""
     rf"""|(?<![\w+/-])(?P<run>(?=[A-Za-z+/_-]*[0-9])[\w+/-]{{12,}}{_PADDING})""", re.ASCII)
 CONTEXT = 60
+_JUDGED = 1 << 14
 _WORD = re.compile(r"[^\W\d_]+|[=:]")
 _PATH_SLOTS, _WORD_SLOTS = 8, 16
 
@@ -48,35 +52,68 @@ def features(candidate: str, before: str, after: str, path: str, dictionary: fro
             *_slots(_WORD.findall(after)[:2], _WORD_SLOTS)]
 
 
+@dataclass(frozen=True)
 class SecretModel:
-    """A trained forest with the dictionary that its features use."""
-
-    def __init__(self, forest: RandomForestClassificationModel, dictionary: frozenset[str]):
-        self.forest, self.dictionary = forest, dictionary
-
-    def probability(self, rows: DataFrame) -> DataFrame:
-        """Replace the array column ``features`` by ``probability``."""
-        judged = self.forest.transform(rows.withColumn("features", array_to_vector("features")))
-        return judged.withColumn("probability", vector_to_array("probability")[1]).select(
-            *(c for c in rows.columns if c != "features"), "probability")
+    """A trained forest as arrays of nodes by tree, with the dictionary that its features use.
 
+    A row goes from ``node`` to ``left`` if its ``feature`` is at most the ``threshold``,
+    else to ``right``.  Leaves point to themselves and hold a ``probability``.
+    """
 
-def fit_secret_model(findings: DataFrame, trees: int = 40, depth: int = 8) -> SecretModel:
+    feature: np.ndarray
+    threshold: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    probability: np.ndarray
+    dictionary: frozenset[str]
+
+    def judge(self, rows: np.ndarray) -> np.ndarray:
+        """The probability that each row of features is that of a secret."""
+        tree, node = np.arange(len(self.feature)), np.zeros((len(rows), len(self.feature)), int)
+        while True:
+            low = np.take_along_axis(rows, self.feature[tree, node], axis=1) <= self.threshold[tree, node]
+            following = np.where(low, self.left[tree, node], self.right[tree, node])
+            if (following == node).all():
+                return self.probability[tree, node].mean(axis=1)
+            node = following
+
+
+def _node_arrays(forest: RandomForestClassificationModel, spark: SparkSession) -> list[np.ndarray]:
+    """The nodes of a forest, read from its stored form; their number is bounded by trees and depth."""
+    path = scratch_dir(spark, "secret-forest")
+    forest.save(path)
+    nodes = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*").collect()
+    shape = (max(n.treeID for n in nodes) + 1, max(n.id for n in nodes) + 1)
+    feature, left, right = (np.zeros(shape, int) for _ in range(3))
+    threshold, probability = np.zeros(shape), np.zeros(shape)
+    for n in nodes:
+        at = n.treeID, n.id
+        leaf = n.leftChild < 0
+        left[at], right[at] = (n.id, n.id) if leaf else (n.leftChild, n.rightChild)
+        if not leaf:
+            feature[at], threshold[at] = n.split.featureIndex, n.split.leftCategoriesOrThreshold[0]
+        probability[at] = n.impurityStats[1] / sum(n.impurityStats) if len(n.impurityStats) > 1 else 0.0
+    return [feature, threshold, left, right, probability]
+
+
+def fit_secret_model(findings: DataFrame, trees: int = 40, depth: int = 8, most: int = 20_000) -> SecretModel:
     """Train on ``before, candidate, after, path, is_secret``; nulls in text columns are empty.
 
-    Findings are reviewed by hand, so there are few: all are read by the Spark
-    driver to make the features, and the words around them are the dictionary.
+    Repeated findings count once.  About ``most`` of the others are used, chosen by their
+    hash, and the words around them are the dictionary.
     """
-    rows = findings.where("candidate != '' and is_secret is not null").fillna(
-        "", ["before", "after", "path"]).toPandas().sort_values(["candidate", "before"])
-    dictionary = frozenset(w.lower() for text in [*rows["before"], *rows["after"]]
-                           for w in re.findall(r"[A-Za-z]{4,}", text))
+    text = ["before", "candidate", "after", "path"]
+    usable = findings.where("candidate != '' and is_secret is not null").fillna("", text).select(*text, "is_secret").distinct()
+    share = most / max(usable.count(), most)
+    rows = usable.where(F.pmod(F.xxhash64(*text), F.lit(1 << 20)) < share * (1 << 20)).toPandas().sort_values(text)
+    dictionary = frozenset(w.lower() for words in [*rows["before"], *rows["after"]]
+                           for w in re.findall(r"[A-Za-z]{4,}", words))
     made = [(float(r.is_secret), features(r.candidate, r.before, r.after, r.path, dictionary))
             for r in rows.itertuples()]
     table = findings.sparkSession.createDataFrame(made, "label double, features array<double>")
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=7).fit(
         table.withColumn("features", array_to_vector("features")))
-    return SecretModel(forest, dictionary)
+    return SecretModel(*_node_arrays(forest, findings.sparkSession), dictionary)
 
 
 def find_secrets(documents: DataFrame, model: SecretModel, path: Column | None = None, id_col: str = "doc_id",
@@ -86,8 +123,6 @@ def find_secrets(documents: DataFrame, model: SecretModel, path: Column | None =
     The secrets themselves are not repeated.  ``path`` says where a document is
     from; without one, or if it is null, it is empty.  Null texts hold nothing.
     """
-    dictionary = model.dictionary
-
     def candidates(batches):
         for batch in batches:
             rows = []
@@ -96,13 +131,14 @@ def find_secrets(documents: DataFrame, model: SecretModel, path: Column | None =
                     start, end = m.span(m.lastgroup)
                     before, after = text[max(0, start - CONTEXT):start], text[end:end + CONTEXT]
                     rows.append((doc_id, start, end - start,
-                                 features(text[start:end], before, after, where or "", dictionary)))
-            columns = list(zip(*rows)) or [()] * 4
-            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.float64())]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
-                                             ["doc_id", "start", "length", "features"])
+                                 features(text[start:end], before, after, where or "", model.dictionary)))
+            for first in range(0, len(rows), _JUDGED):
+                *places, made = zip(*rows[first:first + _JUDGED])
+                yield pa.RecordBatch.from_arrays(
+                    [*(pa.array(c, pa.int64()) for c in places), pa.array(model.judge(np.array(made)))],
+                    ["doc_id", "start", "length", "probability"])
 
     rows = documents.select(F.col(id_col).cast("long"), F.col(text_col), (F.lit("") if path is None else path)
                             .cast("string").alias("__path"))
-    found = rows.mapInArrow(candidates, "doc_id long, start long, length long, features array<double>")
-    return model.probability(found).where(F.col("probability") >= least_probability)
+    found = rows.mapInArrow(candidates, "doc_id long, start long, length long, probability double")
+    return found.where(F.col("probability") >= least_probability)
