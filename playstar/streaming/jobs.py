@@ -18,12 +18,8 @@ return the result as of their last committed batch; the matching
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from playstar.functions.time import instant_to_wall_clock, wall_clock_instant
 from playstar.operators.analytics import dense_top_k
@@ -31,7 +27,7 @@ from playstar.operators.identity import assign_ordered_ids
 from playstar.operators.joins import size_checked_join
 from playstar.operators.star import SONGPLAY_ORDER
 from playstar.schemas import SONGPLAYS, STAGING_EVENTS
-from playstar.streaming.sinks import ANY_AGE, VersionedSink, run_available
+from playstar.streaming.sinks import ANY_AGE, BATCH, VersionedSink, run_available
 
 EVENT_TIME = "_event_time"
 DEFAULT_LATENESS = "4 days"
@@ -145,71 +141,55 @@ def dedup_events(stream: DataFrame, out: str, checkpoint: str,
 
 # -- visits ------------------------------------------------------------------------
 
-VISIT_STATE = "starts array<bigint>, ends array<bigint>, events array<bigint>, plays array<bigint>"
-VISIT_OUT = ("userId int, started_us bigint, ended_us bigint, events bigint, plays bigint, "
-             "deleted boolean")
-
-
-def _visit_updater(gap_us: int):
-    def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        user = key[0]
-        if state.hasTimedOut:
-            state.remove()
-            return
-        old = list(zip(*state.get)) if state.exists else []
-        times, plays = [], []
-        for pdf in batches:
-            times.extend(pdf["t_us"].tolist())
-            plays.extend(pdf["is_play"].tolist())
-        items = [(s, e, n, p) for s, e, n, p in old]
-        items += [(t, t, 1, int(p)) for t, p in zip(times, plays)]
-        items.sort()
-        merged: list[list[int]] = []
-        for s, e, n, p in items:
-            if merged and s - merged[-1][1] <= gap_us:
-                last = merged[-1]
-                last[1] = max(last[1], e)
-                last[2] += n
-                last[3] += p
-            else:
-                merged.append([s, e, n, p])
-        old_set = {tuple(v) for v in old}
-        new_starts = {v[0] for v in merged}
-        rows = [(user, s, e, n, p, False) for s, e, n, p in merged if (s, e, n, p) not in old_set]
-        rows += [(user, s, e, n, p, True) for s, e, n, p in old if s not in new_starts]
-        watermark_us = state.getCurrentWatermarkMs() * 1000
-        still_open = [v for v in merged if v[1] + gap_us >= watermark_us]
-        if still_open:
-            state.update(tuple(list(col) for col in zip(*still_open)))
-            state.setTimeoutTimestamp(int((max(v[1] for v in still_open) + gap_us) // 1000) + 1)
-        else:
-            state.remove()
-        if rows:
-            yield pd.DataFrame(rows, columns=["userId", "started_us", "ended_us", "events",
-                                              "plays", "deleted"])
-    return update
+VISIT = "userId int, started_us bigint, ended_us bigint, events bigint, plays bigint"
+
+
+def merge_visits(pieces: DataFrame, gap_us: int) -> DataFrame:
+    """Join the visits of a user that lie at most ``gap_us`` apart."""
+    by_start = Window.partitionBy("userId").orderBy("started_us", "ended_us")
+    before = F.max("ended_us").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    first = F.when(before.isNull() | (F.col("started_us") - before > gap_us), F.col("started_us"))
+    visit = F.last("_first", ignorenulls=True).over(by_start.rowsBetween(Window.unboundedPreceding, 0))
+    return pieces.withColumn("_first", first).withColumn("_visit", visit).groupBy("userId", F.col("_visit").alias("started_us")).agg(
+        F.max("ended_us").alias("ended_us"), F.sum("events").alias("events"), F.sum("plays").alias("plays"))
 
 
 def visits(stream: DataFrame, out: str, checkpoint: str, gap_minutes: int = 30,
            lateness: str = DEFAULT_LATENESS, trigger: dict | None = None) -> DataFrame:
     """Visits per known user closed after ``gap_minutes`` without activity.
 
-    Each user's open visits are kept as summaries (start, end, events,
-    plays) in state; a late row can extend or join visits, in which case the
-    absorbed visit is retracted in the sink.  Visits older than the watermark
-    leave the state.  Feed it de-duplicated rows when repeats must count once.
+    Spark sums each micro-batch up to pieces of visits, and these are merged with
+    the visits that were still open, one row each.  A late row can extend or join
+    visits, in which case the absorbed visit is retracted in the sink.  A visit stays open
+    until it ended ``lateness`` before the latest row; rows later than that are
+    dropped.  Feed it de-duplicated rows when repeats must count once.
     """
-    gap_us = gap_minutes * 60 * 1_000_000
-    sink = VersionedSink(out)
-    rows = (stream.where(F.col("userId").isNotNull()).withWatermark(EVENT_TIME, lateness)
-            .select("userId", EVENT_TIME,
-                    F.unix_micros(EVENT_TIME).alias("t_us"),
-                    (F.col("page") == "Play").cast("int").alias("is_play")))
-    updated = rows.groupBy("userId").applyInPandasWithState(
-        _visit_updater(gap_us), VISIT_OUT, VISIT_STATE, "update", GroupStateTimeout.EventTimeTimeout)
-    run_available(updated.writeStream.outputMode("update").foreachBatch(sink.write_batch),
-                  checkpoint, trigger)
-    return visits_result(stream.sparkSession, out, gap_minutes)
+    spark, gap_us = stream.sparkSession, gap_minutes * 60 * 1_000_000
+    sink, still_open = VersionedSink(out), VersionedSink(f"{out}-open")
+    still_open.write_batch(spark.createDataFrame([], VISIT), -1)
+    late_us = F.unix_micros(F.expr(f"TIMESTAMP '1970-01-01 00:00:00 UTC' + INTERVAL {lateness}"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        old = spark.read.schema(VISIT).parquet(f"{still_open.path}/{BATCH}={batch_id - 1}")
+        seen = old.agg(F.max("ended_us").alias("_last"))
+        # rows exactly the gap apart belong together, and a session window ends before its end
+        window = F.session_window(EVENT_TIME, f"{gap_minutes} minutes 1 microsecond")
+        pieces = (batch.where("userId IS NOT NULL").crossJoin(F.broadcast(seen))  # one row
+                  .where(F.col("_last").isNull() | (F.unix_micros(EVENT_TIME) >= F.col("_last") - late_us))
+                  .groupBy("userId", window).agg(
+                      F.unix_micros(F.min(EVENT_TIME)).alias("started_us"), F.unix_micros(F.max(EVENT_TIME)).alias("ended_us"),
+                      F.count(F.lit(1)).alias("events"), F.count_if(F.col("page") == "Play").alias("plays"))
+                  .drop("session_window"))
+        merged = merge_visits(old.unionByName(pieces), gap_us)
+        absorbed = old.join(merged, ["userId", "started_us"], "left_anti")
+        sink.write_batch(merged.exceptAll(old).withColumn("deleted", F.lit(False)).unionByName(
+            absorbed.withColumn("deleted", F.lit(True))), batch_id)
+        last = merged.agg(F.max("ended_us").alias("_last"))
+        still_open.write_batch(merged.crossJoin(F.broadcast(last)).where(  # one row
+            F.col("ended_us") + gap_us >= F.col("_last") - late_us).drop("_last"), batch_id)
+
+    run_available(stream.writeStream.foreachBatch(write), checkpoint, trigger)
+    return visits_result(spark, out, gap_minutes)
 
 
 def visits_result(spark: SparkSession, out: str, gap_minutes: int = 30) -> DataFrame:

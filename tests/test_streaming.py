@@ -1,6 +1,9 @@
 """Streaming jobs: final results equal the batch answers; restarts neither lose nor repeat rows."""
 
+import datetime
+import itertools
 import os
+import random
 import shutil
 import tempfile
 
@@ -8,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playstar.operators import star
+from playstar.schemas import STAGING_EVENTS
 from playstar.session import read_table
 from playstar.sources.manifest import manifest_keys
 from playstar.streaming import jobs, runs
@@ -121,3 +125,27 @@ def test_file_stream_loads_new_files_with_old_times(spark, sf0001, tmp_path):
         staged, bad = load_event_files(spark, str(landing), "*.json", keys, f"{tmp_path}/out", f"{tmp_path}/checkpoint")
         loaded.append(staged.count() + bad.count())
     assert loaded == [1, 2, 3, 4, 5, 6]
+
+
+def test_late_rows_extend_and_join_visits_over_many_batches(spark, tmp_path):
+    """Rows arrive shuffled; some gaps are exactly 30 minutes, which keeps a visit together."""
+    rng = random.Random(6)
+    minutes = {u: [rng.choice([0, 10, 30, 30, 31, 90]) for _ in range(40)] for u in (1, 2, None)}
+    start = datetime.datetime(2018, 11, 1)
+    rows = [(u, start + datetime.timedelta(minutes=m), rng.choice(["Play", "Home"]))
+            for u, steps in minutes.items() for m in itertools.accumulate(steps)]
+    rng.shuffle(rows)
+    for number in range(5):
+        part = spark.createDataFrame(rows[number::5], "userId int, ts timestamp_ntz, page string")
+        missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in STAGING_EVENTS.schema if f.name not in part.columns]
+        part.select("*", *missing).coalesce(1).write.mode("append").parquet(str(tmp_path / "rows"))
+    stream = jobs.read_event_stream(spark, str(tmp_path / "rows"), max_files_per_trigger=1)
+    got = jobs.visits(stream, str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    gap, want = datetime.timedelta(minutes=30), []
+    for user, ts, page in sorted(r for r in rows if r[0]):
+        if not want or want[-1][0] != user or ts > want[-1][2]:
+            want.append([user, ts, ts + gap, 0, 0])
+        want[-1][2] = ts + gap
+        want[-1][3] += 1
+        want[-1][4] += page == "Play"
+    assert sorted(map(list, got.collect())) == want
