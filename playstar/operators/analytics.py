@@ -236,3 +236,43 @@ def peak_concurrent_plays(events: DataFrame) -> DataFrame:
         F.sum("starts").alias("plays"), F.max("running").alias("peak_plays"),
         F.min_by("at", F.struct(-F.col("running"), F.col("at"))).alias("peak_at"))
     return days.where("plays > 0")
+
+
+def royalty_shares(events: DataFrame) -> DataFrame:
+    """Each artist's share of a month's royalties under two rules: ``month, artist, plays, listeners,
+    pool_share, listener_share``.
+
+    With one pool, an artist earns its share of all plays.  If each listener's fee goes to the
+    artists they play, it earns the mean of its shares of each listener's plays.  Redelivered rows count once.
+    """
+    known = plays(events).where("userId IS NOT NULL AND artist IS NOT NULL").distinct()
+    own = known.groupBy(F.trunc("ts", "month").alias("month"), "userId", "artist").agg(F.count(F.lit(1)).alias("n"))
+    own = own.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("month", "userId")))
+    shares = own.groupBy("month", "artist").agg(
+        F.sum("n").alias("plays"), F.count("userId").alias("listeners"), F.sum("share").alias("shares"))
+    # every listener's shares sum to 1, but a count of them is exact
+    months = known.groupBy(F.trunc("ts", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("all_plays"), F.countDistinct("userId").alias("all_listeners"))
+    return shares.join(months, "month").select(
+        "month", "artist", "plays", "listeners", (F.col("plays") / F.col("all_plays")).alias("pool_share"),
+        (F.col("shares") / F.col("all_listeners")).alias("listener_share"))
+
+
+def local_favourites(events: DataFrame, k: int = 10) -> DataFrame:
+    """For each location the artists with the most listeners beyond what their popularity explains.
+
+    Returns ``location, rank, artist, listeners, expected``.  ``expected`` is what the location
+    would have if it listened like all users together; only artists above it appear.
+    """
+    heard = plays(events).select("location", "artist", "userId").na.drop().distinct()
+    here = heard.groupBy("location", "artist").agg(F.count("userId").alias("listeners"))
+    places = heard.groupBy("location").agg(F.countDistinct("userId").alias("local"))
+    artists = heard.groupBy("artist").agg(F.countDistinct("userId").alias("anywhere"))
+    everyone = heard.agg(F.countDistinct("userId").alias("everyone"))
+    rows = here.join(places, "location").join(artists, "artist").crossJoin(F.broadcast(everyone))  # one row
+    # compared as whole numbers, so rounding makes no ties
+    local, anywhere, listeners, count = (F.col(c).cast("decimal(19,0)") for c in ("local", "anywhere", "listeners", "everyone"))
+    rows = rows.withColumn("above", listeners * count - local * anywhere).where("above > 0")
+    order = Window.partitionBy("location").orderBy(F.desc("above"), "artist")
+    return rows.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
+        "location", "rank", "artist", "listeners", (F.col("local") * F.col("anywhere") / F.col("everyone")).alias("expected"))

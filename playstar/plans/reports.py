@@ -81,6 +81,16 @@ def peak_concurrent_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.peak_concurrent_plays(_events(spark, tables_dir))
 
 
+def royalty_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each artist's monthly share of royalties, from one pool and from each listener's own fee."""
+    return analytics.royalty_shares(_events(spark, tables_dir))
+
+
+def local_favourites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each location, the ten artists most listened to beyond their general popularity."""
+    return analytics.local_favourites(_events(spark, tables_dir))
+
+
 def error_rate_by_page(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily share of error responses per page."""
     return analytics.error_rate_by_page(_events(spark, tables_dir))
@@ -624,3 +634,25 @@ n AS (SELECT moment, count(*) AS running FROM c JOIN s ON started <= moment AND
 SELECT event_date, any_value(plays) AS plays, max(running) AS peak_plays, arg_min(moment, (-running, moment)) AS peak_at
 FROM n JOIN d ON CAST(moment AS DATE) = event_date GROUP BY event_date
 """
+
+ROYALTY_SHARES_SQL = """
+WITH d AS (SELECT DISTINCT * FROM listen_log WHERE page = 'Play' AND userId IS NOT NULL AND artist IS NOT NULL),
+p AS (SELECT CAST(date_trunc('month', ts) AS DATE) AS month, userId, artist, count(*) AS n FROM d GROUP BY ALL),
+u AS (SELECT month, userId, sum(n) AS own FROM p GROUP BY ALL),
+m AS (SELECT month, sum(own) AS total, count(*) AS users FROM u GROUP BY month)
+SELECT month, artist, CAST(sum(n) AS BIGINT) AS plays, count(*) AS listeners, sum(n) / any_value(total) AS pool_share,
+       sum(n / own) / any_value(users) AS listener_share
+FROM p JOIN u USING (month, userId) JOIN m USING (month) GROUP BY month, artist
+"""
+
+LOCAL_FAVOURITES_SQL = """
+WITH d AS (SELECT DISTINCT location, artist, userId FROM listen_log WHERE page = 'Play' AND location IS NOT NULL
+           AND artist IS NOT NULL AND userId IS NOT NULL),
+c AS (SELECT location, artist, count(*) AS listeners FROM d GROUP BY ALL),
+l AS (SELECT location, count(DISTINCT userId) AS local FROM d GROUP BY ALL),
+a AS (SELECT artist, count(DISTINCT userId) AS anywhere FROM d GROUP BY ALL),
+r AS (SELECT *, (SELECT count(DISTINCT userId) FROM d) AS everyone FROM c JOIN l USING (location) JOIN a USING (artist)),
+n AS (SELECT *, row_number() OVER (PARTITION BY location ORDER BY listeners * everyone - local * anywhere DESC, artist) AS rank
+      FROM r WHERE listeners * everyone > local * anywhere)
+SELECT location, CAST(rank AS INT) AS rank, artist, listeners, local * anywhere / everyone AS expected FROM n WHERE rank <= 10
+"""

@@ -38,6 +38,8 @@ CASES = [
     (r.song_chart_movement, r.SONG_CHART_MOVEMENT_SQL),
     (r.peak_concurrent_plays, r.PEAK_CONCURRENT_PLAYS_SQL),
     (r.plays_by_release_decade, r.PLAYS_BY_RELEASE_DECADE_SQL),
+    (r.royalty_shares, r.ROYALTY_SHARES_SQL),
+    (r.local_favourites, r.LOCAL_FAVOURITES_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 
