@@ -17,7 +17,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playstar.llm.store import stored
@@ -87,27 +87,39 @@ class PivotSearch:
             ["query_id", "vec_id", "score"])
 
 
-def top_inner_products(embeddings: DataFrame, is_query, k: int = 20, scale: float = 64,
+def top_inner_products(embeddings: DataFrame, is_query: Column, k: int = 20, scale: float = 64,
                        id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """The ``k`` other rows with the highest inner product, for each row chosen by ``is_query``.
 
     ``is_query`` is a condition on ``vec_id``.  Returns ``query_id, rank`` (from
     1)``, vec_id, score``; equal scores are ranked by the smaller id.  A query
     gets fewer rows if there are not ``k`` others.  What takes part is told in
-    :func:`playstar.llm.vectors.usable_vectors`.
+    :func:`playstar.llm.vectors.usable_vectors`.  Vectors are compared with others of
+    the same length.
     """
     spark = embeddings.sparkSession
     rows = stored(usable_vectors(embeddings, id_col, vector_col), "vectors")
-    total, queries = rows.agg(F.count("vec_id"), F.count_if(is_query)).first()
+    out = scratch_dir(spark, "nearest")
+    spark.createDataFrame([], _RESULT).write.parquet(out)
+    lengths = rows.groupBy(F.size("vector").alias("length")).agg(
+        F.count("vec_id").alias("total"), F.count_if(is_query).alias("queries"))
+    for length, total, queries in lengths.where("queries > 0").collect():
+        _search_all(rows.where(F.size("vector") == length), total, queries, is_query, k, scale, out)
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    found = spark.read.schema(_RESULT).parquet(out)
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
+        "query_id", "rank", "vec_id", "score")
+
+
+def _search_all(rows: DataFrame, total: int, queries: int, is_query: Column, k: int, scale: float, out: str) -> None:
+    """Add each task's best ``k`` for every query among equally long vectors to the table at ``out``."""
     slot = F.pmod(F.xxhash64(F.lit(1), "vec_id"), F.lit(1 << 20))
     near = rows.where(slot <= int(min(1.0, 4 * PIVOTS / max(total, 1)) * (1 << 20)))
     pivots = _whole(matrix(near.orderBy(F.xxhash64("vec_id")).limit(PIVOTS).toArrow()["vector"]), scale)
     blocks = math.ceil(queries / QUERY_BLOCK)
-    out = scratch_dir(spark, "nearest")
-    spark.createDataFrame([], _RESULT).write.parquet(out)
     for block in range(blocks):
         chosen = rows.where(is_query & (F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block)).toArrow()
-        sent = spark.sparkContext.broadcast(
+        sent = rows.sparkSession.sparkContext.broadcast(
             (chosen["vec_id"].to_numpy(), _whole(matrix(chosen["vector"]), scale)))
 
         def search(batches):
@@ -120,7 +132,3 @@ def top_inner_products(embeddings: DataFrame, is_query, k: int = 20, scale: floa
 
         rows.mapInArrow(search, _RESULT).write.mode("append").parquet(out)
         sent.destroy()
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    found = spark.read.schema(_RESULT).parquet(out)
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
-        "query_id", "rank", "vec_id", "score")

@@ -25,6 +25,9 @@ from playstar.llm.store import stored
 #: Labelled documents used for training, at most, about, and the characters taken from each.
 TRAINING_DOCUMENTS, TRAINING_CHARS = 3000, 8000
 
+#: Bytes looked at in one step, so that very long texts and lines take little memory.
+SLICE = 1 << 20
+
 _KINDS = ("lower", "upper", "digit", "space", "stop", "symbol", "accented", "newline")
 
 
@@ -38,19 +41,39 @@ def _kind_of_byte() -> np.ndarray:
     return kinds
 
 
+def _tally(lines: bytes, count: int) -> np.ndarray:
+    """How many bytes of each kind every line has, without its end, counted slice by slice."""
+    width, newline, line = len(_KINDS), _KINDS.index("newline"), 0
+    tally = np.zeros((count + 1, width), np.int64)
+    for start in range(0, len(lines), SLICE):
+        kinds = _kind_of_byte()[np.frombuffer(lines, np.uint8, min(SLICE, len(lines) - start), start)]
+        ends = kinds == newline
+        place = np.cumsum(ends) - ends
+        found = np.bincount(place * width + kinds, minlength=(place[-1] + 1) * width).reshape(-1, width)
+        tally[line:line + len(found)] += found
+        line += int(ends.sum())
+    return tally[:count, :-1]
+
+
+def _word_counts(line: bytes) -> tuple[int, int]:
+    """The words of a line and the different ones among them; long lines are split piece by piece."""
+    total, seen, start = 0, set(), 0
+    while start < len(line):
+        blank = line.find(b" ", start + SLICE)
+        end = blank if blank >= 0 else len(line)
+        words = line[start:end].split()
+        total, start = total + len(words), end
+        seen.update(words)
+    return total, len(seen)
+
+
 def line_features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Features of every line of the texts, the lines' lengths, and each text's number of lines."""
     counts = np.array([t.count(b"\n") + 1 for t in texts])
-    joined = b"\n".join(texts) + b"\n"
-    kinds = _kind_of_byte()[np.frombuffer(joined, np.uint8)]
-    ends = np.flatnonzero(kinds == _KINDS.index("newline"))
-    lengths = np.diff(ends, prepend=-1) - 1
-    line = np.repeat(np.arange(len(ends)), lengths + 1)
-    tally = np.bincount(line * len(_KINDS) + kinds, minlength=len(ends) * len(_KINDS))
-    tally = tally.reshape(-1, len(_KINDS))[:, :-1]
-    words = [row.split() for row in joined.split(b"\n")[:-1]]
-    total = np.array([len(w) for w in words])
-    distinct = np.array([len(set(w)) for w in words])
+    tally = _tally(b"\n".join(texts) + b"\n", counts.sum())
+    lengths = tally.sum(axis=1)
+    words = np.array([_word_counts(line) for text in texts for line in text.split(b"\n")])
+    total, distinct = words[:, 0], words[:, 1]
     own = np.column_stack([
         tally / np.maximum(lengths, 1)[:, None], np.log1p(lengths), np.log1p(lengths / (total + 1)),
         distinct / np.maximum(total, 1), lengths == 0])

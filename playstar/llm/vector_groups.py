@@ -15,6 +15,7 @@ of shards that their covering radii cannot rule out meet in a task.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -198,18 +199,9 @@ def compare_shards(first: pa.Table, second: pa.Table | None, threshold: float) -
     return pa.table({n: pa.array(c, pa.int64()) for n, c in zip(("vec_id", "links", "root"), columns)})
 
 
-def vector_groups(embeddings: DataFrame, threshold: float = 0.9, id_col: str = "vec_id",
-                  vector_col: str = "embedding") -> DataFrame:
-    """Link all vectors with a cosine of at least ``threshold`` and group them.
-
-    Returns ``vec_id, n_links, component_id`` for each row: how many other
-    vectors it is linked with, and the smallest id reachable by links, its own
-    included.  Zero vectors and those that
-    :func:`playstar.llm.vectors.usable_vectors` leaves out are linked with
-    nothing.  Equal vectors are compared once, however many there are.
-    """
-    spark = embeddings.sparkSession
-    usable = usable_vectors(embeddings, id_col, vector_col).where(F.exists("vector", lambda x: x != 0))
+def _linked(usable: DataFrame, threshold: float) -> DataFrame:
+    """``vec_id, n_links, component_id`` of equally long vectors, none of them zero."""
+    spark = usable.sparkSession
     distinct = stored(usable.groupBy("vector").agg(
         F.min("vec_id").alias("vec_id"), F.count("vec_id").alias("copies")), "distinct-vectors")
     total = distinct.count()
@@ -268,7 +260,24 @@ def vector_groups(embeddings: DataFrame, threshold: float = 0.9, id_col: str = "
     known = (distinct.select("vector", "vec_id").join(counts, "vec_id")
              .join(groups, F.col("vec_id") == F.col("node"), "left")
              .select("vector", "n_links", F.coalesce("component", "vec_id").alias("component_id")))
-    members = usable.join(known, "vector").select("vec_id", "n_links", "component_id")
+    return usable.join(known, "vector").select("vec_id", "n_links", "component_id")
+
+
+def vector_groups(embeddings: DataFrame, threshold: float = 0.9, id_col: str = "vec_id",
+                  vector_col: str = "embedding") -> DataFrame:
+    """Link all vectors with a cosine of at least ``threshold`` and group them.
+
+    Returns ``vec_id, n_links, component_id`` for each row: how many other
+    vectors it is linked with, and the smallest id reachable by links, its own
+    included.  Zero vectors and those that
+    :func:`playstar.llm.vectors.usable_vectors` leaves out are linked with
+    nothing.  Equal vectors are compared once, however many there are, and
+    vectors only with others of the same length.
+    """
+    usable = stored(usable_vectors(embeddings, id_col, vector_col).where(F.exists("vector", lambda x: x != 0)), "vectors")
+    lengths = [r.length for r in usable.select(F.size("vector").alias("length")).distinct().collect()]
+    members = reduce(DataFrame.union, (_linked(usable.where(F.size("vector") == n), threshold) for n in lengths),
+                     embeddings.sparkSession.createDataFrame([], "vec_id long, n_links long, component_id long"))
     rows = embeddings.select(F.col(id_col).cast("long").alias("vec_id"))
     return rows.join(members, "vec_id", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),

@@ -12,15 +12,11 @@ def usable_vectors(embeddings: DataFrame, id_col: str, vector_col: str) -> DataF
     """``vec_id, vector`` of the rows that hold a vector of finite components.
 
     Rows with a null id are left out.  Rows that repeat an id count once, with
-    the smallest of their vectors.  Vectors can only be compared if they are
-    equally long, so those of another length than most are left out too.
+    the smallest of their vectors.
     """
     rows = embeddings.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).alias("vector"))
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = rows.where(F.col("vec_id").isNotNull() & (F.size("vector") > 0) & finite)
-    lengths = rows.groupBy(F.size("vector").alias("length")).count()
-    usual = lengths.orderBy(F.desc("count"), "length").first()
-    rows = rows.where(F.size("vector") == (usual["length"] if usual else 0))
     return rows.groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
 

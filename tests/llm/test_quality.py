@@ -4,6 +4,7 @@ import random
 import numpy as np
 import pytest
 
+from playstar.llm import quality
 from playstar.llm.quality import fit_quality_model, line_features, marginals, score_quality
 
 
@@ -68,3 +69,16 @@ def test_no_labels_and_empty_table(spark):
     model = fit_quality_model(frame, labels)
     assert score_quality(frame, model).first().score == 0.5
     assert score_quality(frame.limit(0), model).collect() == []
+
+
+@pytest.mark.parametrize("size", [1, 5, 1 << 20])
+def test_line_features_in_slices_of_any_size(monkeypatch, size):
+    monkeypatch.setattr(quality, "SLICE", size)
+    texts = [b"one two  one\t9\n\nA" * 3, b"", b"x" * 40 + b" y x", "é è\r".encode()]
+    features, lengths, counts = line_features(texts)
+    lines = [line for text in texts for line in text.split(b"\n")]
+    assert counts.tolist() == [t.count(b"\n") + 1 for t in texts] and lengths.tolist() == [len(x) for x in lines]
+    words = [x.split() for x in lines]
+    assert np.allclose(features[:, 9], [len(set(w)) / max(len(w), 1) for w in words])
+    lower = [sum(97 <= c < 123 for c in x) / max(len(x), 1) for x in lines]
+    assert np.allclose(features[:, 0], lower)

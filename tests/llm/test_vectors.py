@@ -73,3 +73,12 @@ def test_groups_of_an_empty_table_and_repeated_rows(spark):
     got = sorted(((r.vec_id, r.n_links, r.component_id) for r in vector_groups.vector_groups(frame).collect()),
                  key=str)
     assert got == [(0, 1, 0), (1, 1, 0), (1, 1, 0), (None, 0, None)]
+
+
+def test_vectors_are_compared_with_others_of_their_length(spark):
+    rows = [(1, [1.0, 0.0]), (2, [2.0, 0.0]), (3, [1.0, 0.0, 0.0]), (4, [3.0, 0.1, 0.0]), (5, [1.0])]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = top_inner_products(frame, F.lit(True), scale=1)
+    assert {(r.query_id, r.vec_id, r.score) for r in found.collect()} == {(1, 2, 2), (2, 1, 2), (3, 4, 3), (4, 3, 3)}
+    groups = vector_groups.vector_groups(frame)
+    assert {tuple(r) for r in groups.collect()} == {(1, 1, 1), (2, 1, 1), (3, 1, 3), (4, 1, 3), (5, 0, 5)}
