@@ -1,19 +1,5 @@
 """Intermediate tables in the shared checkpoint folder."""
 
-from __future__ import annotations
+from playstar.session import stored
 
-from pyspark.sql import DataFrame
-
-from playstar.session import scratch_dir
-
-
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` as parquet to the shared folder and return it read back.
-
-    Cuts the lineage: what follows starts from files that every executor can
-    read, so a lost executor costs the running stage only, and a result that
-    feeds several later steps is computed once.
-    """
-    path = scratch_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["stored"]

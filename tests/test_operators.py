@@ -1,10 +1,12 @@
 """Core operators: skew-salted joins, distributed ordered ids, dense top-k."""
 
 import random
+from pathlib import Path
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from playstar.operators import star
 from playstar.operators.analytics import dense_top_k
 from playstar.operators.identity import assign_ordered_ids
 from playstar.operators.joins import hot_keys, salted_join, size_checked_join
@@ -60,7 +62,6 @@ def test_dense_top_k_keeps_ties(spark):
 
 
 def test_identical_copies_get_dense_ids_and_spread(spark, tmp_path):
-    from playstar.operators import star
     from playstar.schemas import STAGING_EVENTS
 
     # made-up log: one record repeated 3000 times plus a few distinct ones
@@ -82,3 +83,22 @@ def test_identical_copies_get_dense_ids_and_spread(spark, tmp_path):
     assert fact.columns[0] == "songplay_id" and not any(c.startswith("__") for c in fact.columns)
     pairs = star.songplay_pairs(spark.read.parquet(str(tmp_path / "ev")), songs, with_identity=True)
     assert pairs.select("__ev_file", "__ev_row").distinct().count() == 3005
+
+
+def test_songplays_take_ids_from_their_events_without_being_stored_in_order(spark):
+    # made-up plays: some share user and time, some lack a user, and one artist has many songs
+    plays = [(i // 3 % 700, None if i % 11 == 0 else i % 2, "A" if i % 5 else "B", i, f"agent {i % 7}" * 9) for i in range(2000)]
+    events = spark.createDataFrame(plays, "t int, userId int, artist string, sessionId int, userAgent string").selectExpr(
+        "cast(timestamp_seconds(t) as timestamp_ntz) ts", "userId", "artist", "sessionId", "'x' location", "userAgent")
+    songs = spark.createDataFrame([("A", f"S{i % 37}", f"R{i}") for i in range(40)] + [("B", "S5", "R1"), (None, "S5", "R1")],
+                                  "artist_name string, song_id string, artist_id string")
+    rows = [tuple(r) for r in star.fact_songplays(events, songs, start=7).orderBy("songplay_id").collect()]
+    assert [r[0] for r in rows] == list(range(7, 7 + len(rows)))
+    pairs = [tuple(r) for r in star.songplay_pairs(events, songs).collect()]
+    assert [r[1:] for r in rows] == sorted(pairs, key=lambda r: [(x is not None, x) for x in r])
+
+    single = events.withColumn("userId", F.col("sessionId"))
+    root = Path(spark.conf.get("spark.checkpoint.dir").removeprefix("file:"))
+    before = sum(f.stat().st_size for f in root.rglob("*") if f.is_file())
+    assert star.fact_songplays(single, songs).count() == len(rows)
+    assert sum(f.stat().st_size for f in root.rglob("*") if f.is_file()) - before < 20 * len(rows)
