@@ -1,8 +1,10 @@
 """Physical plans: column pruning and filter pushdown reach the scans, and no Python runs per row."""
 
+import re
+
 import pytest
 
-from playstar.operators import star
+from playstar.operators import star, taste
 from playstar.plans import reports
 from playstar.session import read_table
 
@@ -49,3 +51,9 @@ def test_latest_profile_aggregates_partially(spark, sf0001):
     plan = _plan(reports.latest_user_profile(spark, sf0001))
     assert plan.count("HashAggregate") + plan.count("ObjectHashAggregate") + plan.count("SortAggregate") >= 2
     assert "Window" not in plan
+
+
+def test_shared_listeners_move_as_lists_not_as_pairs(spark):
+    listeners = spark.createDataFrame([(i % 50, f"artist {i % 7}") for i in range(400)], "user int, artist string")
+    plan = _plan(taste.co_listened_artists(listeners))
+    assert "hashpartitioning(artist#" in plan and not re.search(r"hashpartitioning\(artist#\d+, partner#", plan)
