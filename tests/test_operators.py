@@ -97,8 +97,9 @@ def test_songplays_take_ids_from_their_events_without_being_stored_in_order(spar
     pairs = [tuple(r) for r in star.songplay_pairs(events, songs).collect()]
     assert [r[1:] for r in rows] == sorted(pairs, key=lambda r: [(x is not None, x) for x in r])
 
-    single = events.withColumn("userId", F.col("sessionId"))
+    single = events.limit(300).selectExpr("ts", "sessionId userId", "'A' artist", "sessionId", "location", "userAgent")
+    many = spark.range(300).selectExpr("'A' artist_name", "md5(string(id)) song_id", "md5(string(-id)) artist_id")
     root = Path(spark.conf.get("spark.checkpoint.dir").removeprefix("file:"))
     before = sum(f.stat().st_size for f in root.rglob("*") if f.is_file())
-    assert star.fact_songplays(single, songs).count() == len(rows)
-    assert sum(f.stat().st_size for f in root.rglob("*") if f.is_file()) - before < 20 * len(rows)
+    assert star.fact_songplays(single, many).count() == 90_000
+    assert sum(f.stat().st_size for f in root.rglob("*") if f.is_file()) - before < 900_000
