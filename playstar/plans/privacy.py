@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from playstar.functions import json as J
 from playstar.operators import star
+from playstar.plans.etl import insert_rows
 from playstar.plans.warehouse import Warehouse
 from playstar.schemas import EVENT_LINES, SONGPLAYS, STAGING_EVENTS, USERS
 from playstar.session import read_table
@@ -49,7 +50,7 @@ def erase_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh.append(STAGING_EVENTS, events)
     wh.append(USERS, star.dim_users(events))
     wh.append(SONGPLAYS, read_table(spark, tables_dir, "songplay_hist"))
-    wh.append(SONGPLAYS, star.fact_songplays(events, songs, start=wh.next_identity(SONGPLAYS)))
+    insert_rows(wh, SONGPLAYS, events, songs)
     leaving = events.where("page = 'Cancellation Confirmation' AND userId IS NOT NULL").select(
         F.col("userId").alias("user_id"))
     report = erase(wh, leaving, manifest_keys(read_table(spark, tables_dir, "json_paths")))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from playstar.__main__ import main
 from playstar.operators import star
 from playstar.plans import loads, pipeline
+from playstar.plans.etl import build_star
 from playstar.plans.privacy import erase
 from playstar.plans.warehouse import Warehouse
 from playstar.schemas import EVENT_LINES, QUARANTINE, SONGPLAYS, STAGING_EVENTS, STAR_TABLES, USERS
@@ -140,3 +141,17 @@ def test_load_command_reads_nested_files_by_a_manifest_file(spark, sf0001, tmp_p
         manifest.write_text(content)
         with pytest.raises(ManifestError):
             read_manifest_file(spark, str(manifest))
+
+
+def test_songplays_move_to_their_buckets_without_texts(spark, sf0001, monkeypatch):
+    moved, placed = [], Warehouse.placed
+    monkeypatch.setattr(Warehouse, "placed", lambda self, spec, rows, *rest: moved.append(rows.columns) or placed(self, spec, rows, *rest))
+    events, songs = read_table(spark, sf0001, "listen_log"), read_table(spark, sf0001, "song_meta")
+    events = events.withColumn("location", F.when(F.col("userId") % 3 != 0, F.col("location")))
+    wh = Warehouse.fresh(spark, buckets=4)
+    build_star(wh, events, songs, tables=[SONGPLAYS])
+    assert len(moved) == 1 and not {"location", "user_agent"} & set(moved[0])
+    expected = [tuple(r)[1:] for r in star.fact_songplays(events, songs).orderBy("songplay_id").collect()]
+    pairs = [tuple(r) for r in star.songplay_pairs(events, songs).collect()]
+    stored = [tuple(r)[1:] for r in wh.table(SONGPLAYS.name).orderBy("songplay_id").collect()]
+    assert stored == expected == sorted(pairs, key=lambda r: [(x is not None, x) for x in r])
