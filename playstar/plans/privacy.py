@@ -8,10 +8,11 @@ from pyspark.sql import types as T
 
 from playstar.functions import json as J
 from playstar.operators import star
+from playstar.operators.joins import few_or_plain
 from playstar.plans.etl import insert_rows
 from playstar.plans.warehouse import Warehouse
 from playstar.schemas import EVENT_LINES, SONGPLAYS, STAGING_EVENTS, USERS
-from playstar.session import read_table
+from playstar.session import read_table, stored
 from playstar.sources.manifest import manifest_keys
 
 
@@ -31,12 +32,13 @@ def erase(wh: Warehouse, users: DataFrame, keys: list[str]) -> list[tuple[str, i
         (USERS, wh.table(USERS.name), "user_id"),
         (SONGPLAYS, wh.table(SONGPLAYS.name), "user_id"),
     )
-    erased = users.select(F.col("user_id").alias("_erased")).distinct()
+    # stored and counted, so that few users are sent to the tables' rows, which then don't move
+    erased = few_or_plain(stored(users.select(F.col("user_id").alias("_erased")).distinct(), "erased"))
     report = []
     for spec, rows, user in tables:
         before = wh.count(spec.name)
         left = rows.join(erased, F.col(user) == F.col("_erased"), "left_anti")
-        wh.replace(spec, left.select(*spec.columns))
+        wh.replace(spec, kept=left.select(*spec.columns))
         after = wh.count(spec.name)
         report.append((spec.name, before, before - after, after))
     return report

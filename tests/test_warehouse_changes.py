@@ -155,3 +155,27 @@ def test_songplays_move_to_their_buckets_without_texts(spark, sf0001, monkeypatc
     pairs = [tuple(r) for r in star.songplay_pairs(events, songs).collect()]
     stored = [tuple(r)[1:] for r in wh.table(SONGPLAYS.name).orderBy("songplay_id").collect()]
     assert stored == expected == sorted(pairs, key=lambda r: [(x is not None, x) for x in r])
+
+
+def test_rows_that_stay_are_not_shuffled(spark, sf0001, monkeypatch):
+    wh = Warehouse.fresh(spark, buckets=4)
+    for spec, rows in ((EVENT_LINES, "event_lines"), (STAGING_EVENTS, "listen_log"), (SONGPLAYS, "songplay_hist")):
+        wh.append(spec, read_table(spark, sf0001, rows))
+    wh.append(USERS, star.dim_users(wh.table(STAGING_EVENTS.name)))
+    plans, checked = {}, Warehouse._checked
+
+    def planned(self, spec, rows):
+        rows = checked(self, spec, rows)
+        plans[spec.name] = rows._jdf.queryExecution().executedPlan().toString()
+        return rows
+
+    monkeypatch.setattr(Warehouse, "_checked", planned)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables of unknown size
+    try:
+        erase(wh, wh.table(USERS.name).where("user_id % 2 = 0"), manifest_keys(read_table(spark, sf0001, "json_paths")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert len(plans) == 4 and not any("hashpartitioning" in p or "SortMergeJoin" in p for p in plans.values())
+    assert wh.table(SONGPLAYS.name).where("user_id % 2 = 0").join(
+        wh.table(USERS.name), "user_id", "left_semi").isEmpty()
