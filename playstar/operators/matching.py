@@ -15,7 +15,7 @@ from playstar.functions.time import calendar_parts
 from playstar.operators.identity import assign_ordered_ids, with_row_identity
 from playstar.operators.joins import size_checked_join
 from playstar.operators.quality import dedup_song_catalog
-from playstar.operators.star import SONGPLAY_ORDER, number_songplays
+from playstar.operators.star import SONGPLAY_ORDER, numbered_songplays, with_texts
 
 LENGTH_TOLERANCE = 0.001
 
@@ -76,17 +76,8 @@ def songplay_wide(events: DataFrame, songs: DataFrame) -> DataFrame:
     The pairing is carried through the join, so repeated catalogue rows do
     not multiply rows beyond the fact; ids follow the fact's numbering.
     """
-    ev, ev_ids = with_row_identity(events, "__ev")
-    so, so_ids = with_row_identity(songs, "__song")
-    e = ev.where(F.col("artist").isNotNull()).select(
-        "artist", F.col("ts").alias("start_time"), F.col("userId").alias("user_id"),
-        F.col("sessionId").alias("session_id"), "location", F.col("userAgent").alias("user_agent"),
-        *ev_ids)
-    s = so.where(F.col("artist_name").isNotNull()).select(
-        "artist_name", "song_id", "artist_id", "title", "year", *so_ids)
-    pairs = size_checked_join(e, s, ["artist"], ["artist_name"]).drop("artist")
-    numbered = number_songplays(pairs, extra_order=("title", "year", "artist_name"))
-    return numbered.select(
+    plays = with_texts(*numbered_songplays(events, songs, song_columns=("title", "year", "artist_name")))
+    return plays.select(
         "songplay_id", "start_time", "user_id", "session_id", "song_id", "title", "year",
         "artist_id", "artist_name", "location", "user_agent",
         *[c for c in calendar_parts("start_time", year_name="year_played")],

@@ -103,3 +103,18 @@ def test_songplays_take_ids_from_their_events_without_being_stored_in_order(spar
     before = sum(f.stat().st_size for f in root.rglob("*") if f.is_file())
     assert star.fact_songplays(single, many).count() == 90_000
     assert sum(f.stat().st_size for f in root.rglob("*") if f.is_file()) - before < 900_000
+
+
+def test_wide_songplays_are_numbered_without_being_stored(spark):
+    from playstar.operators.matching import songplay_wide
+
+    # made-up plays of one artist with many songs
+    events = spark.range(300).selectExpr("cast(timestamp_seconds(id) as timestamp_ntz) ts", "int(id) userId", "'A' artist",
+                                         "int(id) sessionId", "'x' location", "'y' userAgent")
+    songs = spark.range(300).selectExpr("'A' artist_name", "md5(string(id)) song_id", "md5(string(-id)) artist_id",
+                                        "md5(string(id + 1)) title", "2000 year")
+    root = Path(spark.conf.get("spark.checkpoint.dir").removeprefix("file:"))
+    before = sum(f.stat().st_size for f in root.rglob("*") if f.is_file())
+    wide = songplay_wide(events, songs)
+    assert wide.selectExpr("count(distinct songplay_id) n", "max(songplay_id) top").first() == (90_000, 89_999)
+    assert sum(f.stat().st_size for f in root.rglob("*") if f.is_file()) - before < 200_000
