@@ -179,3 +179,16 @@ def test_rows_that_stay_are_not_shuffled(spark, sf0001, monkeypatch):
     assert len(plans) == 4 and not any("hashpartitioning" in p or "SortMergeJoin" in p for p in plans.values())
     assert wh.table(SONGPLAYS.name).where("user_id % 2 = 0").join(
         wh.table(USERS.name), "user_id", "left_semi").isEmpty()
+
+
+def test_rebuilding_days_moves_only_their_songplays_and_no_texts(spark, sf0001, monkeypatch):
+    events, songs = read_table(spark, sf0001, "listen_log"), read_table(spark, sf0001, "song_meta")
+    day = events.select(F.to_date("ts").alias("day")).where("day IS NOT NULL").groupBy("day").count().orderBy(F.desc("count")).first().day
+    moved, placed = [], Warehouse.placed
+    monkeypatch.setattr(Warehouse, "placed", lambda self, spec, rows, *rest: moved.append(rows) or placed(self, spec, rows, *rest))
+    rebuilt = pipeline.rebuild_songplays_for_days(spark, sf0001, [day])
+    history = read_table(spark, sf0001, "songplay_hist")
+    kept = history.where((F.to_date("start_time") != F.lit(day)) | F.col("start_time").isNull())
+    fresh = star.songplay_pairs(events.where(F.to_date("ts") == F.lit(day)), songs).count()
+    assert fresh and rebuilt.count() == kept.count() + fresh and kept.exceptAll(rebuilt).isEmpty()
+    assert len(moved) == 2 and moved[1].count() == fresh and not {"location", "user_agent"} & set(moved[1].columns)
