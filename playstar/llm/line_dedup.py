@@ -10,20 +10,20 @@ line stays: the first by document id and place.
 The signature is made from all shingles of the line, so lines without blanks, such
 as addresses, rows of a table or encoded data, are found like any others.
 
-The lines of a small bucket are compared with each other.  In a larger one the
-first line is compared with the others, those found alike with the rest, and so on,
-so a very large group of variants costs few comparisons each and stays whole even
-if most of its lines are alike only through others.  The lines not reached, such as
-those that quote the same passage, are dealt to new buckets by their rarest
-shingles, which loses no pair.  There the same is done again, and what is still not
-reached is compared with each other.  All steps are DataFrame operations.
+In each bucket a few lines, the most frequent first, are compared with all others.
+That joins most of a large group of variants, so what is left are the pairs whose
+lines are not joined yet.  Before two lines meet, their bitmaps are compared: a bit
+that only one of them has stands for a shingle that only one of them has, so too many
+such bits rule a pair out without a look at its texts, and no like pair is lost.  All
+steps are DataFrame operations.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playstar.llm.components import connected_components
@@ -31,12 +31,10 @@ from playstar.llm.store import stored
 
 SHINGLE, SIMILARITY = 9, 0.8
 BANDS, BAND_VALUES = 8, 4
-#: Lines in a bucket that are compared with each other.
-SMALL_BUCKET = 8
-#: Lines of a larger bucket that are compared with the rest in the first turn, about.
-LEADERS = 32
-
-_ALL_SHINGLES = rf"(?s)(?=(.{{{SHINGLE}}}))"
+#: Lines of a bucket that are compared with all its others in the first turn.
+LEADERS = 8
+#: Words of 64 bits in the bitmap of a line's shingles.
+BITMAP_WORDS = 32
 
 
 def _permutation(number: int) -> Column:
@@ -58,132 +56,118 @@ def _lines(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return rows.withColumn("line", F.trim(whole)).select("doc", "line_no", "start", line_id.alias("line_id"), "line")
 
 
+def _wide(line: Column) -> Column:
+    """The characters in four bytes each, so that a shingle is found by its place."""
+    return F.encode(line, "UTF-32")
+
+
+def _starts(wide: Column) -> Column:
+    return F.sequence(F.lit(0), F.greatest(F.length(wide) / 4 - SHINGLE, F.lit(0)).cast("int"))
+
+
+def _shingle(wide: Column, start: Column) -> Column:
+    return F.hash(F.substring(wide, start * 4 + 1, F.lit(4 * SHINGLE)))
+
+
 def _signatures(lines: DataFrame) -> DataFrame:
-    """``line_id, at, last, bands`` for every different line that is not blank.
+    """``line_id, at, places, bands`` for every different line that is not blank.
 
-    ``at`` and ``last`` are hashes of two of its places, equal if it has only one.
+    ``at`` is a hash of one of its ``places``.
     """
-    shingles = lines.where("line != ''").select("line_id", _place().alias("at"), F.explode(_shingles(F.col("line"))).alias("shingle"))
-    hashed = shingles.select("line_id", "at", F.hash("shingle").alias("hash"))
+    wide = lines.where("line != ''").select("line_id", _place().alias("at"), _wide(F.col("line")).alias("wide"))
+    starts = wide.select("line_id", "at", "wide", F.explode(_starts(F.col("wide"))).alias("start"))
+    hashed = starts.select("line_id", "at", "start", _shingle(F.col("wide"), F.col("start")).alias("hash"))
     least = hashed.groupBy("line_id").agg(
-        F.min("at").alias("at"), F.max("at").alias("last"),
+        F.min("at").alias("at"), F.count_if(F.col("start") == 0).alias("places"),
         *(F.min(F.col("hash").bitwiseXOR(_permutation(i))).alias(f"least_{i}")
           for i in range(BANDS * BAND_VALUES)))
     bands = F.array(*(F.xxhash64(F.lit(b), *(f"least_{b + BANDS * v}" for v in range(BAND_VALUES)))
                       for b in range(BANDS)))
-    return least.select("line_id", "at", "last", bands.alias("bands"))
+    return least.select("line_id", "at", "places", bands.alias("bands"))
 
 
 def _place() -> Column:
     return F.xxhash64("doc", "line_no")
 
 
-def _shingles(line: Column) -> Column:
-    return F.when(F.length(line) < SHINGLE, F.array(line)).otherwise(
-        F.regexp_extract_all(line, F.lit(_ALL_SHINGLES), 1))
-
-
 def _shingle_set(line: Column) -> Column:
-    return F.array_distinct(F.transform(_shingles(line), lambda x: F.hash(x)))
+    # the array of one value makes the line encoded once, not once for every shingle
+    return F.array_distinct(F.transform(F.array(_wide(line)), lambda wide: F.transform(
+        _starts(wide), lambda start: _shingle(wide, start)))[0])
 
 
-def _compared(pairs: DataFrame, candidates: DataFrame) -> DataFrame:
-    """``a, b, near`` for pairs of line ids, with the similarity of their lines."""
-    sets = candidates.select("line_id", "shingles")
-    pairs = pairs.toDF("a", "b").distinct().join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
-    # the array of one number makes the common shingles counted once
-    common = F.array(F.size(F.array_intersect("x", "y")))
-    near = F.transform(common, lambda n: n / (F.size("x") + F.size("y") - n))
-    return pairs.select("a", "b", near[0].alias("near"))
+def _shared(signatures: DataFrame) -> DataFrame:
+    """``bucket, line_id, rank`` in buckets with several lines; the most frequent line ranks first."""
+    rows = signatures.select(F.explode("bands").alias("bucket"), "line_id", "places")
+    bucket = Window.partitionBy("bucket").orderBy(F.desc("places"), "line_id")
+    ranked = rows.select("bucket", "line_id", F.row_number().over(bucket).alias("rank"),
+                         F.lead("line_id").over(bucket).alias("next"))
+    return stored(ranked.where("rank > 1 or next is not null").drop("next"), "buckets")
 
 
-def _shared(buckets: DataFrame) -> DataFrame:
-    """The rows of buckets with several lines, with the bucket's ``size`` and ``first`` line."""
-    sizes = buckets.groupBy("bucket").agg(F.count("line_id").alias("size"), F.min("line_id").alias("first"))
-    return stored(buckets.join(sizes.where("size > 1"), "bucket"), "buckets")
+def _bitmaps(candidates: DataFrame) -> DataFrame:
+    """``line_id, n, word_0, word_1, ...``: the number of different shingles, and a bit for each."""
+    shingles = candidates.select("line_id", F.explode("shingles").alias("hash"))
+    word = F.pmod("hash", F.lit(BITMAP_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned("hash", 26))
+    bits = shingles.select("line_id", word.alias("word"), bit.alias("bit"))
+    return stored(bits.groupBy("line_id").agg(F.count("bit").cast("int").alias("n"), *(
+        F.coalesce(F.bit_or(F.when(F.col("word") == w, F.col("bit"))), F.lit(0).cast("long")).alias(f"word_{w}")
+        for w in range(BITMAP_WORDS))), "bitmaps")
 
 
-def _spread(large: DataFrame, candidates: DataFrame, similarity: float) -> tuple[list[DataFrame], DataFrame]:
-    """Links from the first line of each bucket on to all that it reaches, and the rows not reached.
+def _may_be_alike(similarity: float) -> Column:
+    """Whether the rows ``a`` and ``b`` can reach the similarity, by their numbers of shingles and bitmaps."""
+    n, m = F.col("a.n"), F.col("b.n")
+    unlike = reduce(add, (F.bit_count(F.col(f"a.word_{w}").bitwiseXOR(F.col(f"b.word_{w}"))) for w in range(BITMAP_WORDS)))
+    return (F.least(n, m) >= similarity * F.greatest(n, m) - 1e-6) & (
+        unlike <= (n + m) * ((1 - similarity) / (1 + similarity)) + 1e-6)
 
-    Every line reached is compared with those not reached yet, few at first and
-    many more each turn, as most lines of a dense group are reached by
-    a few.  Distances to the first line rule out pairs: by the triangle
-    inequality, those of two like lines differ by at most ``1 - similarity``.
-    """
-    others = large.where("line_id != first")
-    compared = stored(_compared(others.select("first", "line_id"), candidates).toDF("first", "line_id", "near"), "compared")
-    rows = stored(others.join(compared, ["first", "line_id"]).select("bucket", "size", "line_id", "near"), "compared-rows")
-    alike = F.col("near") >= similarity - 1e-9
-    links = [compared.where(alike).select("first", "line_id")]
-    waiting, left, share = rows.where(alike), rows.where(~alike), LEADERS
-    while True:
-        meet = waiting.join(left.select("bucket").distinct(), "bucket", "left_semi")
-        turn = F.pmod(F.xxhash64("line_id"), F.ceil(F.col("size") / share)) == 0
-        meet = stored(meet.withColumn("turn", turn), "waiting")
-        if not meet.take(1):
-            return links, left.select("bucket", "line_id", "near")
-        leaders = meet.where("turn").select("bucket", F.col("line_id").alias("leader"), F.col("near").alias("leader_near"))
-        pairs = stored(leaders.join(left, "bucket").where(
-            F.abs(F.col("near") - F.col("leader_near")) <= 1 - similarity + 1e-9), "pairs")
-        links.append(stored(_compared(pairs.select("leader", "line_id"), candidates).where(alike).select(
-            F.col("a").alias("leader"), F.col("b").alias("line_id")), "alike"))
-        reached = stored(pairs.join(links[-1], ["leader", "line_id"]).select("bucket", "size", "line_id", "near").distinct(), "reached")
-        waiting = meet.where("not turn").drop("turn").unionByName(reached)
-        left = stored(left.join(reached, ["bucket", "line_id"], "left_anti"), "left")
-        share *= LEADERS
-
-
-def _by_rare_shingles(lines: DataFrame, candidates: DataFrame, similarity: float) -> DataFrame:
-    """Deal lines to buckets in which all like ones meet.
-
-    Two like lines have so many shingles in common that, with the shingles in one
-    order, the first few of each hold a common one.  The rarest come first, so
-    what many lines quote doesn't bring them together.
-    """
-    shingles = stored(lines.join(candidates.select("line_id", "shingles"), "line_id").select(
-        "line_id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle")), "shingles")
-    counts = shingles.groupBy("shingle").agg(F.count("line_id").alias("lines")).where("lines > 1")
-    ranked = shingles.join(counts, "shingle").groupBy("line_id", "n").agg(
-        F.array_sort(F.collect_list(F.struct("lines", "shingle"))).alias("common"))
-    # shingles that no other line has come before the common ones
-    first = F.size("common") - F.ceil(F.col("n") * similarity - 1e-9) + 1
-    return ranked.select("line_id", F.explode(F.slice(
-        "common", F.lit(1), F.greatest(first, F.lit(0)).cast("int"))).alias("rare")).select(
-        F.col("rare.shingle").cast("long").alias("bucket"), "line_id")
-
-
-def _within(rows: DataFrame, candidates: DataFrame, similarity: float) -> DataFrame:
-    """Links among ``bucket, line_id, near``, whose ``near`` is the similarity to one line of the bucket."""
-    a, b = (rows.select("bucket", F.col("line_id").alias(x), F.col("near").alias(f"near_{x}")) for x in "ab")
-    pairs = a.join(b, "bucket").where((F.col("a") < F.col("b")) & (
-        F.abs(F.col("near_a") - F.col("near_b")) <= 1 - similarity + 1e-9))
-    return stored(_compared(pairs.select("a", "b"), candidates).where(
-        F.col("near") >= similarity - 1e-9).select("a", "b"), "alike")
+
+def _alike(pairs: DataFrame, candidates: DataFrame, similarity: float) -> DataFrame:
+    """Those of the pairs ``a, b`` of line ids whose lines have the similarity."""
+    sets = candidates.select("line_id", "shingles")
+    pairs = pairs.distinct().join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
+    # the array of one number makes the common shingles counted once
+    common = F.array(F.size(F.array_intersect("x", "y")))
+    near = F.transform(common, lambda n: n >= (similarity - 1e-9) * (F.size("x") + F.size("y") - n))
+    return stored(pairs.where(near[0]).select("a", "b"), "alike")
 
 
 def _verified_links(shared: DataFrame, candidates: DataFrame, similarity: float) -> DataFrame:
     """Links ``a, b`` that connect all like lines that share a bucket, given as by :func:`_shared`."""
-    large = F.col("size") > SMALL_BUCKET
-    links, left = _spread(shared.where(large), candidates, similarity)
-    links.append(_within(shared.where(~large).withColumn("near", F.lit(1.0)), candidates, similarity))
-    if left.take(1):
-        finer = _shared(_by_rare_shingles(left.select("line_id").distinct(), candidates, similarity))
-        more, left = _spread(finer.where(large), candidates, similarity)
-        small = finer.where(~large).select("bucket", "line_id", F.lit(1.0).alias("near"))
-        links += [*more, _within(small.unionByName(left), candidates, similarity)]
-    return reduce(DataFrame.union, links)
+    bitmaps = _bitmaps(candidates)
+    rows, ends = shared.join(bitmaps, "line_id"), (F.col("a.line_id").alias("a"), F.col("b.line_id").alias("b"))
+    pairs = rows.where(F.col("rank") <= LEADERS).alias("a").join(rows.alias("b"), "bucket").where(
+        (F.col("a.rank") < F.col("b.rank")) & _may_be_alike(similarity))
+    links = _alike(pairs.select(*ends), candidates, similarity)
+    larger = shared.where(F.col("rank") == LEADERS + 2).select("bucket")
+    if not larger.take(1):
+        return links
+    # of the lines not compared yet, those that are not joined with the first one meet all of other groups
+    groups = connected_components(links).toDF("line_id", "group")
+    grouped = shared.join(larger, "bucket", "left_semi").join(groups, "line_id", "left").withColumn(
+        "group", F.coalesce("group", "line_id"))
+    main = grouped.where("rank = 1").select("bucket", F.col("group").alias("main"))
+    rest = grouped.where(F.col("rank") > LEADERS).join(main, "bucket").join(bitmaps, "line_id")
+    rest = stored(rest.withColumn("joined", F.col("group") == F.col("main")), "rest")
+    # few rows with much to compare, so they are dealt out again
+    tasks = int(rest.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = rest.where("not joined").repartition(tasks, "line_id").alias("a").join(rest.alias("b"), "bucket").where(
+        (F.col("a.group") != F.col("b.group")) & (F.col("b.joined") | (F.col("a.rank") < F.col("b.rank")))
+        & _may_be_alike(similarity))
+    return links.union(_alike(pairs.select(*ends), candidates, similarity))
 
 
 def _groups(lines: DataFrame, similarity: float) -> DataFrame:
     """``line_id, component`` for lines with a repeat or a like line."""
     signatures = stored(_signatures(lines), "signatures")
-    shared = _shared(signatures.select("line_id", F.explode("bands").alias("bucket")))
+    shared = _shared(signatures)
     wanted = signatures.join(shared.select("line_id").distinct(), "line_id").select("at")
     candidates = lines.withColumn("at", _place()).join(wanted, "at").dropDuplicates(["line_id"])
     candidates = stored(candidates.select("line_id", _shingle_set(F.col("line")).alias("shingles")), "candidates")
     alike = connected_components(_verified_links(shared, candidates, similarity)).toDF("line_id", "component")
-    repeated = signatures.where("last != at").join(alike, "line_id", "left_anti")
+    repeated = signatures.where("places > 1").join(alike, "line_id", "left_anti")
     return stored(alike.union(repeated.select("line_id", "line_id")), "groups")
 
 

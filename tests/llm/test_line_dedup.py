@@ -1,5 +1,6 @@
 import random
 
+from playstar.llm import line_dedup
 from playstar.llm.line_dedup import drop_repeated_lines
 
 SCHEMA = "doc_id long, text string, line string, lines int"
@@ -91,6 +92,40 @@ def test_a_large_group_alike_only_through_its_original(spark):
     assert needed <= kept and len(kept - needed) <= 0.02 * len(texts)
 
 
+def test_pairs_grow_with_the_lines_of_a_group_not_with_their_square(spark, monkeypatch):
+    rng, compared, alike = random.Random(5), [], line_dedup._alike
+    base = " ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(40))
+    # made-up typing errors, two in each line
+    texts = [base] * 3
+    for _ in range(600):
+        i, j = sorted(rng.sample(range(len(base)), 2))
+        texts.append(f"{base[:i]}{rng.choice('QXYZ')}{base[i:j]}{rng.choice('QXYZ')}{base[j:]}")
+
+    def counted(pairs, *others):
+        compared.append(pairs.count())
+        return alike(pairs, *others)
+
+    monkeypatch.setattr(line_dedup, "_alike", counted)
+    frame = spark.createDataFrame([(i, t, "", 0) for i, t in enumerate(texts)], SCHEMA)
+    got = {r.doc_id: r.text for r in drop_repeated_lines(frame).collect()}
+    assert {i for i, t in got.items() if t} == {0}
+    assert len(texts) <= sum(compared) <= line_dedup.LEADERS * line_dedup.BANDS * len(texts)
+
+
+def test_bitmaps_rule_out_no_like_pair(spark):
+    rng = random.Random(6)
+    base = "".join(rng.choices("abcdefghij ", k=400))
+    # made-up lines with ever more changes
+    texts = [base[:i] + "".join(rng.choices("klmnop", k=k)) + base[i + k:] for k in range(0, 120, 2) for i in (0, 150)]
+    lines = spark.createDataFrame(list(enumerate(texts)), "line_id long, line string")
+    candidates = lines.select("line_id", line_dedup._shingle_set(lines.line).alias("shingles"))
+    maps = line_dedup._bitmaps(candidates)
+    pairs = maps.alias("a").join(maps.alias("b"), line_dedup._may_be_alike(0.8)).selectExpr("a.line_id", "b.line_id")
+    found, sets = {tuple(r) for r in pairs.collect()}, [shingles(t) for t in texts]
+    like = {(i, j) for i, x in enumerate(sets) for j, y in enumerate(sets) if len(x & y) >= 0.8 * len(x | y)}
+    assert like <= found and len(found) < 0.5 * len(texts) ** 2
+
+
 def test_lines_without_blanks(spark):
     rng, texts = random.Random(3), []
     for i in range(60):
