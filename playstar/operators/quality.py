@@ -1,12 +1,17 @@
 """Data-quality checks: duplicates, key audits, orphans and catalogue conflicts.
 
-All of these are grouped aggregations with map-side partial aggregation, so a
+Most of these are grouped aggregations with map-side partial aggregation, so a
 key that holds a large share of the rows is combined inside each task before
-anything is shuffled.
+anything is shuffled.  Where nearly every row has a key of its own, that would
+only fill the tasks' memory, so the rows are brought together first
+(:func:`brought_together`).
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,9 +20,29 @@ from playstar.schemas import STAGING_EVENTS, STAGING_SONGS
 from playstar.session import ensure_checkpoint_dir
 
 
+#: Rows that one task groups, and the most partitions to which Spark writes rows without holding them in memory.
+GROUPED_ROWS, DIRECT_PARTITIONS = 250_000, 200
+#: Doubles are left out, since a grouping changes them (-0.0 to 0.0) and would move the rows again.
+_RECORD_KEYS = [f.name for f in STAGING_EVENTS.schema.fields if f.dataType.typeName() != "double"]
+
+
+def brought_together(df: DataFrame, keys: Sequence[str], rows: int) -> DataFrame:
+    """``df`` with equal ``keys`` in one partition, and more partitions the more ``rows`` there are.
+
+    A grouping by these keys then moves nothing, and the memory of its tasks hardly grows with the data.
+    """
+    usual = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    wanted = min(math.ceil(rows / GROUPED_ROWS), DIRECT_PARTITIONS)
+    return df.repartition(wanted, *keys) if wanted > usual else df.repartition(*keys)
+
+
+def _records(events: DataFrame) -> DataFrame:
+    return brought_together(events.select(*STAGING_EVENTS.columns), _RECORD_KEYS, events.count())
+
+
 def dedup_events(events: DataFrame) -> DataFrame:
     """One row per distinct record over all staging columns (NULLs equal)."""
-    return events.select(*STAGING_EVENTS.columns).distinct()
+    return _records(events).distinct()
 
 
 def duplicate_events(events: DataFrame) -> DataFrame:

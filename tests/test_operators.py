@@ -6,10 +6,11 @@ from pathlib import Path
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from playstar.operators import star
+from playstar.operators import quality, star
 from playstar.operators.analytics import dense_top_k
 from playstar.operators.identity import assign_ordered_ids
 from playstar.operators.joins import hot_keys, salted_join, size_checked_join
+from playstar.schemas import STAGING_EVENTS
 
 
 def _skewed(spark):
@@ -118,3 +119,16 @@ def test_wide_songplays_are_numbered_without_being_stored(spark):
     wide = songplay_wide(events, songs)
     assert wide.selectExpr("count(distinct songplay_id) n", "max(songplay_id) top").first() == (90_000, 89_999)
     assert sum(f.stat().st_size for f in root.rglob("*") if f.is_file()) - before < 200_000
+
+
+def test_more_events_are_grouped_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(quality, "GROUPED_ROWS", 10)
+    numbers = {"userId": lambda i: i % 150, "length": lambda i: 0.5}
+    rows = [tuple(numbers[c](i) if c in numbers else None for c in STAGING_EVENTS.columns) for i in range(200)]
+    events = spark.createDataFrame(rows, STAGING_EVENTS.schema)
+    records = quality.dedup_events(events)
+    assert records.count() == 150 and quality.duplicate_events(events).count() == 50
+    # the rows move once, to one partition for every ten of them
+    assert records.rdd.getNumPartitions() == 20
+    plan = records._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    assert plan.count("Exchange hashpartitioning") == 1
