@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playstar.schemas import STAGING_EVENTS
+from playstar.operators.quality import dedup_events
 
 GAP_SECONDS = 30 * 60
 
 
 def session_summary(events: DataFrame) -> DataFrame:
     """Per (sessionId, userId): start, end, distinct events, plays and seconds listened."""
-    rows = events.select(*STAGING_EVENTS.columns).distinct()
+    rows = dedup_events(events)
     play = F.col("page") == "Play"
     return rows.groupBy(F.col("sessionId").alias("session_id"), F.col("userId").alias("user_id")).agg(
         F.min("ts").alias("started"),
@@ -45,7 +45,7 @@ def sessionize_by_gap(events: DataFrame, gap_seconds: int = GAP_SECONDS) -> Data
     the silence between them is within the gap.
     """
     gap_us = gap_seconds * 1_000_000
-    rows = events.where(F.col("userId").isNotNull()).select(*STAGING_EVENTS.columns).distinct()
+    rows = dedup_events(events.where(F.col("userId").isNotNull()))
     rows = rows.select("userId", "ts", "page", F.date_trunc(CHUNK, "ts").alias("chunk"))
     new, w = _runs_by_gap(rows, ["userId", "chunk"], "ts", "ts", gap_us)
     local = rows.select("*", new.alias("_new")).select(
