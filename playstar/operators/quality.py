@@ -48,7 +48,7 @@ def dedup_events(events: DataFrame) -> DataFrame:
 def duplicate_events(events: DataFrame) -> DataFrame:
     """Distinct records seen at least twice, with how many copies arrived."""
     return (
-        events.groupBy(*STAGING_EVENTS.columns).agg(F.count(F.lit(1)).alias("copies"))
+        _records(events).groupBy(*STAGING_EVENTS.columns).agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
         .select("userId", "sessionId", "itemInSession", "ts", "page", "copies")
     )
