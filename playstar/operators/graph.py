@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playstar.operators.joins import DEFAULT_BROADCAST_ROWS
-from playstar.schemas import STAGING_EVENTS
-from playstar.session import ensure_checkpoint_dir
+from playstar.operators.quality import dedup_events
+from playstar.session import ensure_checkpoint_dir, stored
 
 
 CHUNK_ITEMS = 1024
@@ -28,10 +28,10 @@ def transitions(events: DataFrame, chunk_items: int = CHUNK_ITEMS) -> DataFrame:
     chunk adds one edge from its last play to the next chunk's first, so a
     very long session is never ordered in a single task.
     """
-    plays = (events.where((F.col("page") == "Play") & F.col("userId").isNotNull())
-             .select(*STAGING_EVENTS.columns).distinct()
+    plays = (dedup_events(events.where((F.col("page") == "Play") & F.col("userId").isNotNull()))
              .select("userId", "sessionId", "itemInSession", "ts", "artist",
                      F.floor(F.col("itemInSession") / chunk_items).alias("chunk")))
+    plays = stored(plays, "plays")  # read twice below
     session = ["userId", "sessionId"]
     order = ["itemInSession", "ts", "artist"]
     w = Window.partitionBy(*session, "chunk").orderBy(*order)
