@@ -35,6 +35,8 @@ BANDS, BAND_VALUES = 8, 4
 LEADERS = 8
 #: Words of 64 bits in the bitmap of a line's shingles.
 BITMAP_WORDS = 32
+#: The most words of 64 bits, 16 MB in all, by which the texts of candidates are picked out before they move.
+FILTER_WORDS = 1 << 21
 
 
 def _permutation(number: int) -> Column:
@@ -159,12 +161,26 @@ def _verified_links(shared: DataFrame, candidates: DataFrame, similarity: float)
     return links.union(_alike(pairs.select(*ends), candidates, similarity))
 
 
+def _likely(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All lines whose ``at`` is wanted and a few others, found without moving any line.
+
+    Each wanted ``at`` sets one of 16 or more bits for it, as long as ``FILTER_WORDS`` allow.
+    """
+    words = max(1, min(FILTER_WORDS, wanted.count() // 4))
+    word = F.pmod("at", F.lit(words).cast("long"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned("at", 58).cast("int"))
+    found = wanted.groupBy(word.alias("id")).agg(F.bit_or(bit).alias("bits"))
+    every = wanted.sparkSession.range(words).join(found, "id", "left").na.fill(0, ["bits"])
+    picked = every.agg(F.array_sort(F.collect_list(F.struct("id", "bits"))).bits.alias("picked"))
+    return lines.join(F.broadcast(picked), F.get("picked", word.cast("int")).bitwiseAND(bit) != 0, "left_semi")
+
+
 def _groups(lines: DataFrame, similarity: float) -> DataFrame:
     """``line_id, component`` for lines with a repeat or a like line."""
     signatures = stored(_signatures(lines), "signatures")
     shared = _shared(signatures)
-    wanted = signatures.join(shared.select("line_id").distinct(), "line_id").select("at")
-    candidates = lines.withColumn("at", _place()).join(wanted, "at").dropDuplicates(["line_id"])
+    wanted = stored(signatures.join(shared.select("line_id").distinct(), "line_id").select("at"), "wanted")
+    candidates = _likely(lines.withColumn("at", _place()), wanted).join(wanted, "at").dropDuplicates(["line_id"])
     candidates = stored(candidates.select("line_id", _shingle_set(F.col("line")).alias("shingles")), "candidates")
     alike = connected_components(_verified_links(shared, candidates, similarity)).toDF("line_id", "component")
     repeated = signatures.where("places > 1").join(alike, "line_id", "left_anti")

@@ -1,5 +1,7 @@
 import random
 
+from pyspark.sql import functions as F
+
 from playstar.llm import line_dedup
 from playstar.llm.line_dedup import drop_repeated_lines
 
@@ -145,3 +147,13 @@ def test_empty_table_repeated_rows_and_missing_ids(spark):
     frame = spark.createDataFrame([(1, "same line", "", 0)] * 2 + [(None, "same line\nother", "", 0)], SCHEMA)
     assert sorted((r.doc_id or 9, r.text) for r in drop_repeated_lines(frame).collect()) == [
         (1, "same line"), (1, "same line"), (9, "other")]
+
+
+def test_texts_of_candidates_are_picked_out_before_they_move(spark):
+    lines = spark.range(20_000).select(F.xxhash64("id").alias("at"), F.col("id").alias("line"))
+    wanted = lines.where("line % 50 = 0").select("at")
+    picked = line_dedup._likely(lines, wanted)
+    assert picked.join(wanted, "at").count() == 400 and picked.count() < 400 + 2500
+    plan = picked._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    assert "BroadcastNestedLoopJoin" in plan and "SortMergeJoin" not in plan.split("BroadcastExchange")[0]
+    assert line_dedup._likely(lines, wanted.limit(0)).count() == 0
