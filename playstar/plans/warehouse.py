erase_users: songplays that stay are sorted in smaller tasks

Symptom: Erasing users spilled to disk while the remaining songplays were written back.
Evidence: 2.5 million events, 4 executors of 1800 MB, 64 MB shuffle partitions, scan tasks as on large tables: two tasks sorted 5 million whole songplays each and spilled 524 of the 665 MB.
Fix: While rows that stay are written back, a task reads 8 MB of files at most. The session's own setting returns afterwards, and a smaller one stays as it is.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2066 -> 2189 s, shuffle 5.81 -> 5.96 GB, spill 4.26 -> 0.00 GB, read 6.03 -> 6.16 GB, longest task 26 -> 18 s, peak JVM execution memory of a task 807 -> 168 MB; at 6 GB of input CPU 11184 -> 10673 s, shuffle 47.45 -> 48.28 GB, spill 40.33 -> 0.32 GB, read 41.19 -> 42.03 GB, longest task 38 -> 24 s, peak JVM execution memory of a task 817 -> 839 MB; with hot keys, at 1 GB of input CPU 2164 -> 2133 s, shuffle 6.27 -> 6.37 GB, spill 3.87 -> 0.00 GB, read 5.82 -> 5.84 GB, longest task 29 -> 17 s, peak JVM execution memory of a task 807 -> 168 MB.

@@ -35,13 +35,16 @@ from pyspark.sql import functions as F
 from playstar.operators.joins import DEFAULT_BROADCAST_ROWS
 from playstar.operators.star import conform, null_guard
 from playstar.schemas import ALL_TABLES, SPECS, STAGING_EVENTS, TableSpec
-from playstar.session import scratch_dir
+from playstar.session import scratch_dir, size_limit
 
 Completion = Callable[[DataFrame], DataFrame]
 
 LOG_DDL = ("at bigint, table_name string, location string, status string, buckets int, run string, step string, "
            "rows_before bigint, rows_appended bigint, message string")
 
+#: Compressed bytes that a task gets at most when it sorts whole rows, which take about twenty times as much in memory.
+SORTED_BYTES = 8 << 20
+
 
 class Warehouse:
     """Tables of one warehouse, all stored under ``root``."""
@@ -217,7 +220,8 @@ class Warehouse:
         self._define(staged, new)
         if kept is not None:
             kept = self._checked(spec, kept) if spec.bucket_by else self.placed(spec, kept)
-            kept.write.insertInto(self.name(staged.name))
+            with size_limit(kept.sparkSession, "spark.sql.files.maxPartitionBytes", SORTED_BYTES):
+                kept.write.insertInto(self.name(staged.name))
         if rows is not None:
             self.placed(spec, rows, complete).write.insertInto(self.name(staged.name))
         self.spark.sql(f"DROP TABLE {self.name(staged.name)}")

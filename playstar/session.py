@@ -8,7 +8,10 @@ checkpoints) live under the shared folder the cluster names in
 
 from __future__ import annotations
 
+import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -80,6 +83,21 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def size_limit(spark: SparkSession, setting: str, most: int) -> Iterator[None]:
+    """Keep a size setting of the session at ``most`` bytes or less for the jobs of this block."""
+    before = spark.conf.get(setting)
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", before.strip().lower()).groups()
+    if int(number) << 10 * " kmgtp".index(unit or " ") <= most:
+        yield
+        return
+    spark.conf.set(setting, str(most))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one source table stored as ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")

@@ -14,7 +14,7 @@ from playstar.plans.etl import build_star
 from playstar.plans.privacy import erase
 from playstar.plans.warehouse import Warehouse
 from playstar.schemas import EVENT_LINES, QUARANTINE, SONGPLAYS, STAGING_EVENTS, STAR_TABLES, USERS
-from playstar.session import read_table
+from playstar.session import read_table, size_limit
 from playstar.sources import events as ev
 from playstar.sources.manifest import ManifestError, manifest_keys, read_manifest_file
 
@@ -192,3 +192,36 @@ def test_rebuilding_days_moves_only_their_songplays_and_no_texts(spark, sf0001,
     fresh = star.songplay_pairs(events.where(F.to_date("ts") == F.lit(day)), songs).count()
     assert fresh and rebuilt.count() == kept.count() + fresh and kept.exceptAll(rebuilt).isEmpty()
     assert len(moved) == 2 and moved[1].count() == fresh and not {"location", "user_agent"} & set(moved[1].columns)
+
+
+def _writing_tasks(wh, spec):
+    return {f.name.split("-")[1] for f in Path(wh.locations[spec.name]).glob("*.parquet")}
+
+
+def test_rows_that_stay_are_sorted_in_small_tasks(spark, sf0001):
+    history = read_table(spark, sf0001, "songplay_hist")
+    wh = Warehouse.fresh(spark, buckets=4)
+    wh.append(SONGPLAYS, history)
+    largest = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")  # one task may read all files, as on a large table
+    try:
+        wh.replace(SONGPLAYS, kept=wh.table(SONGPLAYS.name).where("user_id % 2 = 0 OR user_id IS NULL"))
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+    assert len(_writing_tasks(wh, SONGPLAYS)) > 1
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == largest
+    left, expected = wh.table(SONGPLAYS.name), history.where("user_id % 2 = 0 OR user_id IS NULL")
+    assert left.exceptAll(expected).isEmpty() and expected.exceptAll(left).isEmpty()
+
+
+@pytest.mark.parametrize(("size", "limited"), [("64m", "1048576"), ("2097152b", "1048576"), ("1MB", "1MB"), ("4096", "4096")])
+def test_size_limit_only_lowers_a_setting_and_restores_it(spark, size, limited):
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, size)
+    try:
+        with size_limit(spark, setting, 1 << 20):
+            assert spark.conf.get(setting) == limited
+        assert spark.conf.get(setting) == size
+    finally:
+        spark.conf.set(setting, before)
