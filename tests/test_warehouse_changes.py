@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from playstar import session
 from playstar.__main__ import main
 from playstar.operators import star
 from playstar.plans import loads, pipeline
@@ -214,6 +215,25 @@ def test_rows_that_stay_are_sorted_in_small_tasks(spark, sf0001):
     assert left.exceptAll(expected).isEmpty() and expected.exceptAll(left).isEmpty()
 
 
+@pytest.fixture
+def unmerged(spark, monkeypatch):
+    """Tasks as on large tables: few bytes are split, and small partitions are not merged."""
+    monkeypatch.setattr(session, "SORTED_BYTES", 4096)
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merging)
+    spark.conf.set(merging, "false")
+    yield
+    spark.conf.set(merging, before)
+
+
+def test_new_songplays_are_sorted_in_small_tasks(spark, sf0001, unmerged):
+    events, songs = read_table(spark, sf0001, "listen_log"), read_table(spark, sf0001, "song_meta")
+    wh = Warehouse.fresh(spark, buckets=2)
+    build_star(wh, events, songs, tables=[SONGPLAYS])
+    assert len(_writing_tasks(wh, SONGPLAYS)) > 2  # a bucket's rows go to several
+    assert wh.count(SONGPLAYS.name) == star.songplay_pairs(events, songs).count() > 0
+
+
 @pytest.mark.parametrize(("size", "limited"), [("64m", "1048576"), ("2097152b", "1048576"), ("1MB", "1MB"), ("4096", "4096")])
 def test_size_limit_only_lowers_a_setting_and_restores_it(spark, size, limited):
     setting = "spark.sql.files.maxPartitionBytes"
