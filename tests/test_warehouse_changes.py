@@ -11,7 +11,7 @@ from playstar import session
 from playstar.__main__ import main
 from playstar.operators import star
 from playstar.plans import loads, pipeline
-from playstar.plans.etl import build_star
+from playstar.plans.etl import build_star, songplay_rows
 from playstar.plans.privacy import erase
 from playstar.plans.warehouse import Warehouse
 from playstar.schemas import EVENT_LINES, QUARANTINE, SONGPLAYS, STAGING_EVENTS, STAR_TABLES, USERS
@@ -234,6 +234,16 @@ def test_new_songplays_are_sorted_in_small_tasks(spark, sf0001, unmerged):
     assert wh.count(SONGPLAYS.name) == star.songplay_pairs(events, songs).count() > 0
 
 
+def test_songplays_that_replace_others_are_sorted_in_small_tasks(spark, sf0001, unmerged):
+    events, songs = read_table(spark, sf0001, "listen_log"), read_table(spark, sf0001, "song_meta")
+    wh = Warehouse.fresh(spark, buckets=2)
+    wh.append(SONGPLAYS, read_table(spark, sf0001, "songplay_hist"))
+    rows, complete = songplay_rows(events, songs, 0)
+    wh.replace(SONGPLAYS, rows, complete=complete)
+    assert len(_writing_tasks(wh, SONGPLAYS)) > 2
+    assert wh.count(SONGPLAYS.name) == star.songplay_pairs(events, songs).count() > 0
+
+
 @pytest.mark.parametrize(("size", "limited"), [("64m", "1048576"), ("2097152b", "1048576"), ("1MB", "1MB"), ("4096", "4096")])
 def test_size_limit_only_lowers_a_setting_and_restores_it(spark, size, limited):
     setting = "spark.sql.files.maxPartitionBytes"
